@@ -14,40 +14,40 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillmesh.functions.messages import NEUTRAL
+from quillmesh.functions.messages import NEUTRAL, VERY_NEGATIVE, VERY_POSITIVE
 from quillmesh.functions.text import WORD
 from quillmesh.learning.text_classifier import TextClassifier, text_trainer
 from quillmesh.operators.sentiment import SENTENCE_ENDS
 
 SETTING = {"buckets": 1 << 15, "regularisation": 0.1}
 
+_SCALE_ENDS = {"negative": VERY_NEGATIVE, "positive": VERY_POSITIVE}
+
 # English words that negate the rest of their clause, and words that start a contrasting clause.
 _NEGATION = r"\b(?:no|not|never|nor|without|hardly|cannot|\w+n[\x27’]t)\b"
 _CONTRAST = r"\b(?:but|however|yet)\b"
-_NEGATED_SPAN = rf"(?s){_NEGATION}(.*?)(?=[,;:]|{_CONTRAST}|\z)"
-
-# A stage in SQL is saved with the model, so scoring always tokenises as training did.
-_GRAMMAR_TOKENS = f"""
-    SELECT *, concat(
-        regexp_extract_all(regexp_replace(lower(text), r'{_NEGATED_SPAN}', 'not '), r'{WORD}', 0),
-        transform(
-            regexp_extract_all(
-                array_join(regexp_extract_all(lower(text), r'{_NEGATED_SPAN}'), ' '), r'{WORD}', 0
-            ),
-            word -> concat('not ', word)
-        ),
-        transform(
-            regexp_extract_all(regexp_extract(lower(text), r'(?s){_CONTRAST}(.*)'), r'{WORD}', 0),
-            word -> concat('but ', word)
-        )
-    ) AS _tokens
-    FROM __THIS__
-"""
+_NEGATED_SPAN = rf"(?s){_NEGATION}(.*?)(?=[,;:{SENTENCE_ENDS}]|{_CONTRAST}|\z)"
+_CONTRASTED_SPAN = f"{_CONTRAST}([^{SENTENCE_ENDS}]*)"
+
+
+def _words(text: str) -> str:
+    return f"regexp_extract_all({text}, r'{WORD}', 0)"
+
+
+def _marked_words(span: str, mark: str) -> str:
+    spans = f"array_join(regexp_extract_all(lower(text), r'{span}'), ' ')"
+    return f"transform({_words(spans)}, word -> concat('{mark} ', word))"
 
 
 def grammar_tokens() -> list[Transformer]:
-    """The stage that splits ``text`` into words, marking those under negation or after contrast."""
-    return [SQLTransformer(statement=_GRAMMAR_TOKENS)]
+    """The stage that splits ``text`` into words, marking those under negation or after contrast.
+
+    It is written in SQL so that it is saved with the model, and scoring tokenises as training did.
+    """
+    plain = _words(f"regexp_replace(lower(text), r'{_NEGATED_SPAN}', 'not ')")
+    negated, contrasted = _marked_words(_NEGATED_SPAN, "not"), _marked_words(_CONTRASTED_SPAN, "but")
+    statement = f"SELECT *, concat({plain}, {negated}, {contrasted}) AS _tokens FROM __THIS__"
+    return [SQLTransformer(statement=statement)]
 
 
 def sentences(text: Column | str) -> Column:
@@ -55,20 +55,24 @@ def sentences(text: Column | str) -> Column:
     return F.filter(F.split(text, f"[{SENTENCE_ENDS}]"), lambda piece: piece.rlike(WORD))
 
 
-def train_sentence_model(scored_texts: DataFrame) -> TextClassifier:
-    """Learn from rows of ``text`` and ``sentiment``.
-
-    Only texts of one sentence can teach, since only there is it known which sentence was scored.
-    """
-    single = scored_texts.where(F.size(sentences("text")) == 1).dropna(subset="sentiment")
-    examples = single.select("text", F.col("sentiment").cast("string").alias("label"))
-    with text_trainer(examples, grammar_tokens()) as trainer:
+def train_sentence_model(labelled: DataFrame) -> TextClassifier:
+    """Learn from a ``text`` and its ``label``: "negative", "positive", or anything for neutral."""
+    with text_trainer(labelled, grammar_tokens()) as trainer:
         return trainer.fit(SETTING)
 
 
-def score_posts_with_model(posts: DataFrame, key: Sequence[str], model: TextClassifier) -> DataFrame:
-    """Per ``key``: the highest ``sentiment`` of the sentences of its ``text``; neutral without any."""
+def score_posts_with_model(
+    posts: DataFrame, key: Sequence[str], model: TextClassifier
+) -> DataFrame:
+    """Per ``key``: the highest ``sentiment`` of the sentences of its ``text``, or neutral.
+
+    A sentence's expected polarity is stretched over the scale, so it takes a sure model to give
+    0 or 4.
+    """
     pieces = posts.select(*key, F.explode_outer(sentences("text")).alias("sentence"))
     predicted = model.predict(pieces.withColumn("text", F.coalesce("sentence", F.lit(""))))
-    sentiment = F.when(F.col("sentence").isNull(), NEUTRAL).otherwise(F.col("prediction").cast("int"))
+    ends = F.lit([_SCALE_ENDS.get(label, NEUTRAL) for label in model.labels])
+    parts = F.zip_with("probabilities", ends, lambda probability, end: probability * end)
+    expected = F.round(F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)).cast("int")
+    sentiment = F.when(F.col("sentence").isNull(), NEUTRAL).otherwise(expected)
     return predicted.groupBy(*key).agg(F.max(sentiment).alias("sentiment"))

@@ -66,18 +66,29 @@ class TextClassifier:
 
     def save(self, path: str) -> None:
         """Write the classifier to a new path."""
+        if not self.labels:
+            raise ValueError("there were no labelled texts to learn from")
         self.stages.save(path)
 
     @property
     def labels(self) -> list[str]:
         """The training labels by falling frequency, then alphabetically."""
-        return list(self.stages.stages[-1].getLabels())
+        stages = self.stages.stages
+        return list(stages[-1].getLabels()) if stages else []
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``probabilities`` of all :attr:`labels`, ``prediction`` and its ``probability``.
 
-        The column ``text`` must not be null. ``df`` may be a stream.
+        The column ``text`` must not be null. ``df`` may be a stream. A classifier that had no
+        training rows predicts null.
         """
+        if not self.labels:
+            return df.selectExpr(
+                "*",
+                "CAST(array() AS array<double>) AS probabilities",
+                "CAST(NULL AS string) AS prediction",
+                "CAST(NULL AS double) AS probability",
+            )
         probabilities = vector_to_array(F.col("_probabilities"))
         return self.stages.transform(df).select(
             *df.columns,
@@ -126,7 +137,7 @@ class TextTrainer:
     def fit(self, setting: Setting = BASIC_SETTING) -> TextClassifier:
         """Fit one setting of ``buckets`` and ``regularisation`` on all rows."""
         if not self._labels:
-            raise ValueError("there are no labelled texts to learn from")
+            return TextClassifier(PipelineModel([]))
         names = IndexToString(inputCol="_predicted", outputCol="prediction", labels=self._labels)
         stages = [*self._tokenizer, *_fit_stages(setting, self._rows), names]
         return TextClassifier(PipelineModel(stages))

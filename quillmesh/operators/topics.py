@@ -25,6 +25,9 @@ from quillmesh.scratch import materialize, refresh_statistics
 TERM_PRIOR = 0.1
 DOCUMENT_PRIOR = 50.0
 
+# Updates multiply, so a term that started near zero in its true topic would never get there.
+_MIN_LEANING = 0.1
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -87,7 +90,7 @@ def fit_topics(counts: DataFrame, k: int = 5, iterations: int = 10, seed: int =
         raise ValueError("a topic model needs at least one topic and no negative iterations")
     topics = [f"topic_{number}" for number in range(k)]
     cells = materialize(counts.select((-1 - F.col("doc_id")).alias("document"), "term_id", "n"))
-    leanings = {topic: -F.log1p(-random_fraction(seed, topic, "term_id")) for topic in topics}
+    leanings = {topic: _MIN_LEANING + random_fraction(seed, topic, "term_id") for topic in topics}
     expected = _expected_counts(cells, leanings, iteration=1)
     if expected.totals["rows"]:
         for done in range(iterations):

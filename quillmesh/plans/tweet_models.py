@@ -129,7 +129,7 @@ def airline_sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.sum(F.when(matches, F.col("count")).otherwise(0))
 
     return (
-        cells.withColumn("label", F.explode(F.lit(model.labels)))
+        cells.withColumn("label", F.explode(F.lit(model.labels).cast("array<string>")))
         .groupBy("airline", "label")
         .agg(
             rows_where("truth").alias("n_labelled"),

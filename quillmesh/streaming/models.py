@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quillmesh.functions.messages import decode_sentiment
 from quillmesh.functions.times import utc_date
 from quillmesh.learning.sentence_model import score_posts_with_model, train_sentence_model
 from quillmesh.learning.text_classifier import TextClassifier
@@ -18,7 +16,7 @@ from quillmesh.plans.tweets import labelled
 from quillmesh.scratch import materialize
 from quillmesh.sources.keyed_tables import append_new_rows
 from quillmesh.sources.snapshots import build_once
-from quillmesh.sources.tables import read_table, read_texts
+from quillmesh.sources.tables import read_texts
 from quillmesh.streaming.job import StreamJob, stream_table
 
 MODEL, PREDICTIONS, SCORES = "model", "predictions", "scores"
@@ -31,8 +29,17 @@ _SCORE = "post_id bigint, created_at timestamp, received_at timestamp, sentiment
 
 def job_model(job: StreamJob, train: Callable[[], TextClassifier]) -> TextClassifier:
     """The model that is saved with a job. Only the job's first start calls ``train``."""
-    path = build_once(job.spark, job.path(MODEL), lambda new: train().save(new))
-    return TextClassifier.load(path)
+    return TextClassifier.load(build_once(job.spark, job.path(MODEL), lambda to: train().save(to)))
+
+
+def tweet_model(job: StreamJob, data_dir: str, lexicon: Lexicon) -> TextClassifier:
+    """A job's model of the labelled tweets in ``data_dir``."""
+
+    def train() -> TextClassifier:
+        tweets = labelled(read_texts(job.spark, data_dir, "airline_tweets"))
+        return train_basic_model(tweets, lexicon)
+
+    return job_model(job, train)
 
 
 def start_predictions(job: StreamJob, posts: DataFrame, model: TextClassifier) -> None:
@@ -67,8 +74,7 @@ def read_sentence_model_scores(job: StreamJob) -> DataFrame:
 def stream_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed's English posts, classified by the model of the labelled tweets."""
     job = StreamJob.catch_up_once(spark, "post-predictions")
-    tweets = labelled(read_texts(spark, data_dir, "airline_tweets"))
-    model = job_model(job, lambda: train_basic_model(tweets, Lexicon.load(spark, data_dir)))
+    model = tweet_model(job, data_dir, Lexicon.load(spark, data_dir))
     start_predictions(job, stream_table(spark, data_dir, "live_posts"), model)
     return read_predictions(job)
 
@@ -78,12 +84,10 @@ def stream_pretrained_sentiment(
 ) -> DataFrame:
     """The whole feed's English posts on a keyword, scored 0 to 4 by a saved sentence model.
 
-    The library ships no model. This one is trained beforehand on the scored ``sentiment_messages``.
+    The library ships no model. This one is trained beforehand on the labelled ``airline_tweets``.
     """
     job = StreamJob.catch_up_once(spark, "sentence-model-scores")
-    records = read_table(spark, data_dir, "sentiment_messages").distinct()
-    sentiment = decode_sentiment("msg_value").alias("sentiment")
-    scored_texts = records.select(F.col("msg_key").alias("text"), sentiment)
-    model = job_model(job, lambda: train_sentence_model(scored_texts))
+    tweets = labelled(read_texts(spark, data_dir, "airline_tweets"))
+    model = job_model(job, lambda: train_sentence_model(tweets))
     start_sentence_model_scores(job, stream_table(spark, data_dir, "live_posts"), keyword, model)
     return read_sentence_model_scores(job)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,6 +40,24 @@ def tuples(df: DataFrame) -> list[tuple]:
     return _sorted(tuple(row) for row in df.collect())
 
 
+def write_file(path: Path, text: str) -> str:
+    """Write text without translating line ends, and return the path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
+def csv_text(rows: Iterable[Iterable], line_end: str = "\n") -> str:
+    """Rows as CSV in which every string is quoted and null is left out."""
+
+    def field(value: object) -> str:
+        if isinstance(value, str):
+            return '"' + value.replace('"', '""') + '"'
+        return "" if value is None else str(value)
+
+    return "".join(",".join(map(field, row)) + line_end for row in rows)
+
+
 def report_lines(folder: Path) -> list[str]:
     """The lines of a text report, reading its files in name order."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
@@ -47,6 +68,12 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def pairwise_roc_area(positive: Iterable[bool], scores: Iterable[float]) -> float:
+    """The area under the ROC curve, by comparing every positive row with every negative one."""
+    positive, scores = np.asarray(positive, dtype=bool), np.asarray(scores)
+    return (np.sign(scores[positive][:, None] - scores[~positive]).mean() + 1) / 2
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each table in a data folder."""
     connection = duckdb.connect()
@@ -85,3 +112,19 @@ def assert_same_rows(actual: pa.Table, connection: duckdb.DuckDBPyConnection, sq
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_rows(actual), _rows(expected), strict=True):
         assert all(map(_agree, got, wanted)), f"{got} != {wanted}"
+
+
+@contextmanager
+def started(
+    queries: Iterable[Callable[[SparkSession, str], DataFrame]], spark: SparkSession, data_dir: str
+) -> Iterator[dict[Callable, Future[pa.Table]]]:
+    """Run queries side by side, since on small tables each of them leaves most cores idle."""
+
+    def run(query: Callable[[SparkSession, str], DataFrame]) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {query: pool.submit(run, query) for query in queries}
+    finally:
+        pool.shutdown(cancel_futures=True)
