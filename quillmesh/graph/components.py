@@ -1,61 +1,76 @@
 """Connected components by randomised contraction.
 
-In each iteration every vertex takes the smallest hash among itself and its neighbours as its new
-number. Vertices that take the same number are connected and become one. A constant share of the
-vertices disappears each time, also along chains, so the iterations are logarithmic in number and
-all but the first few are cheap. See Bögeholz, Brand and Todor, "In-database connected component
-analysis" (2020). ``xxhash64`` is one-to-one on 64-bit integers, so strangers never merge.
+In each iteration every vertex takes as its new number the smallest hash that it can reach over the
+links of any one task. Vertices that take the same number are connected and become one. That reach
+includes all neighbours, which is enough for a constant share of the vertices to disappear each
+time, also along chains (Bögeholz, Brand and Todor, "In-database connected component analysis",
+2020). So the iterations are at most logarithmic in number, and all but the first few are cheap.
+``xxhash64`` is one-to-one on 64-bit integers, so strangers never merge.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillmesh.graph.structure import Graph, both_ways, undirected
-from quillmesh.operators.joins import Lookup, salted_join
+from quillmesh.graph.structure import Graph, undirected
+from quillmesh.operators.joins import Lookup
 from quillmesh.scratch import materialize, measure, refresh_statistics
 
+# A task looks at this many Arrow batches of links at a time: two million links by default.
+_BATCHES_IN_MEMORY = 200
+
 
 def _choose_merges(links: DataFrame) -> Lookup:
-    smallest = F.min(F.least(F.xxhash64("vertex"), F.xxhash64("neighbour")))
+    """Per ``vertex``: the number that it is ``merged`` into, and its ``neighbours``."""
+
+    def smallest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(islice(batches, _BATCHES_IN_MEMORY)):
+            columns = np.stack([column.to_numpy() for column in pa.Table.from_batches(block)])
+            hashes, seen_at, ends, degrees = np.unique(
+                columns[2:].ravel(), return_index=True, return_inverse=True, return_counts=True
+            )
+            root = np.arange(len(hashes))
+            one, other = ends.reshape(2, -1)
+            while (one != other).any():
+                np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+                while (root[root] != root).any():
+                    root = root[root]
+                one, other = root[one], root[other]
+            vertices = columns[:2].ravel()[seen_at]
+            yield pa.record_batch({"vertex": vertices, "merged": hashes[root], "links": degrees})
+
     merges = (
-        both_ways(links)
+        links.select("a", "b", F.xxhash64("a").alias("hash_a"), F.xxhash64("b").alias("hash_b"))
+        .mapInArrow(smallest_in_reach, "vertex bigint, merged bigint, links bigint")
         .groupBy("vertex")
-        .agg(smallest.alias("merged"), F.count("*").alias("neighbours"))
+        .agg(F.min("merged").alias("merged"), F.sum("links").alias("neighbours"))
     )
     return Lookup(merges, "vertex", "neighbours")
 
 
-def _contract(links: DataFrame) -> list[Lookup]:
-    """Merge vertices until no link is left, and return the merges of each iteration."""
-    history = []
-    while True:
-        merges = _choose_merges(links)
-        history.append(merges)
-        for end in ("a", "b"):
-            links = merges.attach(links, end, F.col("merged").alias(f"new_{end}")).drop(end)
-        links, size = measure(refresh_statistics(undirected(links, "new_a", "new_b"), len(history)))
-        if not size["rows"]:
-            return history
-
+def _labels(links: DataFrame, iteration: int = 1) -> DataFrame:
+    """Give each linked ``vertex`` a ``label``: when, and as what, its merges came to an end.
 
-def _trace(history: list[Lookup]) -> DataFrame:
-    """Give each original ``vertex`` a ``label``: when and as what its merges came to an end.
-
-    Going backwards, each join is only as large as the graph was in that iteration.
+    Labels come back from the contracted graph, so each join is only as large as its own graph.
     """
-    labels = None
-    for iteration, merges in reversed(list(enumerate(history))):
-        step = merges.table.select("vertex", "merged")
-        label = F.struct(F.lit(iteration).alias("iteration"), "merged")
-        if labels is not None:
-            hubs = merges.hot_keys and merges.hot_keys.renamed(F.xxhash64("key"))
-            later = labels.withColumnRenamed("vertex", "merged")
-            step = salted_join(step, later, "merged", hubs, "left")
-            label = F.coalesce("label", label)
-        labels = step.select("vertex", label.alias("label"))
-    return labels
+    merges = _choose_merges(links)
+    for end in ("a", "b"):
+        links = merges.attach(links, end, F.col("merged").alias(f"new_{end}")).drop(end)
+    contracted, size = measure(refresh_statistics(undirected(links, "new_a", "new_b"), iteration))
+    finished = F.struct(F.lit(iteration).alias("iteration"), "merged")
+    if not size["rows"]:
+        return merges.table.select("vertex", finished.alias("label"))
+
+    later = _labels(contracted, iteration + 1).withColumnRenamed("vertex", "merged")
+    groups = merges.table.groupBy("merged").count().join(later, "merged", "left")
+    labels = Lookup(groups.withColumn("label", F.coalesce("label", finished)), "merged", "count")
+    return labels.attach(merges.table, "merged", "label").select("vertex", "label")
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -63,13 +78,9 @@ def connected_components(graph: Graph) -> DataFrame:
 
     Direction is ignored. A vertex with nothing but loops is a component of its own.
     """
-    alone = F.struct(F.lit(-1).alias("iteration"), F.col("vertex").alias("merged"))
-    labels = _trace(_contract(graph.links))
-    members = materialize(
-        graph.vertices.join(labels, "vertex", "left").select(
-            "id", F.coalesce("label", alone).alias("label")
-        )
-    )
+    alone = F.struct(F.lit(0).alias("iteration"), F.col("vertex").alias("merged"))
+    labelled = graph.vertices.join(_labels(graph.links), "vertex", "left")
+    members = materialize(labelled.select("id", F.coalesce("label", alone).alias("label")))
     components = members.groupBy("label").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillmesh.operators.hashing import unique_numbering
 from quillmesh.operators.joins import Lookup
 from quillmesh.scratch import materialize
 
@@ -49,29 +49,6 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.stack(F.lit(2), "a", "b", "b", "a")).toDF("vertex", "neighbour")
 
 
-def _hash_id(rehashed: Sequence[object], attempt: int, column: str) -> Column:
-    salt = F.when(F.col(column).isin(list(rehashed)), attempt).otherwise(0)
-    return F.xxhash64(salt, column)
-
-
-def _unique_numbering(ids: DataFrame) -> Callable[[str], Column]:
-    """An expression that gives each ``id`` a 64-bit number of its own.
-
-    Hashing numbers both ends of an edge without a join. Clashes (a handful among ten billion ids)
-    are looked for, and the ids involved are hashed again until none is left.
-    """
-    rehashed: tuple[object, ...] = ()
-    attempt = 0
-    while True:
-        number = partial(_hash_id, rehashed, attempt)
-        shared = ids.groupBy(number("id")).agg(F.count("*").alias("n"), F.max("id").alias("id"))
-        clashes = shared.where(F.col("n") > 1).select("id").collect()
-        if not clashes:
-            return number
-        rehashed += tuple(row.id for row in clashes)
-        attempt += 1
-
-
 class Graph:
     """The graph of an edge table with columns ``src`` and ``dst``; repeats and loops count.
 
@@ -83,7 +60,7 @@ class Graph:
         self._all_pairs = materialize(count_pairs(edges))
         self.pairs = self._all_pairs.where(F.col("src").isNotNull())
         self.degrees = Lookup(degrees(self.pairs, F.col("n_edges")), "id", "out_degree")
-        self.number = _unique_numbering(self.degrees.table)
+        self.number = unique_numbering(self.degrees.table, "id")
 
     @cached_property
     def row_count(self) -> int:

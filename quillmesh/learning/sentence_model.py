@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from quillmesh.functions.messages import NEUTRAL, VERY_NEGATIVE, VERY_POSITIVE
 from quillmesh.functions.text import WORD
-from quillmesh.learning.text_classifier import TextClassifier, text_trainer
+from quillmesh.learning.text_classifier import TextClassifier, train_text_classifier
 from quillmesh.operators.sentiment import SENTENCE_ENDS
 
-SETTING = {"buckets": 1 << 15, "regularisation": 0.1}
+GRID = {"buckets": (32_768,), "regularisation": (0.1,)}
 
 _SCALE_ENDS = {"negative": VERY_NEGATIVE, "positive": VERY_POSITIVE}
 
@@ -57,8 +57,8 @@ def sentences(text: Column | str) -> Column:
 
 def train_sentence_model(labelled: DataFrame) -> TextClassifier:
     """Learn from a ``text`` and its ``label``: "negative", "positive", or anything for neutral."""
-    with text_trainer(labelled, grammar_tokens()) as trainer:
-        return trainer.fit(SETTING)
+    model, _ = train_text_classifier(labelled, grammar_tokens(), GRID)
+    return model
 
 
 def score_posts_with_model(

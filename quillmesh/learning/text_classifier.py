@@ -31,8 +31,6 @@ from quillmesh.learning.tuning import (
 from quillmesh.operators.metrics import label_metrics, weighted_metrics
 
 ITERATIONS = 10
-BASIC_SETTING = {"buckets": 1000, "regularisation": 0.001}
-GRID = {"buckets": (10, 100, 1000), "regularisation": (0.01, 0.1)}
 
 
 def plain_tokens(stop_words: Collection[str]) -> list[Transformer]:
@@ -98,25 +96,28 @@ class TextClassifier:
         )
 
 
-def _fit_stages(setting: Setting, rows: DataFrame) -> list[Transformer]:
-    hashing = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=setting["buckets"])
-    regression = LogisticRegression(
+def _hashing(buckets: int) -> HashingTF:
+    return HashingTF(inputCol="_tokens", outputCol=f"_counts_{buckets}", numFeatures=buckets)
+
+
+def _regression(setting: Setting) -> LogisticRegression:
+    return LogisticRegression(
         family="multinomial",
         maxIter=ITERATIONS,
         regParam=setting["regularisation"],
-        featuresCol="_counts",
+        featuresCol=f"_counts_{setting['buckets']}",
         labelCol="_label",
         rawPredictionCol="_margins",
         probabilityCol="_probabilities",
         predictionCol="_predicted",
     )
-    return [hashing, regression.fit(hashing.transform(rows))]
 
 
 def _try_setting(
     number: int, setting: Setting, training: DataFrame, held_out: DataFrame
 ) -> DataFrame:
-    predicted = PipelineModel(_fit_stages(setting, training)).transform(held_out)
+    model = _regression(setting).fit(training).setRawPredictionCol("").setProbabilityCol("")
+    predicted = model.transform(held_out)
     return predicted.select(F.lit(number).alias("setting"), "fold", "_label", "_predicted")
 
 
@@ -125,37 +126,29 @@ def _weighted_f1(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     return weighted_metrics(per_label, by).select(*by, "weighted_f1")
 
 
-class TextTrainer:
-    """Fits and tunes classifiers on tokenised rows. Get one from :func:`text_trainer`."""
-
-    def __init__(self, tokenized: DataFrame, tokenizer: Sequence[Transformer]) -> None:
-        indexer = StringIndexer(inputCol="label", outputCol="_label").fit(tokenized)
-        self._tokenizer = tokenizer
-        self._labels = list(indexer.labels)
-        self._rows = indexer.transform(tokenized)
-
-    def fit(self, setting: Setting = BASIC_SETTING) -> TextClassifier:
-        """Fit one setting of ``buckets`` and ``regularisation`` on all rows."""
-        if not self._labels:
-            return TextClassifier(PipelineModel([]))
-        names = IndexToString(inputCol="_predicted", outputCol="prediction", labels=self._labels)
-        stages = [*self._tokenizer, *_fit_stages(setting, self._rows), names]
-        return TextClassifier(PipelineModel(stages))
-
-    def tune(self, grid: Grid = GRID) -> Tuning:
-        """Judge every setting by weighted F1 on every value of the rows' column ``fold``."""
-        settings = settings_of(grid)
-        trials = [partial(_try_setting, *numbered) for numbered in enumerate(settings)]
-        return cross_validate(self._rows, settings, trials, _weighted_f1)
-
-
-@contextmanager
-def text_trainer(labelled: DataFrame, tokenizer: Sequence[Transformer]) -> Iterator[TextTrainer]:
-    """A trainer for rows with a ``text`` and a ``label``, neither null, tokenised once for all fits.
+def train_text_classifier(
+    labelled: DataFrame, tokenizer: Sequence[Transformer], grid: Grid
+) -> tuple[TextClassifier, Tuning]:
+    """Learn the ``label`` of a ``text``; neither may be null.
 
-    ``tokenizer`` is a list of stages that turn ``text`` into the array ``_tokens``.
+    ``tokenizer`` is a list of stages that turn ``text`` into the array ``_tokens``. If the ``grid``
+    of ``buckets`` and ``regularisation`` offers a choice, it is made by weighted F1 over the rows'
+    column ``fold``. Texts are tokenised once, and hashed once per number of buckets.
     """
-    kept = [name for name in ("label", "fold") if name in labelled.columns]
-    tokenized = PipelineModel(list(tokenizer)).transform(labelled).select(*kept, "_tokens")
-    with training_set(tokenized) as rows:
-        yield TextTrainer(rows, tokenizer)
+    settings = settings_of(grid)
+    hashing = [_hashing(buckets) for buckets in grid["buckets"]]
+    needed = ["label", *(stage.getOutputCol() for stage in hashing)]
+    has_choice = len(settings) > 1
+    counted = PipelineModel([*tokenizer, *hashing]).transform(labelled)
+    with training_set(counted.select([*needed, "fold"] if has_choice else needed)) as rows:
+        indexer = StringIndexer(inputCol="label", outputCol="_label").fit(rows)
+        indexed, tuning = indexer.transform(rows), Tuning(settings, {})
+        if not indexer.labels:
+            return TextClassifier(PipelineModel([])), tuning
+        if has_choice:
+            trials = [partial(_try_setting, *numbered) for numbered in enumerate(settings)]
+            tuning = cross_validate(indexed, settings, trials, _weighted_f1)
+        regression = _regression(tuning.best).fit(indexed)
+    names = IndexToString(inputCol="_predicted", outputCol="prediction", labels=indexer.labels)
+    stages = [*tokenizer, _hashing(tuning.best["buckets"]), regression, names]
+    return TextClassifier(PipelineModel(stages)), tuning

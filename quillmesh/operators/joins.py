@@ -6,8 +6,7 @@ frequency, a label) to the many rows that have the key. :class:`Lookup` is the p
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
-from operator import add
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,20 +23,18 @@ _HOT_SHARE_OF_TASK = 0.25
 _MIN_SLICE_ROWS = 1_000
 
 
-def _width(value: Column, kind: T.DataType) -> Column:
-    """About how many bytes a value takes in memory."""
+def _width(value: str, kind: T.DataType) -> str:
+    """SQL for about how many bytes a value takes in memory."""
     if isinstance(kind, T.StringType | T.BinaryType):
-        payload = F.octet_length(value)
-    elif isinstance(kind, T.ArrayType):
-        nothing = F.lit(0).cast("bigint")
-        payload = F.aggregate(value, nothing, lambda n, item: n + _width(item, kind.elementType))
-    elif isinstance(kind, T.StructType):
-        payload = reduce(add, (_width(value[field.name], field.dataType) for field in kind))
-    elif isinstance(kind, T.AtomicType):
-        return F.lit(8)
-    else:
-        raise TypeError(f"cannot measure values of type {kind.simpleString()}")
-    return F.coalesce(payload, F.lit(0)) + 8
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.ArrayType):
+        item = _width("item", kind.elementType)
+        return f"8 + coalesce(aggregate({value}, 0L, (bytes, item) -> bytes + {item}), 0)"
+    if isinstance(kind, T.StructType):
+        return " + ".join(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, T.AtomicType):
+        return "8"
+    raise TypeError(f"cannot measure values of type {kind.simpleString()}")
 
 
 class HotKeys:
@@ -103,7 +100,7 @@ class Lookup:
         repeated_keys: bool = False,
         **aggregates: Column,
     ) -> None:
-        row_bytes = reduce(add, (_width(F.col(f.name), f.dataType) for f in table.schema))
+        row_bytes = F.expr(" + ".join(_width(f"`{f.name}`", f.dataType) for f in table.schema))
         self._key, self._load, self._repeated_keys = key, load, repeated_keys
         self.table, self.totals = measure(
             table, bytes=F.sum(row_bytes), load=F.sum(load), top_load=F.max(load), **aggregates

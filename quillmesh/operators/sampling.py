@@ -27,16 +27,17 @@ def number_copies(df: DataFrame) -> DataFrame:
     """
     if COPY in df.columns:
         return df
-    groups, totals = measure(
-        df.groupBy(*df.columns).agg(F.count("*").alias("_copies")), largest=F.max("_copies")
-    )
+    # Grouping by plain columns would reuse the partitions of a join on some of them, and so stop
+    # adaptive execution from splitting that join's hot keys.
+    counted = df.groupBy(F.struct(*df.columns).alias("_row")).agg(F.count("*").alias("_copies"))
+    groups, totals = measure(counted, largest=F.max("_copies"))
     firsts = F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_BLOCK))
     blocks = groups.withColumn("_first", F.explode(firsts))
     if (totals["largest"] or 0) > _COPIES_PER_BLOCK:
         further = blocks.where(F.col("_first") > 1).repartition(task_slots(df.sparkSession))
         blocks = groups.withColumn("_first", F.lit(1).cast("bigint")).unionByName(further)
     last = F.least("_copies", F.col("_first") + (_COPIES_PER_BLOCK - 1))
-    return blocks.select(*df.columns, F.explode(F.sequence("_first", last)).alias(COPY))
+    return blocks.select("_row.*", F.explode(F.sequence("_first", last)).alias(COPY))
 
 
 def class_shares(df: DataFrame, label: str, *aggregates: Column) -> DataFrame:

@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillmesh.functions.draws import random_fraction
@@ -28,6 +26,9 @@ DOCUMENT_PRIOR = 50.0
 # Updates multiply, so a term that started near zero in its true topic would never get there.
 _MIN_LEANING = 0.1
 
+# Terms and documents share the column "node": terms count up from 0, documents down from -1.
+_IS_TERM = "node >= 0"
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -46,38 +47,31 @@ class TopicModel:
         return top_k_per_group(self.term_weights, ["topic"], [F.desc("weight"), "term_id"], k)
 
 
-def _is_term() -> Column:
-    """Terms and documents share the column ``node``: terms count up from 0, documents down."""
-    return F.col("node") >= 0
-
-
-def _expected_counts(cells: DataFrame, affinities: dict[str, Column], iteration: int) -> Lookup:
-    """Share each cell's ``n`` among the topics in proportion, and add up by term and document."""
-    topics = list(affinities)
-    scale = F.col("n") / reduce(add, map(F.col, topics))
-    shared = cells.withColumns(affinities).select(
-        F.explode(F.array("term_id", "document")).alias("node"),
-        "n",
-        *((F.col(topic) * scale).alias(topic) for topic in topics),
-    )
-    expected = shared.groupBy("node").agg(
-        F.count("*").alias("cells"), *(F.sum(name).alias(name) for name in ["n", *topics])
+def _expected_counts(affinities: DataFrame, topics: Sequence[str], iteration: int) -> Lookup:
+    """Share each cell's ``n`` among the topics by affinity, and add up by term and by document."""
+    shares = [f"n * {topic} / ({' + '.join(topics)}) AS {topic}" for topic in topics]
+    expected = (
+        affinities.selectExpr("term_id", "document", "n", *shares)
+        .selectExpr("explode(array(term_id, document)) AS node", "n", *topics)
+        .groupBy("node")
+        .agg(F.expr("count(*) AS cells"), *(F.expr(f"sum({it}) AS {it}") for it in ["n", *topics]))
     )
-    sizes = {topic: F.sum(F.when(_is_term(), F.col(topic))) for topic in topics}
-    expected = refresh_statistics(expected, iteration)
-    return Lookup(expected, "node", "cells", terms=F.count_if(_is_term()), **sizes)
+    sizes = {topic: F.expr(f"sum({topic}) FILTER (WHERE {_IS_TERM})") for topic in topics}
+    terms = F.expr(f"count_if({_IS_TERM})")
+    return Lookup(refresh_statistics(expected, iteration), "node", "cells", terms=terms, **sizes)
 
 
-def _improve(cells: DataFrame, expected: Lookup, topics: Sequence[str], iteration: int) -> Lookup:
+def _affinities(cells: DataFrame, expected: Lookup, topics: Sequence[str]) -> DataFrame:
+    """Per cell and topic: the term's weight in the topic times the topic's weight in the document."""
     for node in ("document", "term_id"):
-        cells = expected.attach(cells, node, *(F.col(t).alias(f"{node}_{t}") for t in topics))
+        cells = expected.attach(cells, node, *(F.expr(f"{it} AS {node}_{it}") for it in topics))
 
-    def affinity(topic: str) -> Column:
+    def affinity(topic: str) -> str:
         topic_size = expected.totals[topic] + expected.totals["terms"] * TERM_PRIOR
-        term_weight = (F.col(f"term_id_{topic}") + TERM_PRIOR) / topic_size
-        return term_weight * (F.col(f"document_{topic}") + DOCUMENT_PRIOR / len(topics))
+        term_weight = f"(term_id_{topic} + {TERM_PRIOR}D) / {topic_size}D"
+        return f"{term_weight} * (document_{topic} + {DOCUMENT_PRIOR / len(topics)}D) AS {topic}"
 
-    return _expected_counts(cells, {topic: affinity(topic) for topic in topics}, iteration)
+    return cells.selectExpr("term_id", "document", "n", *map(affinity, topics))
 
 
 def fit_topics(counts: DataFrame, k: int = 5, iterations: int = 10, seed: int = 0) -> TopicModel:
@@ -91,18 +85,18 @@ def fit_topics(counts: DataFrame, k: int = 5, iterations: int = 10, seed: int =
     topics = [f"topic_{number}" for number in range(k)]
     cells = materialize(counts.select((-1 - F.col("doc_id")).alias("document"), "term_id", "n"))
     leanings = {topic: _MIN_LEANING + random_fraction(seed, topic, "term_id") for topic in topics}
-    expected = _expected_counts(cells, leanings, iteration=1)
+    expected = _expected_counts(cells.withColumns(leanings), topics, iteration=1)
     if expected.totals["rows"]:
         for done in range(iterations):
-            expected = _improve(cells, expected, topics, iteration=done + 2)
+            expected = _expected_counts(_affinities(cells, expected, topics), topics, done + 2)
 
     weights = F.array(*(F.col(topic) / F.lit(expected.totals[topic]) for topic in topics))
     shares = F.array(*(F.col(topic) / F.col("n") for topic in topics))
     return TopicModel(
-        term_weights=expected.table.where(_is_term()).select(
+        term_weights=expected.table.where(_IS_TERM).select(
             F.col("node").alias("term_id"), F.posexplode(weights).alias("topic", "weight")
         ),
-        document_shares=expected.table.where(~_is_term()).select(
+        document_shares=expected.table.where(f"NOT {_IS_TERM}").select(
             (-1 - F.col("node")).alias("doc_id"),
             F.col("n").alias("n_terms"),
             F.posexplode(shares).alias("topic", "share"),

@@ -38,20 +38,26 @@ def term_counts(documents: DataFrame, counts: Column | str = "counts") -> DataFr
     )
 
 
-def build_vocabulary(terms: DataFrame, drop_top: int = 20) -> DataFrame:
-    """Drop the commonest of :func:`term_counts`; number the rest from 0 by falling ``n``."""
-    numbered = number_rows(terms, [F.desc("n"), "term"], "term_id", start=-drop_top)
-    return numbered.where(F.col("term_id") >= 0)
-
-
-def count_vectors(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
-    """Sparse vectors as rows of ``key``, ``term_id`` and ``n``, from the column ``counts``.
-
-    Terms outside the vocabulary are ignored, so a document may have no rows.
-    """
-    ids = Lookup(vocabulary.select("term", "term_id", "n_documents"), "term", "n_documents")
-    cells = ids.attach(documents.select(key, F.inline("counts")), "term", "term_id")
-    return cells.select(key, "term_id", "n")
+class Vocabulary:
+    """All of :func:`term_counts` but the ``drop_top`` commonest, numbered from 0 by falling ``n``."""
+
+    def __init__(self, terms: DataFrame, drop_top: int = 20) -> None:
+        self._ranked = number_rows(terms, [F.desc("n"), "term"], "term_id", start=-drop_top)
+
+    @property
+    def terms(self) -> DataFrame:
+        """``term``, ``term_id`` and ``n`` of every term in the vocabulary."""
+        return self._ranked.where(F.col("term_id") >= 0).select("term", "term_id", "n")
+
+    def count_vectors(self, documents: DataFrame, key: str) -> DataFrame:
+        """Sparse vectors as rows of ``key``, ``term_id`` and ``n``, from the column ``counts``.
+
+        Terms outside the vocabulary are ignored, so a document may have no rows.
+        """
+        # The dropped terms stay in the lookup, because they are the hottest keys of the join.
+        ids = Lookup(self._ranked.drop("n"), "term", "n_documents")
+        cells = ids.attach(documents.select(key, F.inline("counts")), "term", "term_id")
+        return cells.where(F.col("term_id") >= 0).select(key, "term_id", "n")
 
 
 def estimate_frequent_terms(documents: DataFrame, terms: Column, share: float = 0.001) -> DataFrame:

@@ -13,9 +13,8 @@ from quillmesh.functions.text import content_terms, token_counts
 from quillmesh.operators.lexicon import Lexicon
 from quillmesh.operators.topics import TopicModel, fit_topics
 from quillmesh.operators.vocabulary import (
+    Vocabulary,
     assign_doc_ids,
-    build_vocabulary,
-    count_vectors,
     estimate_frequent_terms,
     term_counts,
 )
@@ -42,15 +41,11 @@ class BookCorpus:
 
     def __init__(self, counted: DataFrame) -> None:
         self.books = materialize(counted.withColumn("doc_id", F.monotonically_increasing_id()))
-        self.vocabulary = build_vocabulary(term_counts(self.books))
-
-    def vectors(self, key: str) -> DataFrame:
-        """The count vectors, by ``doc_id`` or by ``file_path``."""
-        return count_vectors(self.books, key, self.vocabulary)
+        self.vocabulary = Vocabulary(term_counts(self.books))
 
     def fit_topics(self, topics: int = 5, iterations: int = 10) -> TopicModel:
         """A topic model of all books."""
-        return fit_topics(self.vectors("doc_id"), topics, iterations)
+        return fit_topics(self.vocabulary.count_vectors(self.books, "doc_id"), topics, iterations)
 
 
 def run_topic_report(
@@ -64,7 +59,7 @@ def run_topic_report(
     """Find the topics of a folder of text files and write the ten heaviest terms of each."""
     filesystem.require_new(spark, output)
     corpus = BookCorpus(_count_terms(read_whole_files(spark, books), lexicon))
-    heaviest = corpus.fit_topics(topics, iterations).top_terms().join(corpus.vocabulary, "term_id")
+    heaviest = corpus.fit_topics(topics, iterations).top_terms().join(corpus.vocabulary.terms, "term_id")
     report = materialize(heaviest.select("topic", "position", "term", "weight"))
     line = headed(F.concat_ws("\t", "term", "weight"), F.lit("TOPIC:"), F.col("position") == 1)
     write_text_report(report, line, ["topic", "position"], output)
@@ -95,14 +90,13 @@ def book_frequent_terms_estimate(spark: SparkSession, data_dir: str) -> DataFram
 
 def book_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary, numbered from 0 by falling occurrences."""
-    vocabulary = build_vocabulary(term_counts(_read_counted(spark, data_dir)))
-    return vocabulary.select("term", "term_id", "n")
+    return Vocabulary(term_counts(_read_counted(spark, data_dir))).terms
 
 
 def book_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's counts of vocabulary terms. A file without any has one row for term -1."""
     corpus = BookCorpus(_read_counted(spark, data_dir))
-    vectors = corpus.vectors("file_path")
+    vectors = corpus.vocabulary.count_vectors(corpus.books, "file_path")
     blank = corpus.books.join(vectors.select("file_path").distinct(), "file_path", "left_anti")
     return vectors.union(blank.select("file_path", F.lit(NO_TERM), F.lit(0)))
 
@@ -110,7 +104,7 @@ def book_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every vocabulary term in each of five topics."""
     corpus = BookCorpus(_read_counted(spark, data_dir))
-    weights = corpus.fit_topics().term_weights.join(corpus.vocabulary, "term_id")
+    weights = corpus.fit_topics().term_weights.join(corpus.vocabulary.terms, "term_id")
     return weights.select("topic", "term", "n", "weight")
 
 

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillmesh.learning.text_classifier import TextClassifier, plain_tokens, text_trainer
+from quillmesh.learning.text_classifier import TextClassifier, plain_tokens, train_text_classifier
 from quillmesh.learning.tuning import Tuning
 from quillmesh.operators.lexicon import Lexicon
 from quillmesh.operators.metrics import LABEL_MEASURES, label_metrics, weighted_metrics
 from quillmesh.operators.sampling import TRAIN, shuffle_rows, split_role
-from quillmesh.plans.tweets import CROWD_LABEL, labelled, read_tweet_csv, with_text
+from quillmesh.plans.tweets import CROWD_LABEL, HASH_BUCKETS, labelled, read_tweet_csv, with_text
 from quillmesh.scratch import materialize, store
 from quillmesh.sources import filesystem
 from quillmesh.sources.files import MALFORMED
 from quillmesh.sources.reports import write_text_report
 from quillmesh.sources.tables import read_texts, write_with_quarantine
 
+BASIC_GRID = {"buckets": (HASH_BUCKETS,), "regularisation": (0.001,)}
+TUNING_GRID = {"buckets": (10, 100, 1000), "regularisation": (0.01, 0.1)}
 FOLDS = 6
 SEED = 100
 
@@ -34,15 +36,13 @@ def _in_folds(tweets: DataFrame) -> DataFrame:
 
 def train_basic_model(tweets: DataFrame, lexicon: Lexicon) -> TextClassifier:
     """The untuned model of labelled tweets: 1,000 buckets and regularisation 0.001."""
-    with text_trainer(tweets, plain_tokens(lexicon.stop_words)) as trainer:
-        return trainer.fit()
+    model, _ = train_text_classifier(tweets, plain_tokens(lexicon.stop_words), BASIC_GRID)
+    return model
 
 
 def train_tuned_model(tweets: DataFrame, lexicon: Lexicon) -> tuple[TextClassifier, Tuning]:
     """Cross-validate all settings on labelled tweets, then refit the best on all of them."""
-    with text_trainer(_in_folds(tweets), plain_tokens(lexicon.stop_words)) as trainer:
-        tuning = trainer.tune()
-        return trainer.fit(tuning.best), tuning
+    return train_text_classifier(_in_folds(tweets), plain_tokens(lexicon.stop_words), TUNING_GRID)
 
 
 def metric_rows(predicted: DataFrame) -> DataFrame:
@@ -88,8 +88,8 @@ def tweet_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted F1 of each of the six settings on each of the six folds, and the winner."""
     tweets = _in_folds(labelled(read_texts(spark, data_dir, "airline_tweets")))
-    with text_trainer(tweets, plain_tokens(Lexicon.load(spark, data_dir).stop_words)) as trainer:
-        tuning = trainer.tune()
+    tokenizer = plain_tokens(Lexicon.load(spark, data_dir).stop_words)
+    _, tuning = train_text_classifier(tweets, tokenizer, TUNING_GRID)
     fold_sizes = dict(tweets.groupBy("fold").count().collect())
     rows = [
         {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmesh.functions.text import remove_stop_words, tokenize
-from quillmesh.learning.text_classifier import BASIC_SETTING, hash_tokens
+from quillmesh.learning.text_classifier import hash_tokens
 from quillmesh.operators.lexicon import Lexicon
 from quillmesh.operators.metrics import confusion_counts, label_metrics, roc_area, weighted_metrics
 from quillmesh.operators.sentiment import score_posts
@@ -16,6 +16,7 @@ from quillmesh.sources.files import MALFORMED, read_csv
 from quillmesh.sources.tables import read_table, read_texts, write_with_quarantine
 
 CROWD_LABEL, EXPERT_LABEL = "airline_sentiment", "airline_sentiment_gold"
+HASH_BUCKETS = 1000
 
 
 def read_tweet_csv(spark: SparkSession, path: str, line_separator: str = "\n") -> DataFrame:
@@ -76,7 +77,7 @@ def tweet_hashed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tweet's sparse token counts over 1,000 hash buckets, as the classifier sees them."""
     tokens = remove_stop_words(tokenize("text"), Lexicon.load(spark, data_dir).stop_words)
     tweets = with_text(read_texts(spark, data_dir, "airline_tweets")).withColumn("tokens", tokens)
-    hashed = hash_tokens(tweets, "tokens", BASIC_SETTING["buckets"])
+    hashed = hash_tokens(tweets, "tokens", HASH_BUCKETS)
     return hashed.select(
         "tweet_id", "text", F.size("tokens").alias("n_tokens"), "buckets", "counts"
     )

@@ -41,10 +41,14 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a join or grouping starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks over which a large shuffle is spread."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:

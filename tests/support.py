@@ -16,8 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quillmesh.learning import binary
+from quillmesh.learning.text_classifier import TextClassifier, plain_tokens, train_text_classifier
 from quillmesh.sources.schemas import TABLES
 
+# Every kind of model, with a grid that takes seconds rather than minutes.
+SMALL_GRIDS = (
+    binary.NaiveBayes({"smoothing": (1.0, 100.0)}),
+    binary.RandomForest({"trees": (2, 5), "depth": (2,)}),
+    binary.BoostedTrees({"depth": (2,), "rounds": (2, 4), "step": (0.1,)}),
+    binary.LinearSvm({"regularisation": (0.1,), "iterations": (1, 5)}),
+    binary.Logistic({"regularisation": (0.01,), "iterations": (1, 50, 100)}),
+)
+
 
 def data_folder(scale: str) -> str:
     """The folder of the test tables at one scale, such as "sf0.01"."""
@@ -35,6 +46,13 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def text_classifier(spark: SparkSession, examples: Iterable[tuple[str, str]]) -> TextClassifier:
+    """A classifier of pairs of text and label, with "the" as its stop word."""
+    labelled = table(spark, examples, "text string, label string")
+    grid = {"buckets": (1000,), "regularisation": (0.001,)}
+    return train_text_classifier(labelled, plain_tokens(["the"]), grid)[0]
+
+
 def tuples(df: DataFrame) -> list[tuple]:
     """All rows, sorted, with nulls last."""
     return _sorted(tuple(row) for row in df.collect())

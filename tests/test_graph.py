@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quillmesh.graph import structure
+from quillmesh.graph import components
 from quillmesh.graph.audience import estimate_audience
 from quillmesh.graph.components import connected_components
 from quillmesh.graph.ranking import converged_pagerank, pagerank
 from quillmesh.graph.structure import Graph
 from quillmesh.graph.triangles import estimate_triangles, triangle_counts
+from quillmesh.operators import hashing
 from quillmesh.plans.routes import route_rank
 from tests.support import table
 
@@ -73,7 +74,7 @@ def test_pagerank(graph, edges, neighbours):
     assert dict(pagerank(graph).collect()) == pytest.approx(expected, rel=1e-10)
 
 
-def test_components(graph, neighbours):
+def check_components(graph, neighbours):
     expected = {}
     for smallest in sorted(neighbours):
         if smallest not in expected:
@@ -87,6 +88,18 @@ def test_components(graph, neighbours):
     assert {row.id: (row.component, row.component_size) for row in found} == expected
 
 
+def test_components(graph, neighbours):
+    check_components(graph, neighbours)
+
+
+def test_components_when_a_task_sees_only_a_few_links(spark, edges, neighbours, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    monkeypatch.setattr(components, "_BATCHES_IN_MEMORY", 1)
+    check_components(Graph(edge_table(session, edges)), neighbours)
+
+
 def test_triangles(graph, neighbours, triangles):
     found = {row.id: row for row in triangle_counts(graph).collect()}
     assert {vertex: row.triangles for vertex, row in found.items()} == triangles
@@ -167,13 +180,13 @@ def test_route_rank_of_a_worked_example(spark, iterations, ranks):
 
 
 def test_ids_whose_hashes_clash_get_different_numbers(spark, monkeypatch):
-    good_hash = structure._hash_id
+    good_hash = hashing._hash_key
 
     def poor_hash(rehashed, attempt, column):
         unlucky = F.col(column).isin("1", "5", "7") & ~F.col(column).isin(list(rehashed))
         return F.when(unlucky, 42).otherwise(good_hash(rehashed, attempt, column))
 
-    monkeypatch.setattr(structure, "_hash_id", poor_hash)
+    monkeypatch.setattr(hashing, "_hash_key", poor_hash)
     graph = Graph(edge_table(spark, SMALL_GRAPH))
     found = {row.id: row.component for row in connected_components(graph).collect()}
     assert found == dict(zip("1234567", "1111557", strict=True))

@@ -16,17 +16,9 @@ from quillmesh.learning.sentence_model import (
     score_posts_with_model,
     train_sentence_model,
 )
-from quillmesh.learning.text_classifier import TextClassifier, plain_tokens, text_trainer
+from quillmesh.learning.text_classifier import TextClassifier
 from quillmesh.learning.tuning import Tuning, settings_of, training_set
-from tests.support import pairwise_roc_area, table, tuples
-
-SMALL_GRIDS = (
-    binary.NaiveBayes({"smoothing": (1.0, 100.0)}),
-    binary.RandomForest({"trees": (2, 5), "depth": (2,)}),
-    binary.BoostedTrees({"depth": (2,), "rounds": (2, 4), "step": (0.1,)}),
-    binary.LinearSvm({"regularisation": (0.1,), "iterations": (1, 5)}),
-    binary.Logistic({"regularisation": (0.01,), "iterations": (1, 50, 100)}),
-)
+from tests.support import SMALL_GRIDS, pairwise_roc_area, table, text_classifier, tuples
 
 
 def points(spark, count, seed):
@@ -125,8 +117,7 @@ def test_saved_features_apply_to_unseen_texts(spark, tmp_path):
 
 def test_a_saved_text_classifier_ignores_case_order_and_stop_words(spark, tmp_path):
     rows = [("good the", "up")] * 5 + [("bad", "down")] * 5 + [("", "flat")] * 6
-    with text_trainer(table(spark, rows, "text string, label string"), plain_tokens(["the"])) as it:
-        it.fit().save(str(tmp_path / "model"))
+    text_classifier(spark, rows).save(str(tmp_path / "model"))
     model = TextClassifier.load(str(tmp_path / "model"))
     texts = table(spark, [("GOOD  x",), ("x the\ngood",), ("the",)], "text string")
     one, other, blank = model.predict(texts).drop("text").collect()
@@ -136,9 +127,8 @@ def test_a_saved_text_classifier_ignores_case_order_and_stop_words(spark, tmp_pa
 
 
 def test_a_text_classifier_of_one_label(spark):
-    rows = table(spark, [("a", "only"), ("b", "only")], "text string, label string")
-    with text_trainer(rows, plain_tokens([])) as trainer:
-        found = trainer.fit().predict(rows).first()
+    model = text_classifier(spark, [("a", "only"), ("b", "only")])
+    found = model.predict(table(spark, [("c",)], "text string")).first()
     assert (found.prediction, found.probabilities) == ("only", [1.0])
 
 

@@ -12,8 +12,15 @@ from quillmesh.plans.reviews_sql import REVIEW_LABEL_JOIN, REVIEW_LEMMAS
 from quillmesh.plans.tweets_sql import TWEET_TOKENS
 from quillmesh.streaming import models
 from quillmesh.streaming.streams_sql import STREAM_SENTIMENT_PUBLISH
-from tests.support import data_folder, duckdb_over, pairwise_roc_area, report_lines, started, write_file
-from tests.test_learning import SMALL_GRIDS
+from tests.support import (
+    SMALL_GRIDS,
+    data_folder,
+    duckdb_over,
+    pairwise_roc_area,
+    report_lines,
+    started,
+    write_file,
+)
 
 KEYS = reviews.KEYS
 BATCH_QUERIES = (

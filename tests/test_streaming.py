@@ -7,13 +7,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from quillmesh.learning.text_classifier import plain_tokens, text_trainer
 from quillmesh.plans.movies import read_plots
 from quillmesh.sources import schemas
 from quillmesh.streaming import archive, kafka, messages, models, monitor, search, streams_sql
 from quillmesh.streaming.job import StreamJob, read_stream
 from tests.odd_rows import ODD_ROWS, at, message_value
-from tests.support import arrow_table, assert_same_rows, duckdb_over, executed_plan, table, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    duckdb_over,
+    executed_plan,
+    table,
+    text_classifier,
+    tuples,
+)
 
 
 class Feed:
@@ -153,9 +160,7 @@ def test_a_restart_keeps_the_model(spark, feed):
     posts, labels = feed("live_posts"), iter(["first model", "second model"])
 
     def train():
-        rows = table(spark, [("cricket", next(labels))], "text string, label string")
-        with text_trainer(rows, plain_tokens([])) as trainer:
-            return trainer.fit()
+        return text_classifier(spark, [("cricket", next(labels))])
 
     for post_id in (1, 2):
         posts.deliver([post(post_id, 0)])
