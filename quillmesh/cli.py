@@ -87,6 +87,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
         "help": "the lines of the CSV end in CR LF",
     },
     "--echo": {"action": "store_true", "help": "show some of each batch on the console"},
+    "--fixed-dates": {"action": "store_true", "help": "a post's creation time never changes"},
     "--interval": {"default": DEFAULT_INTERVAL, "help": "time between batches (%(default)s)"},
     "--once": {
         "dest": "interval",
@@ -185,7 +186,7 @@ _COMMANDS = {
     "monitor": _stream(monitor.start_monitor, _POSTS, "keyword", "lexicon"),
     "closed-windows": _stream(monitor.start_closed_windows, _POSTS, "keyword", "lexicon"),
     "hashtags": _stream(monitor.start_hashtag_counts, _POSTS, "lexicon"),
-    "archive": _stream(archive.start_archive, _POSTS),
+    "archive": _stream(archive.start_archive, _POSTS, "--fixed-dates"),
     "classify-posts": _stream(_classify_posts, _POSTS, "data_dir", "--lexicon"),
     "score-sentences": _stream(models.start_sentence_model_scores, _POSTS, "keyword", "model"),
     "index-messages": _stream(messages.start_message_index, _MESSAGES),

@@ -45,7 +45,8 @@ def grammar_tokens() -> list[Transformer]:
     It is written in SQL so that it is saved with the model, and scoring tokenises as training did.
     """
     plain = _words(f"regexp_replace(lower(text), r'{_NEGATED_SPAN}', 'not ')")
-    negated, contrasted = _marked_words(_NEGATED_SPAN, "not"), _marked_words(_CONTRASTED_SPAN, "but")
+    negated = _marked_words(_NEGATED_SPAN, "not")
+    contrasted = _marked_words(_CONTRASTED_SPAN, "but")
     statement = f"SELECT *, concat({plain}, {negated}, {contrasted}) AS _tokens FROM __THIS__"
     return [SQLTransformer(statement=statement)]
 

@@ -74,7 +74,7 @@ def weighted_metrics(per_label: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def hard_prediction_areas(
     df: DataFrame, positive: Column, predicted_positive: Column, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``tp``, ``fp``, ``fn``, ``tn``, ``accuracy``, ``roc_area``, ``pr_area`` of yes/no predictions.
+    """Judge yes/no predictions: the four outcome counts, ``accuracy``, ``roc_area``, ``pr_area``.
 
     Both curves have a single inner point. A value that needs a division by zero is null.
     """
@@ -131,7 +131,7 @@ def estimate_roc_curve(
     is sorted. The rates at them are exact. There are no rows unless both classes occur.
     """
     scores, totals = measure(
-        _scored(df, score, positive).select(F.col(score).alias("score"), positive.alias("positive")),
+        _scored(df, score, positive).select(score, positive).toDF("score", "positive"),
         positives=F.count_if("positive"),
         lowest=F.min("score"),
     )
@@ -149,7 +149,8 @@ def estimate_roc_curve(
     def rate(in_class: Column, class_rows: int) -> Column:
         return F.sum(F.when(in_class, F.col("count")).otherwise(0)) / class_rows
 
-    return reached.groupBy("point", F.element_at(thresholds, F.col("point")).alias("threshold")).agg(
+    threshold = F.element_at(thresholds, F.col("point"))
+    return reached.groupBy("point", threshold.alias("threshold")).agg(
         rate(F.col("positive"), positives).alias("true_positive_rate"),
         rate(~F.col("positive"), rows - positives).alias("false_positive_rate"),
     )

@@ -103,9 +103,12 @@ def search_once(
     return search(index, queries, k).select("position", "doc_id", "score")
 
 
-def best_documents_per_term(documents: DataFrame, stop_words: Collection[str], k: int = 10) -> DataFrame:
+def best_documents_per_term(
+    documents: DataFrame, stop_words: Collection[str], k: int = 10
+) -> DataFrame:
     """The answer to every single-term query: ``term``, ``position``, ``doc_id`` and ``score``."""
     corpus = WeightedCorpus(documents, ["doc_id"], clean_tokens("text", stop_words))
     best = top_k_per_group(corpus.counts(), ["term"], [F.desc("tf"), "doc_id"], k)
     weighted = best.join(corpus.terms.where(F.col("idf") > 0), "term")
-    return weighted.select("term", "position", "doc_id", (F.col("tf") * F.col("idf")).alias("score"))
+    score = F.col("tf") * F.col("idf")
+    return weighted.select("term", "position", "doc_id", score.alias("score"))

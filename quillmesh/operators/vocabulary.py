@@ -39,7 +39,7 @@ def term_counts(documents: DataFrame, counts: Column | str = "counts") -> DataFr
 
 
 class Vocabulary:
-    """All of :func:`term_counts` but the ``drop_top`` commonest, numbered from 0 by falling ``n``."""
+    """The :func:`term_counts` without the commonest few, numbered from 0 by falling ``n``."""
 
     def __init__(self, terms: DataFrame, drop_top: int = 20) -> None:
         self._ranked = number_rows(terms, [F.desc("n"), "term"], "term_id", start=-drop_top)

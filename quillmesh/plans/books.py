@@ -59,7 +59,8 @@ def run_topic_report(
     """Find the topics of a folder of text files and write the ten heaviest terms of each."""
     filesystem.require_new(spark, output)
     corpus = BookCorpus(_count_terms(read_whole_files(spark, books), lexicon))
-    heaviest = corpus.fit_topics(topics, iterations).top_terms().join(corpus.vocabulary.terms, "term_id")
+    model = corpus.fit_topics(topics, iterations)
+    heaviest = model.top_terms().join(corpus.vocabulary.terms, "term_id")
     report = materialize(heaviest.select("topic", "position", "term", "weight"))
     line = headed(F.concat_ws("\t", "term", "weight"), F.lit("TOPIC:"), F.col("position") == 1)
     write_text_report(report, line, ["topic", "position"], output)

@@ -1,4 +1,4 @@
-"""Batch work on ``live_posts``, one row per delivery of a post, and the filters that streams share."""
+"""Batch work on ``live_posts``, one row per delivery of a post, and filters that streams share."""
 
 from __future__ import annotations
 

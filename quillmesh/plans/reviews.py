@@ -101,7 +101,8 @@ def review_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the join loses or multiplies, and whether their labels conflict."""
     meta = read_table(spark, data_dir, "review_meta").withColumn("in_meta", F.lit(True))
     content = read_table(spark, data_dir, "review_content").withColumn("in_meta", F.lit(False))
-    has_label = {code: F.count_if(F.col("label") == code) > 0 for code in (FAKE_CODE, AUTHENTIC_CODE)}
+    called_fake = F.count_if(F.col("label") == FAKE_CODE) > 0
+    called_authentic = F.count_if(F.col("label") == AUTHENTIC_CODE) > 0
     n_meta, n_content = F.count_if("in_meta"), F.count_if(~F.col("in_meta"))
     return (
         _fully_keyed(meta.unionByName(content, allowMissingColumns=True))
@@ -110,7 +111,7 @@ def review_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             n_meta.alias("n_meta"),
             n_content.alias("n_content"),
             (n_meta * n_content).alias("n_joined"),
-            (has_label[FAKE_CODE] & has_label[AUTHENTIC_CODE]).alias("conflicting"),
+            (called_fake & called_authentic).alias("conflicting"),
         )
         .where(F.col("n_joined") != 1)
     )
@@ -185,7 +186,8 @@ def review_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each lemma bigram occurs in fake and in authentic reviews; shows stock phrases."""
-    reviews = lemmatize_text(read_labelled(spark, data_dir), "review", Lexicon.load(spark, data_dir))
+    lexicon = Lexicon.load(spark, data_dir)
+    reviews = lemmatize_text(read_labelled(spark, data_dir), "review", lexicon)
     counts = reviews.select("label", F.inline(token_counts(ngrams("lemmas"))).alias("bigram", "n"))
     return counts.groupBy("bigram").agg(
         F.sum(F.when(F.col("label") == FAKE, F.col("n")).otherwise(0)).alias("n_fake"),

@@ -108,7 +108,8 @@ REVIEW_BIGRAM_TFIDF = f"""
 REVIEW_WORD_BAYES_SCORES = f"""
     WITH {_REVIEWS},
     counts AS (
-        SELECT term, 1 + count(*) FILTER (label = 1) AS pro, 1 + count(*) FILTER (label = 0) AS contra
+        SELECT term, 1 + count(*) FILTER (label = 1) AS pro,
+            1 + count(*) FILTER (label = 0) AS contra
         FROM labelled JOIN tokens USING (row_no) GROUP BY term
     ),
     model AS (

@@ -46,7 +46,7 @@ def train_tuned_model(tweets: DataFrame, lexicon: Lexicon) -> tuple[TextClassifi
 
 
 def metric_rows(predicted: DataFrame) -> DataFrame:
-    """All measures as ``metric``, ``label``, ``support`` and ``value``; overall ones under "all"."""
+    """All measures as ``metric``, ``label`` ("all" for overall), ``support`` and ``value``."""
     per_label = materialize(label_metrics(predicted, "label", "prediction"))
     overall = weighted_metrics(per_label).withColumnRenamed("n", "support")
     overall = overall.withColumn("label", F.lit("all"))

@@ -45,7 +45,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialise ``df``, and return it with its number of ``rows`` and the given ``aggregates``."""
+    """Materialise ``df``, and return it with its number of ``rows`` and any ``aggregates``."""
     result = materialize(df)
     named = [value.alias(name) for name, value in aggregates.items()]
     return result, result.agg(F.count("*").alias("rows"), *named).first().asDict()

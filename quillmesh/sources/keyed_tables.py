@@ -14,28 +14,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillmesh.operators.ordering import top_k_per_group
-from quillmesh.sources.tables import read_if_present
+from quillmesh.sources import filesystem
+from quillmesh.sources.tables import empty_table, read_if_present
 
 VERSION = "row_version"
 
-_MAX_LISTED_VALUES = 256
+_MAX_LISTED_PARTITIONS = 32
 
+# By default files are published when the whole write ends, together with any that a crashed write
+# left behind, which would double rows on a replay. This makes each task publish its own.
+_PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
-def narrow_to_batch(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Skip the partitions and files of ``stored`` that cannot share a ``column`` value with a batch.
 
-    A few values are listed one by one; many are described by their range.
+def read_near(batch: DataFrame, path: str, schema: StructType | str, column: str) -> DataFrame:
+    """The part of a stored table that can share a value of ``column`` with a ``batch``.
+
+    If the table is partitioned by the column (a date or a number) and the batch has few values,
+    the other folders are not even listed. Otherwise the range of the values is pushed to the scan.
     """
-    values = batch.select(column).distinct().take(_MAX_LISTED_VALUES + 1)
-    if len(values) <= _MAX_LISTED_VALUES:
-        return stored.where(F.col(column).isin([value for (value,) in values]))
-    return stored.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
+    spark = batch.sparkSession
+    if not filesystem.exists(spark, path):
+        return empty_table(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    if partitions := filesystem.glob(spark, f"{path}/{column}=*"):
+        values = batch.select(column).distinct().take(_MAX_LISTED_PARTITIONS + 1)
+        if len(values) <= _MAX_LISTED_PARTITIONS:
+            names = tuple(f"/{column}={value}" for (value,) in values)
+            touched = [folder for folder in partitions if folder.endswith(names)]
+            return reader.parquet(*touched) if touched else empty_table(spark, schema)
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    return reader.parquet(path).where(F.col(column).between(lowest, highest))
 
 
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows in few files of even size, also when one partition gets most of them."""
-    balanced = rows.hint("rebalance", *partition_by)
-    balanced.write.mode("append").partitionBy(*partition_by).parquet(path)
+    """Append rows in few files of even size. After a crash, some of them may be stored."""
+    writer = rows.hint("rebalance", *partition_by).write.options(**_PUBLISH_PER_TASK)
+    writer.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def append_new_rows(
@@ -43,13 +57,14 @@ def append_new_rows(
 ) -> None:
     """Append the rows whose ``key`` is not stored yet. Rows with equal keys must be copies.
 
-    The search is narrowed by the first partition column, or else by the first key column.
-    ``rows`` is read more than once, so it should be cheap to compute or materialised.
+    The search is narrowed by the first partition column, or else by the first key column. A small
+    batch is brought to the stored keys, so these are only scanned, never shuffled. ``rows`` is read
+    more than once, so it should be cheap to compute or materialised.
     """
-    stored = read_if_present(rows.sparkSession, path, rows.schema)
-    nearby = narrow_to_batch(stored, rows, [*partition_by, *key][0])
-    new_rows = rows.dropDuplicates(list(key)).join(nearby.select(*key), list(key), "left_anti")
-    append_rows(new_rows, path, partition_by)
+    key = list(key)
+    nearby = read_near(rows, path, rows.schema, [*partition_by, *key][0])
+    known = nearby.select(key).join(rows.select(key).distinct(), key, "left_semi")
+    append_rows(rows.dropDuplicates(key).join(known, key, "left_anti"), path, partition_by)
 
 
 @dataclass(frozen=True)
@@ -67,7 +82,7 @@ class UpsertTable:
     partition_by: tuple[str, ...] = ()
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store ``rows``, one per key. Storing them again under the same version changes nothing."""
+        """Store ``rows``, one per key. Storing them again as the same version changes nothing."""
         versioned = rows.select(*self._columns(), F.lit(version).cast("bigint").alias(VERSION))
         append_rows(versioned, self.path, self.partition_by)
 
@@ -80,12 +95,17 @@ class UpsertTable:
         else:
             self.upsert(rows.select(*self._columns()).subtract(self.read(spark)), newest + 1)
 
-    def read(self, spark: SparkSession, before_version: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was stored."""
-        history = self._history(spark)
-        if before_version is not None:
-            history = history.where(F.col(VERSION) < before_version)
-        return self._newest(history).select(*self._columns())
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows."""
+        return self._newest(self._history(spark)).select(*self._columns())
+
+    def look_up(self, keys: DataFrame, before_version: int) -> DataFrame:
+        """The rows of some distinct ``keys`` as they were before a version was stored."""
+        column = [*self.partition_by, *self.key][0]
+        nearby = read_near(keys, self.path, self._stored_schema(), column)
+        earlier = nearby.where(F.col(VERSION) < before_version)
+        wanted = earlier.join(keys, list(self.key), "left_semi")
+        return self._newest(wanted).select(*self._columns())
 
     def compact_to(self, spark: SparkSession, path: str) -> UpsertTable:
         """Copy the table to a new path without the rows that were replaced."""
@@ -96,8 +116,11 @@ class UpsertTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {VERSION} bigint"
+
     def _history(self, spark: SparkSession) -> DataFrame:
-        return read_if_present(spark, self.path, f"{self.schema}, {VERSION} bigint")
+        return read_if_present(spark, self.path, self._stored_schema())
 
     def _newest(self, history: DataFrame) -> DataFrame:
         return top_k_per_group(history, self.key, [F.desc(VERSION)], 1, "_age").drop("_age")

@@ -14,8 +14,7 @@ from quillmesh.functions.times import utc_date
 from quillmesh.plans.posts import first_deliveries
 from quillmesh.scratch import measure
 from quillmesh.sources import schemas
-from quillmesh.sources.keyed_tables import append_rows, narrow_to_batch
-from quillmesh.sources.tables import read_if_present
+from quillmesh.sources.keyed_tables import append_rows, read_near
 from quillmesh.streaming.job import StreamJob, stream_table
 
 POSTS, SUPERSEDED = "posts", "superseded"
@@ -24,11 +23,11 @@ _POST = f"{schemas.LIVE_POSTS}, post_date date"
 _DELIVERY = "post_id bigint, received_at timestamp"
 
 
-def merge_posts(batch: DataFrame, job: StreamJob) -> None:
+def _merge(job: StreamJob, deliveries: DataFrame, search_by: str) -> None:
     """Merge deliveries into the archive by ``post_id``. Merging them again changes nothing."""
-    stored = read_if_present(batch.sparkSession, job.path(POSTS), _POST)
+    batch = deliveries.withColumn("post_date", utc_date("created_at"))
     known = (
-        narrow_to_batch(stored, batch, "post_id")
+        read_near(batch, job.path(POSTS), _POST, search_by)
         .join(batch.select("post_id").distinct(), "post_id", "left_semi")
         .groupBy("post_id")
         .agg(F.min("received_at").alias("stored_at"))
@@ -42,13 +41,17 @@ def merge_posts(batch: DataFrame, job: StreamJob) -> None:
     if totals["replacing"]:
         replaced = winners.select("post_id", F.col("stored_at").alias("received_at")).dropna()
         append_rows(replaced, job.path(SUPERSEDED))
-    dated = winners.drop("stored_at").withColumn("post_date", utc_date("created_at"))
-    append_rows(dated, job.path(POSTS), ["post_date"])
+    append_rows(winners.drop("stored_at"), job.path(POSTS), ["post_date"])
 
 
-def start_archive(job: StreamJob, posts: DataFrame) -> None:
-    """Archive a stream of posts. No post is dropped for being late."""
-    job.for_each_batch(posts, POSTS, lambda batch, _: merge_posts(batch, job))
+def start_archive(job: StreamJob, posts: DataFrame, fixed_dates: bool = False) -> None:
+    """Archive a stream of posts, each once. No post is dropped for being late.
+
+    A batch is checked against the stored posts in its range of ids. If the feed is known never to
+    change a post's ``created_at``, set ``fixed_dates`` and only the batch's own days are read.
+    """
+    search_by = "post_date" if fixed_dates else "post_id"
+    job.for_each_batch(posts, POSTS, lambda batch, _: _merge(job, batch, search_by))
 
 
 def read_archive(job: StreamJob) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from quillmesh.functions.times import HALF_HOUR, epoch_hour, window_start
 from quillmesh.scratch import materialize
-from quillmesh.sources.keyed_tables import UpsertTable, narrow_to_batch
+from quillmesh.sources.keyed_tables import UpsertTable
 from quillmesh.streaming.job import StreamJob
 
 _COUNTS = "counts"
@@ -58,7 +58,6 @@ class RunningCounts:
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         key = list(self._table.key)
         added = materialize(batch.groupBy(*key).count())
-        before = self._table.read(batch.sparkSession, before_version=batch_id)
-        changed = added.join(narrow_to_batch(before, added, "hour"), key, "left")
+        changed = added.join(self._table.look_up(added, before_version=batch_id), key, "left")
         total = F.col("count") + F.coalesce("n", F.lit(0))
         self._table.upsert(changed.withColumn("n", total), batch_id)

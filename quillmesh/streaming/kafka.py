@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from quillmesh.streaming.job import StreamJob
 
+_SERVERS = "kafka.bootstrap.servers"
+
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the binary ``key`` and ``value`` that the Kafka sink writes."""
@@ -27,11 +29,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """A topic as a stream of messages, from its earliest record on."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    options = {_SERVERS: servers, "subscribe": topic, "startingOffsets": "earliest"}
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def start_topic_writer(job: StreamJob, messages: DataFrame, servers: str, topic: str) -> None:
     """Send messages to a topic from the executors. Kafka may get a batch twice after a crash."""
-    options = {"kafka.bootstrap.servers": servers, "topic": topic}
+    options = {_SERVERS: servers, "topic": topic}
     job.start(to_kafka_records(messages).writeStream.format("kafka").options(**options), "kafka")

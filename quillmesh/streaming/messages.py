@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmesh.functions.messages import decode_sentiment, sentiment_name
-from quillmesh.functions.times import HALF_HOUR, utc_date
+from quillmesh.functions.times import HALF_HOUR, epoch_hour
 from quillmesh.sources import schemas
 from quillmesh.sources.keyed_tables import append_new_rows
 from quillmesh.streaming.counts import RunningCounts
@@ -15,33 +15,35 @@ from quillmesh.streaming.job import StreamJob, stream_table
 RECORDS, QUARANTINE = "records", "quarantine"
 
 _RECORD_KEY = ("partition_no", "msg_offset")
-_RECORD = "partition_no bigint, msg_offset bigint, appended_at timestamp, text string, sentiment int"
+_RECORD = """
+    partition_no bigint, msg_offset bigint, appended_at timestamp, text string, sentiment int
+"""
 
 
 def start_message_index(job: StreamJob, messages: DataFrame) -> None:
     """Store each valid record once, decoded, and each invalid one once with its raw value.
 
-    Copies of a record share its time, so a batch is only checked against the days that it touches.
+    Copies of a record share its time, so a batch is only checked against the hours it touches.
     """
 
     def store(batch: DataFrame, _: int) -> None:
         valid = batch.where(F.col("sentiment").isNotNull()).withColumnRenamed("msg_key", "text")
         invalid = batch.where(F.col("sentiment").isNull())
-        append_new_rows(valid.drop("msg_value"), job.path(RECORDS), _RECORD_KEY, ["day"])
-        append_new_rows(invalid.drop("sentiment"), job.path(QUARANTINE), _RECORD_KEY, ["day"])
+        append_new_rows(valid.drop("msg_value"), job.path(RECORDS), _RECORD_KEY, ["hour"])
+        append_new_rows(invalid.drop("sentiment"), job.path(QUARANTINE), _RECORD_KEY, ["hour"])
 
-    derived = {"sentiment": decode_sentiment("msg_value"), "day": utc_date("appended_at")}
+    derived = {"sentiment": decode_sentiment("msg_value"), "hour": epoch_hour("appended_at")}
     job.for_each_batch(messages.withColumns(derived), RECORDS, store)
 
 
 def read_records(job: StreamJob) -> DataFrame:
     """The valid records that :func:`start_message_index` has stored."""
-    return job.read(RECORDS, f"{_RECORD}, day date").drop("day")
+    return job.read(RECORDS, f"{_RECORD}, hour int").drop("hour")
 
 
 def read_quarantine(job: StreamJob) -> DataFrame:
     """The invalid records that :func:`start_message_index` has set aside."""
-    return job.read(QUARANTINE, f"{schemas.SENTIMENT_MESSAGES}, day date").drop("day")
+    return job.read(QUARANTINE, f"{schemas.SENTIMENT_MESSAGES}, hour int").drop("hour")
 
 
 def sentiment_counts(job: StreamJob) -> RunningCounts:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillmesh.functions.times import utc_date
+from quillmesh.functions.times import epoch_hour
 from quillmesh.learning.sentence_model import score_posts_with_model, train_sentence_model
 from quillmesh.learning.text_classifier import TextClassifier
 from quillmesh.operators.lexicon import Lexicon
@@ -24,7 +24,7 @@ MODEL, PREDICTIONS, SCORES = "model", "predictions", "scores"
 _PREDICTION = """
     post_id bigint, received_at timestamp, text string, prediction string, probability double
 """
-_SCORE = "post_id bigint, created_at timestamp, received_at timestamp, sentiment int, day date"
+_SCORE = "post_id bigint, created_at timestamp, received_at timestamp, sentiment int, hour int"
 
 
 def job_model(job: StreamJob, train: Callable[[], TextClassifier]) -> TextClassifier:
@@ -56,19 +56,19 @@ def read_predictions(job: StreamJob) -> DataFrame:
 def start_sentence_model_scores(
     job: StreamJob, posts: DataFrame, keyword: str, model: TextClassifier
 ) -> None:
-    """Store the highest sentence score of each distinct delivery of an English post on a keyword."""
+    """Store the highest sentence score of each distinct delivery of a post on a keyword."""
 
     def score(batch: DataFrame, _: int) -> None:
         scores = score_posts_with_model(batch, ["post_id", "created_at", "received_at"], model)
-        dated = materialize(scores.withColumn("day", utc_date("received_at")))
-        append_new_rows(dated, job.path(SCORES), ["post_id", "received_at"], ["day"])
+        hourly = materialize(scores.withColumn("hour", epoch_hour("received_at")))
+        append_new_rows(hourly, job.path(SCORES), ["post_id", "received_at"], ["hour"])
 
     job.for_each_batch(on_keyword(posts, keyword), SCORES, score)
 
 
 def read_sentence_model_scores(job: StreamJob) -> DataFrame:
     """What :func:`start_sentence_model_scores` has stored."""
-    return job.read(SCORES, _SCORE).drop("day")
+    return job.read(SCORES, _SCORE).drop("hour")
 
 
 def stream_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ LATENESS = "10 minutes"
 
 
 def sentiment_messages(posts: DataFrame, keyword: str, lexicon: Lexicon) -> DataFrame:
-    """One message per English post on a keyword: its text as the key, its sentiment as the value."""
+    """One message per English post on a keyword: its text as key, its sentiment as value."""
     return score_posts(on_keyword(posts, keyword), lexicon).select(
         "post_id",
         "created_at",
@@ -39,7 +39,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def start_publisher(
     job: StreamJob, posts: DataFrame, keyword: str, lexicon: Lexicon, echo: bool = False
 ) -> None:
-    """Publish the messages to the folder ``messages``, and ``echo`` some to the console if asked."""
+    """Score the English posts on a keyword and publish each as a message."""
     job.append(sentiment_messages(posts, keyword, lexicon), MESSAGES)
     if echo:
         published = decode_messages(job.follow(MESSAGES, MESSAGE)).select("sentiment", "text")
@@ -74,7 +74,8 @@ def hashtag_counts(job: StreamJob) -> RunningCounts:
 def start_hashtag_counts(job: StreamJob, posts: DataFrame, lexicon: Lexicon) -> None:
     """Count every English post once for each distinct hashtag in it."""
     scored = score_posts(in_language(posts).where(F.col("text").contains("#")), lexicon)
-    hashtag_counts(job).start(scored.withColumn("hashtag", F.explode(hashtags("text"))), "created_at")
+    mentions = scored.withColumn("hashtag", F.explode(hashtags("text")))
+    hashtag_counts(job).start(mentions, "created_at")
 
 
 def _run_through(rows: DataFrame, purpose: str) -> DataFrame:

@@ -46,7 +46,8 @@ SENTIMENT_MONITOR = f"""
 
 STREAM_HASHTAG_SENTIMENT = f"""
     WITH {sentiment_of(ENGLISH_POSTS)}
-    SELECT hashtag, {half_hour("created_at")} AS window_start, sentiment, count(DISTINCT row_no) AS n
+    SELECT hashtag, {half_hour("created_at")} AS window_start, sentiment,
+        count(DISTINCT row_no) AS n
     FROM (SELECT *, unnest(regexp_extract_all(lower(text), '#({WORD})', 1)) AS hashtag FROM scored)
     GROUP BY ALL
 """

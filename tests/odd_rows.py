@@ -28,7 +28,7 @@ ODD_TEXTS = [
     "the of a",
     "Été, it's a_b! Don't end.Next",
     "Best match. Trash pitch.",
-    "best best best! not good​ café ½ 石 🙂",
+    "best best best! not\u00a0good\u200b cafe\u0301 ½ 石 🙂",
     'Saw leaves, better "quickly\\ \x0bleaves\r\nsaw\rleaves\n',
     "ДОМ дом\fdoors door, stood open",
 ]
@@ -91,8 +91,8 @@ ODD_ROWS = {
     "book_files": [
         *((f"shelf {n % 2}/{n}.txt", text) for n, text in enumerate(ODD_TEXTS) if text is not None),
         ("long.txt", "".join(f"word{c} " * (1 + n % 4) for n, c in enumerate(ascii_lowercase))),
-        ("marked+1%.txt", "﻿wordz wordy ABOUT\r\n"),
-        ("copy.txt", "﻿wordz wordy ABOUT\r\n"),
+        ("marked+1%.txt", "\ufeffwordz wordy ABOUT\r\n"),
+        ("copy.txt", "\ufeffwordz wordy ABOUT\r\n"),
     ],
     "plot_summaries": [
         *((50 - n, text) for n, text in enumerate(ODD_TEXTS)),

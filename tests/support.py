@@ -78,7 +78,7 @@ def csv_text(rows: Iterable[Iterable], line_end: str = "\n") -> str:
 
 def report_lines(folder: Path) -> list[str]:
     """The lines of a text report, reading its files in name order."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 def executed_plan(df: DataFrame) -> str:

@@ -25,7 +25,7 @@ def test_csv_names_and_types_can_be_inferred(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
 def test_tweet_csv_round_trip(spark, tmp_path, line_end):
-    awkward = ["".join(chars) for size in (1, 2, 3, 4) for chars in product('",\\\r\n a', repeat=size)]
+    awkward = ["".join(chars) for n in range(1, 5) for chars in product('",\\\r\n a', repeat=n)]
     rows = [tweet(n, text) for n, text in enumerate([*ODD_TEXTS, *awkward, "null", "#x", "\\N"])]
     header = [f"column {n}" for n in range(15)]
     # Two rows are made up to be corrupt: one is cut short and one has no number as its id.
@@ -71,11 +71,12 @@ def test_document_and_query_lines(spark, tmp_path):
     path = write_file(tmp_path / "lines.txt", "1\ta\tb\n2\t\n3\n \t\n no id \n")
     documents = files.well_formed(files.read_document_lines(spark, path))
     assert tuples(documents) == [(1, "a\tb"), (2, ""), (3, None)]
-    assert tuples(files.read_query_lines(spark, path)) == [(" no id ",), ("1\ta\tb",), ("2\t",), ("3",)]
+    queries = [query for (query,) in tuples(files.read_query_lines(spark, path))]
+    assert queries == [" no id ", "1\ta\tb", "2\t", "3"]
 
 
 def test_whole_files_come_back_unchanged(spark, tmp_path):
-    contents = {"b/vol 2+%41.txt": "﻿one\r\ntwo\r", "B.txt": "🙂\n\n", "a/c/d.txt": "🙂\n\n"}
+    contents = {"b/vol 2+%41.txt": "\ufeffone\r\ntwo\r", "B.txt": "🙂\n\n", "a/c/d.txt": "🙂\n\n"}
     for name, content in {**contents, "empty.txt": ""}.items():
         write_file(tmp_path / "my books" / name, content)
     corpus = books.load_books(spark, str(tmp_path / "my books"), str(tmp_path / "out"))

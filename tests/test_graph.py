@@ -31,7 +31,8 @@ def edges():
     """Two hubs with a third of the edges each, dense circles, a long chain, islands and loops."""
     draw = random.Random(3)
     fans = [str(n) for n in range(3_000)]
-    circles = [(str(n), str(n - n % 20 + draw.randrange(20))) for n in draw.choices(range(600), k=2_500)]
+    members = draw.choices(range(600), k=2_500)
+    circles = [(str(n), str(n - n % 20 + draw.randrange(20))) for n in members]
     chain = [f"c{n}" for n in draw.sample(range(300), 300)]
     islands = [(f"i{n}", f"i{draw.randrange(200)}") for n in range(100)]
     hubs = [*((fan, "star") for fan in fans), *(("bulk", fan) for fan in fans), ("star", "bulk")]

@@ -53,7 +53,8 @@ def test_route_rank_report(spark, tmp_path):
 
 def test_route_rank_continues_from_the_saved_ranks(spark, tmp_path):
     flights = table(spark, [("A", "B"), ("B", "A")], schemas.FLIGHT_ROUTES)
-    saved = table(spark, [("A", 100, 7), ("B", 0, 7)], "airport string, route_rank double, iteration int")
+    ranks = [("A", 100, 7), ("B", 0, 7)]
+    saved = table(spark, ranks, "airport string, route_rank double, iteration int")
     save_snapshot(spark, str(tmp_path), 7, saved.write.parquet)
     (tmp_path / "0000000008-unfinished").mkdir()
     resumed = routes.run_resumable_route_rank(flights, 9, str(tmp_path), save_every=1)
@@ -89,7 +90,8 @@ def test_movie_search(spark, tmp_path):
 
 def test_topic_report_of_a_single_book(spark, tmp_path):
     words = ["".join(letters) for letters in product("abc", repeat=4)]
-    main(["topic-report", write_file(tmp_path / "book.txt", " ".join(words)), str(tmp_path / "out")])
+    book = write_file(tmp_path / "book.txt", " ".join(words))
+    main(["topic-report", book, str(tmp_path / "out")])
     lines = report_lines(tmp_path / "out")
     assert len(lines) == 55 and lines[::11] == ["TOPIC:"] * 5
     for start in range(1, 55, 11):
@@ -102,7 +104,7 @@ def test_tweet_report(spark, tmp_path):
     draw = random.Random(9)
     moods = {"negative": "awful", "neutral": "gate", "positive": "superb"}
     labels = ["negative"] * 60 + ["neutral"] * 40 + ["positive"] * 20
-    rows = [tweet(n, f"{moods[label]}\nx{draw.randrange(9)}", label) for n, label in enumerate(labels)]
+    rows = [tweet(n, f"{moods[it]}\nx{draw.randrange(9)}", it) for n, it in enumerate(labels)]
     unusable = [tweet(-1, None), tweet(-2, "no label", None)]
     path = write_file(tmp_path / "tweets.csv", csv_text([range(15), *rows, *unusable]))
     main(["tweet-report", path, str(tmp_path / "out")])

@@ -75,7 +75,8 @@ def test_rows_are_numbered_across_partitions(wide_spark):
 
 def test_running_totals_carry_over_partitions(wide_spark):
     draw = random.Random(2)
-    rows = [(draw.choice([None, "hot", f"g{n % 40}"]), n, draw.randint(-3, 9)) for n in range(3_000)]
+    teams = [draw.choice([None, "hot", f"g{n % 40}"]) for n in range(3_000)]
+    rows = [(team, n, draw.randint(-3, 9)) for n, team in enumerate(teams)]
     df = table(wide_spark, rows, "team string, n int, points int")
     expected = {}
     for team in {row[0] for row in rows}:
@@ -86,7 +87,7 @@ def test_running_totals_carry_over_partitions(wide_spark):
 
 
 def test_scores_that_differ_only_by_rounding_tie(spark):
-    scores = table(spark, [("b", 0.1 + 0.2), ("a", 0.3), ("c", 0.4), ("d", 0.0)], "id string, s double")
+    scores = table(spark, zip("bacd", [0.1 + 0.2, 0.3, 0.4, 0.0]), "id string, s double")
     best = top_k(scores, by_score("s", "id"), 3)
     assert tuples(best.select("position", "id")) == [(1, "c"), (2, "a"), (3, "b")]
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
@@ -101,11 +101,12 @@ def test_saved_features_apply_to_unseen_texts(spark, tmp_path):
     fitted = BigramFeatures.fit(counted, clusters=3, topics=4)
     fitted.save(str(tmp_path / "model"))
 
-    unseen = count_bigrams(table(spark, [(["new", "pair"] * 2,), (["one"],)], "lemmas array<string>"))
+    new_texts = [(["new", "pair"] * 2,), (["one"],)]
+    unseen = count_bigrams(table(spark, new_texts, "lemmas array<string>"))
     described = BigramFeatures.load(str(tmp_path / "model")).transform(unseen)
     assert described.collect() == fitted.transform(unseen).collect()
     worded, blank = described.withColumn("main_topic", main_topic()).collect()
-    counts = np.array([row[0] for row in counted.select(vector_to_array(F.col("counts"))).collect()])
+    counts = np.array([row.counts.toArray() for row in counted.collect()])
     weights = np.log(121 / ((counts > 0).sum(0) + 1))
     assert worded.tfidf == pytest.approx(worded.counts.toArray() * weights)
     gaps = [math.dist(worded.tfidf, centre) ** 2 for centre in fitted.centres.clusterCenters()]
@@ -143,5 +144,6 @@ def test_the_sentence_model_learns_negation(spark):
     examples += [("bad!", "negative"), ("not good", "negative")]
     model = train_sentence_model(table(spark, examples * 10, "text string, label string"))
     texts = ["Never bad", "wasn't good", "Bad. Good!", "?", "so so"]
-    scored = score_posts_with_model(table(spark, enumerate(texts), "n int, text string"), ["n"], model)
+    posts = table(spark, enumerate(texts), "n int, text string")
+    scored = score_posts_with_model(posts, ["n"], model)
     assert [sentiment for _, sentiment in tuples(scored)] == [4, 0, 4, 2, 2]

@@ -32,7 +32,9 @@ def test_areas_of_hard_predictions(spark):
     positive, predicted = F.col("label") == 1, F.col("prediction") == 1
     found = metrics.hard_prediction_areas(rows, positive, predicted).first()
     assert tuple(found) == pytest.approx((3, 2, 1, 1, 4 / 7, 0.541667, 0.596429), abs=1e-6)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction", metricName="areaUnderPR")
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="prediction", metricName="areaUnderPR"
+    )
     assert found.pr_area == pytest.approx(evaluator.evaluate(rows))
     one_class = metrics.hard_prediction_areas(rows.where(~positive), positive, predicted).first()
     assert one_class.roc_area is None and one_class.pr_area is None

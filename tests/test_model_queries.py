@@ -192,7 +192,8 @@ def test_review_roc_curve_estimate(result):
 
 
 def test_saved_models_agree_with_the_word_weights_on_the_feed(result, sql):
-    weighed = sql(f"SELECT DISTINCT post_id, value_hex::INT AS mood FROM ({STREAM_SENTIMENT_PUBLISH})")
+    moods = f"SELECT DISTINCT post_id, value_hex::INT AS mood FROM ({STREAM_SENTIMENT_PUBLISH})"
+    weighed = sql(moods)
     classified = result(models.stream_model_sentiment).merge(weighed)
     is_positive = classified.prediction == "positive"
     assert is_positive[classified.mood > 2].mean() > is_positive[classified.mood < 2].mean()
@@ -213,7 +214,8 @@ def test_fake_review_report(spark, sql, tmp_path):
     assert found.n_train[0] / (found.n_train[0] + found.n_test[0]) == pytest.approx(0.7, abs=0.06)
     assert found.score_roc_area.min() >= 0.65 and found[["roc_area", "pr_area"]].min().min() > 0.5
     lines = report_lines(tmp_path / "out" / "report")
-    assert len(lines) == 20 and sorted(line.split()[0] for line in lines[::4]) == sorted(found.model)
+    assert len(lines) == 20
+    assert sorted(line.split()[0] for line in lines[::4]) == sorted(found.model)
 
 
 def test_a_few_odd_rows_are_enough_to_run(spark, odd_tables):

@@ -66,7 +66,8 @@ def test_similar_movies_come_close_to_the_exact_lists(spark):
 
 
 def test_copies_find_each_other_and_empty_texts_nobody(shuffling_spark):
-    texts = [None, "", "unique", *["same old story"] * 50, *(f"old w{n % 30} x{n}" for n in range(99))]
+    varied = [f"old w{n % 30} x{n}" for n in range(99)]
+    texts = [None, "", "unique", *["same old story"] * 50, *varied]
     documents = list(enumerate(texts))
     found = similar_documents(index_of(shuffling_spark, documents)).collect()
     check_neighbours(found, weights_of(documents), k=10)

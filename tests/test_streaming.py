@@ -110,7 +110,8 @@ def test_the_archive_holds_each_post_once(feed, assert_matches):
 
 def test_an_earlier_delivery_replaces_a_post_on_another_day(feed):
     posts = feed("live_posts")
-    for delivery in (post(1, 70, "third"), post(1, 65, "second"), post(1, 50, "first"), post(1, 55)):
+    deliveries = [post(1, 70, "third"), post(1, 65, "second"), post(1, 50, "first"), post(1, 55)]
+    for delivery in deliveries:
         posts.deliver([delivery])
         archive.start_archive(posts.job(), posts.stream())
     stored = archive.read_archive(posts.job())
@@ -119,6 +120,15 @@ def test_an_earlier_delivery_replaces_a_post_on_another_day(feed):
     assert "PartitionFilters: [isnotnull(post_date" in executed_plan(one_day)
 
 
+def test_an_archive_with_fixed_dates(feed):
+    posts = feed("live_posts")
+    for received in (300, 200, 400):
+        posts.deliver([post(1, 0, f"at {received}", received), post(received, 70)])
+        archive.start_archive(posts.job(), posts.stream(), fixed_dates=True)
+    stored = tuples(archive.read_archive(posts.job()).select("post_id", "text"))
+    assert stored == [(1, "at 200"), (200, "cricket"), (300, "cricket"), (400, "cricket")]
+
+
 def test_windows_close_once_and_open_ones_survive_a_restart(feed, lexicon):
     posts = feed("live_posts")
 
@@ -137,7 +147,8 @@ def test_windows_close_once_and_open_ones_survive_a_restart(feed, lexicon):
 
 def test_a_new_summary_replaces_a_movie_in_the_index(feed):
     summaries = feed("plot_summaries")
-    for rows in ([(1, "old old kept"), (2, "kept"), (3, "gone")], [(1, "kept kept new"), (3, None)]):
+    originals = [(1, "old old kept"), (2, "kept"), (3, "gone")]
+    for rows in (originals, [(1, "kept kept new"), (3, None)]):
         summaries.deliver(rows)
         search.start_index_updates(summaries.job(), summaries.stream(), [])
         summaries.forget_last_commits()

@@ -26,7 +26,7 @@ def value_of(spark, column):
     ("raw", "normalized"),
     [
         ("Été, it's a_b!", "été its a_b"),
-        ("a b​ć \t½🙂", "abc \t½"),
+        ("a\u00a0b\u200bc\u0301 \t½🙂", "abc \t½"),
         ("end.Next", "endnext"),
     ],
 )
@@ -35,7 +35,7 @@ def test_normalize_text(spark, raw, normalized):
 
 
 def test_tokenize_splits_only_at_ascii_white_space(spark):
-    assert value_of(spark, text.tokenize(F.lit(" A  b,\x0bc d "))) == ["a", "b,", "c d"]
+    assert value_of(spark, text.tokenize(F.lit(" A  b,\x0bc\u00a0d "))) == ["a", "b,", "c\u00a0d"]
 
 
 def test_blank_tokens_are_dropped_after_trimming(spark):
