@@ -25,7 +25,7 @@ from quillmesh.plans import (
 )
 from quillmesh.session import build_session
 from quillmesh.sources import filesystem, schemas
-from quillmesh.streaming import archive, messages, models, monitor, search
+from quillmesh.streaming import archive, kafka, messages, models, monitor, search
 from quillmesh.streaming.job import DEFAULT_INTERVAL, StreamJob, read_stream
 
 _SHOWN_ROWS = 1_000
@@ -75,6 +75,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "state": {"type": _text, "help": "folder of the saved ranks"},
     "iterations": {"type": _count, "help": "number of iterations"},
     "keyword": {"type": _text, "help": "the word to follow"},
+    "servers": {"type": _text, "help": "Kafka bootstrap servers, as host:port"},
+    "topic": {"type": _text, "help": "Kafka topic"},
     "query": {"type": _query, "help": "for example plans.follows.follow_pagerank"},
     "lexicon": {"type": _text, "help": "folder that holds lexicon.parquet"},
     "--lexicon": {"help": "folder that holds lexicon.parquet (default: English stop words only)"},
@@ -96,6 +98,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
         "help": "work off the present input, then stop",
     },
 }
+_STREAM_ARGUMENTS = ("output", "--interval", "--once")
 
 
 class _Command(NamedTuple):
@@ -104,7 +107,7 @@ class _Command(NamedTuple):
     arguments: Sequence[str]
 
 
-def _batch(job: Callable[..., object], *arguments: str) -> _Command:
+def _job(job: Callable[..., object], *arguments: str) -> _Command:
     return _Command(inspect.getdoc(job).splitlines()[0], job, arguments)
 
 
@@ -115,7 +118,7 @@ def _stream(start: Callable[..., None], feed_schema: str, *arguments: str) -> _C
         job.wait()
 
     summary = inspect.getdoc(start).splitlines()[0]
-    return _Command(summary, run, ["feed", *arguments, "output", "--interval", "--once"])
+    return _Command(summary, run, ["feed", *arguments, *_STREAM_ARGUMENTS])
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -161,36 +164,57 @@ def _classify_posts(job: StreamJob, feed: DataFrame, data_dir: str, lexicon: Lex
     models.start_predictions(job, feed, models.tweet_model(job, data_dir, lexicon))
 
 
+def _publish_to_kafka(
+    job: StreamJob, feed: DataFrame, keyword: str, lexicon: Lexicon, servers: str, topic: str
+) -> None:
+    """Score the English posts on a keyword and publish them to a Kafka topic."""
+    scored = monitor.sentiment_messages(feed, keyword, lexicon)
+    kafka.start_topic_writer(job, scored, servers, topic)
+
+
+def _dashboard_from_kafka(
+    spark: SparkSession, servers: str, topic: str, output: str, interval: str | None
+) -> None:
+    """Index and count the sentiment messages of a Kafka topic."""
+    job = StreamJob(spark, output, interval)
+    messages.start_dashboard(job, kafka.read_topic(spark, servers, topic))
+    job.wait()
+
+
 _POSTS, _MESSAGES = schemas.LIVE_POSTS, schemas.SENTIMENT_MESSAGES
 
 _COMMANDS = {
-    "route-rank": _batch(routes.run_route_rank, "routes_csv", "iterations", "output"),
-    "resume-route-rank": _batch(_resume_route_rank, "routes_csv", "iterations", "state"),
-    "network-report": _batch(follows.run_network_report, "edge_list", "output"),
-    "movie-search": _batch(_search_movies, "corpus", "query_file", "--output", "--lexicon"),
-    "topic-report": _batch(books.run_topic_report, "books", "output", "--lexicon"),
-    "tweet-report": _batch(
+    "route-rank": _job(routes.run_route_rank, "routes_csv", "iterations", "output"),
+    "resume-route-rank": _job(_resume_route_rank, "routes_csv", "iterations", "state"),
+    "network-report": _job(follows.run_network_report, "edge_list", "output"),
+    "movie-search": _job(_search_movies, "corpus", "query_file", "--output", "--lexicon"),
+    "topic-report": _job(books.run_topic_report, "books", "output", "--lexicon"),
+    "tweet-report": _job(
         tweet_models.run_sentiment_report, "tweets_csv", "output", "--lexicon", "--crlf"
     ),
-    "fake-review-report": _batch(
+    "fake-review-report": _job(
         review_models.run_fake_review_report, "meta_file", "content_file", "output", "--lexicon"
     ),
-    "load-routes": _batch(routes.load_route_pairs, "routes_csv", "output"),
-    "load-edges": _batch(follows.load_follow_graph, "edge_list", "output"),
-    "load-tweets": _batch(tweets.load_tweets, "tweets_csv", "output", "--crlf"),
-    "load-reviews": _batch(reviews.load_review_tables, "meta_file", "content_file", "output"),
-    "load-books": _batch(books.load_books, "books", "output"),
-    "backfill": _batch(_backfill, "feed", "lexicon", "output"),
-    "query": _batch(_run_query, "query", "data_dir", "--output"),
+    "load-routes": _job(routes.load_route_pairs, "routes_csv", "output"),
+    "load-edges": _job(follows.load_follow_graph, "edge_list", "output"),
+    "load-tweets": _job(tweets.load_tweets, "tweets_csv", "output", "--crlf"),
+    "load-reviews": _job(reviews.load_review_tables, "meta_file", "content_file", "output"),
+    "load-books": _job(books.load_books, "books", "output"),
+    "backfill": _job(_backfill, "feed", "lexicon", "output"),
+    "query": _job(_run_query, "query", "data_dir", "--output"),
+    "filter-posts": _stream(monitor.start_keyword_filter, _POSTS, "keyword"),
+    "score-sentences": _stream(monitor.start_sentence_scores, _POSTS, "lexicon"),
     "publish": _stream(monitor.start_publisher, _POSTS, "keyword", "lexicon", "--echo"),
     "monitor": _stream(monitor.start_monitor, _POSTS, "keyword", "lexicon"),
     "closed-windows": _stream(monitor.start_closed_windows, _POSTS, "keyword", "lexicon"),
     "hashtags": _stream(monitor.start_hashtag_counts, _POSTS, "lexicon"),
     "archive": _stream(archive.start_archive, _POSTS, "--fixed-dates"),
     "classify-posts": _stream(_classify_posts, _POSTS, "data_dir", "--lexicon"),
-    "score-sentences": _stream(models.start_sentence_model_scores, _POSTS, "keyword", "model"),
+    "score-with-model": _stream(models.start_sentence_model_scores, _POSTS, "keyword", "model"),
     "index-messages": _stream(messages.start_message_index, _MESSAGES),
     "dashboard": _stream(messages.start_dashboard, _MESSAGES),
+    "kafka-publish": _stream(_publish_to_kafka, _POSTS, "keyword", "lexicon", "servers", "topic"),
+    "kafka-dashboard": _job(_dashboard_from_kafka, "servers", "topic", *_STREAM_ARGUMENTS),
     "update-index": _stream(_update_index, schemas.PLOT_SUMMARIES, "--lexicon"),
     "answer-queries": _stream(_answer_queries, schemas.SEARCH_QUERIES, "data_dir", "--lexicon"),
 }

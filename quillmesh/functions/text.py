@@ -7,13 +7,15 @@ tokens. Letters and numbers are those of every script (Unicode categories L and
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[\p{L}\p{N}_]+"
-_PUNCTUATION = r"[^\p{L}\p{N}_\s]+"
-_ONLY_LETTERS = r"\A\p{L}+\z"
+
+# The ASCII classes come first because they are the quickest to test and match most characters.
+_ALL_BUT_PUNCTUATION = r"[\w\s\p{L}\p{N}]+"
 
 
 def _let(value: Column | str, body: Callable[[Column], Column]) -> Column:
@@ -28,7 +30,7 @@ def empty_to_null(value: Column | str) -> Column:
 
 def normalize_text(text: Column | str) -> Column:
     """Delete all but letters, numbers, underscores and white space, then lower-case."""
-    return F.lower(F.regexp_replace(text, _PUNCTUATION, ""))
+    return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(_ALL_BUT_PUNCTUATION), 0), ""))
 
 
 def tokenize(text: Column | str) -> Column:
@@ -61,10 +63,12 @@ def content_terms(text: Column | str, stop_words: Collection[str], min_length: i
 
     A token with punctuation or a digit is dropped whole rather than cleaned.
     """
-    lettered = F.filter(
-        tokenize(text), lambda token: (F.length(token) >= min_length) & token.rlike(_ONLY_LETTERS)
-    )
-    return remove_stop_words(lettered, stop_words)
+    lettered_token = F.lit(rf"(?<!\S)\p{{L}}{{{min_length},}}+(?!\S)")
+    return remove_stop_words(F.regexp_extract_all(F.lower(text), lettered_token, 0), stop_words)
+
+
+def _join_pairwise(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda one, other: F.concat(one, F.lit(" "), other))
 
 
 def ngrams(tokens: Column | str, n: int = 2) -> Column:
@@ -73,8 +77,8 @@ def ngrams(tokens: Column | str, n: int = 2) -> Column:
         raise ValueError(f"n must be at least 1, not {n}")
 
     def runs(items: Column) -> Column:
-        starts = F.slice(items, 1, F.greatest(F.size(items) - (n - 1), F.lit(0)))
-        return F.transform(starts, lambda _, i: F.concat_ws(" ", F.slice(items, i + 1, n)))
+        count = F.greatest(F.size(items) - (n - 1), F.lit(0))
+        return reduce(_join_pairwise, (F.slice(items, start, count) for start in range(1, n + 1)))
 
     return _let(tokens, runs)
 
@@ -109,7 +113,9 @@ def words(text: Column | str) -> Column:
 
 def has_word(text: Column | str, word: str) -> Column:
     """Whether ``word`` occurs as a whole word, in any case: "#Rain!" has "rain", "rainy" not."""
-    return F.array_contains(words(text), F.lower(F.lit(word)))
+    wanted = F.lower(F.lit(word))
+    # The plain search is much cheaper than splitting, and rules out most texts.
+    return F.contains(F.lower(text), wanted) & F.array_contains(words(text), wanted)
 
 
 def hashtags(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmesh.operators.hashing import unique_numbering
-from quillmesh.operators.joins import Lookup
+from quillmesh.operators.joins import HotKeys, Lookup
 from quillmesh.scratch import materialize
 
 
@@ -22,22 +22,25 @@ def in_links(edges: DataFrame, vertex: Column | str) -> DataFrame:
     return edges.where(F.col("dst") == vertex)
 
 
-def degrees(edges: DataFrame, weight: Column | None = None) -> DataFrame:
-    """``out_degree`` and ``in_degree`` of every endpoint ``id``. A loop counts once in each.
-
-    An edge without a destination counts for its source. ``weight`` defaults to 1 per row.
-    """
-    count = (F.lit(1) if weight is None else weight).cast("bigint")
-    nothing = F.lit(0).cast("bigint")
-    ends = edges.select(F.stack(F.lit(2), "src", count, nothing, "dst", nothing, count))
+def _weighted_degrees(pairs: DataFrame) -> DataFrame:
+    """The degrees of pairs with ``n_edges`` each, and the ``out_pairs`` that leave each ``id``."""
     return (
-        ends.toDF("id", "leaving", "arriving")
+        pairs.selectExpr("stack(2, src, n_edges, 0L, dst, 0L, n_edges) AS (id, leaving, arriving)")
         .where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.sum("leaving").alias("out_degree"), F.sum("arriving").alias("in_degree"))
+        .agg(
+            F.sum("leaving").alias("out_degree"),
+            F.sum("arriving").alias("in_degree"),
+            F.count_if(F.col("leaving") > 0).alias("out_pairs"),
+        )
     )
 
 
+def degrees(edges: DataFrame) -> DataFrame:
+    """``out_degree`` and ``in_degree`` of every endpoint ``id``. A loop counts once in each."""
+    return _weighted_degrees(edges.selectExpr("src", "dst", "1L AS n_edges")).drop("out_pairs")
+
+
 def undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
     """The distinct links ``a`` < ``b`` between two columns: no direction, loops or repeats."""
     ordered = edges.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
@@ -59,8 +62,10 @@ class Graph:
     def __init__(self, edges: DataFrame) -> None:
         self._all_pairs = materialize(count_pairs(edges))
         self.pairs = self._all_pairs.where(F.col("src").isNotNull())
-        self.degrees = Lookup(degrees(self.pairs, F.col("n_edges")), "id", "out_degree")
-        self.number = unique_numbering(self.degrees.table, "id")
+        self._ids = Lookup(_weighted_degrees(self.pairs), "id", "out_pairs")
+        self._number = unique_numbering(self._ids.table, "id")
+        self.vertex_count: int = self._ids.totals["rows"]
+        self.pair_count: int = self._ids.totals["load"] or 0
 
     @cached_property
     def row_count(self) -> int:
@@ -68,19 +73,21 @@ class Graph:
         return self._all_pairs.agg(F.sum("n_edges")).first()[0] or 0
 
     @property
-    def vertex_count(self) -> int:
-        return self.degrees.totals["rows"]
+    def vertices(self) -> DataFrame:
+        """Per ``id``: ``out_degree``, ``in_degree``, ``out_pairs`` and its ``vertex`` number."""
+        return self._ids.table.withColumn("vertex", self._number("id"))
 
     @property
-    def vertices(self) -> DataFrame:
-        """``id``, ``out_degree``, ``in_degree`` and ``vertex`` of every vertex."""
-        return self.degrees.table.withColumn("vertex", self.number("id"))
+    def hot_sources(self) -> HotKeys | None:
+        """The vertex numbers that have too many arcs leaving them for one task, if any."""
+        hot_ids = self._ids.hot_keys
+        return hot_ids.renamed(self._number("key")) if hot_ids else None
 
     @property
     def arcs(self) -> DataFrame:
         """The distinct pairs of ``src`` and ``dst`` as vertex numbers, with their ``n_edges``."""
         complete = self.pairs.where(F.col("dst").isNotNull())
-        return complete.withColumns({"src": self.number("src"), "dst": self.number("dst")})
+        return complete.withColumns({"src": self._number("src"), "dst": self._number("dst")})
 
     @cached_property
     def links(self) -> DataFrame:

@@ -8,10 +8,11 @@ after a contrast such as "but" count once more, since they usually carry the poi
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import mul
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmesh.functions.messages import NEUTRAL, VERY_NEGATIVE, VERY_POSITIVE
@@ -62,18 +63,24 @@ def train_sentence_model(labelled: DataFrame) -> TextClassifier:
     return model
 
 
+def _expected_sentiment(model: TextClassifier, spark: SparkSession) -> Column:
+    """The mean of the scale's ends and middle, weighted by the evidence for each.
+
+    Evidence is a label's probability over what the model gives it for no words at all. That takes
+    out the mood of the training set, so a sentence that says nothing is neutral.
+    """
+    baseline = model.predict(spark.range(1).select(F.lit("").alias("text"))).first().probabilities
+    evidence = [F.get("probabilities", place) / prior for place, prior in enumerate(baseline)]
+    ends = [_SCALE_ENDS.get(label, NEUTRAL) for label in model.labels]
+    return F.round(sum(map(mul, evidence, ends)) / sum(evidence)).cast("int")
+
+
 def score_posts_with_model(
     posts: DataFrame, key: Sequence[str], model: TextClassifier
 ) -> DataFrame:
-    """Per ``key``: the highest ``sentiment`` of the sentences of its ``text``, or neutral.
-
-    A sentence's expected polarity is stretched over the scale, so it takes a sure model to give
-    0 or 4.
-    """
+    """Per ``key``: the highest ``sentiment`` of the sentences of its ``text``, or neutral."""
     pieces = posts.select(*key, F.explode_outer(sentences("text")).alias("sentence"))
     predicted = model.predict(pieces.withColumn("text", F.coalesce("sentence", F.lit(""))))
-    ends = F.lit([_SCALE_ENDS.get(label, NEUTRAL) for label in model.labels])
-    parts = F.zip_with("probabilities", ends, lambda probability, end: probability * end)
-    expected = F.round(F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)).cast("int")
+    expected = _expected_sentiment(model, posts.sparkSession)
     sentiment = F.when(F.col("sentence").isNull(), NEUTRAL).otherwise(expected)
     return predicted.groupBy(*key).agg(F.max(sentiment).alias("sentiment"))

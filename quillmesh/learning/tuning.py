@@ -18,7 +18,8 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillmesh.scratch import materialize, measure
+from quillmesh.operators.sampling import COPY, number_copies
+from quillmesh.scratch import materialize
 from quillmesh.session import in_parallel, partitions_for
 
 Setting = Mapping[str, float]
@@ -37,10 +38,16 @@ def settings_of(grid: Grid) -> list[Setting]:
 
 @contextmanager
 def training_set(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` in memory, backed by a checkpoint, in no more partitions than they can fill."""
-    saved, size = measure(rows)
-    partitions = partitions_for(rows.sparkSession, size["rows"], _TRAINING_ROWS_PER_TASK)
-    cached = saved.repartition(partitions).persist()
+    """Hold ``rows`` in memory, backed by a checkpoint, in no more partitions than they can fill.
+
+    Spark ML draws its random numbers by position. The rows are therefore laid out by a hash of
+    their content, so that the same rows give the same model in whatever order they came.
+    """
+    numbered = number_copies(rows)
+    partitions = partitions_for(rows.sparkSession, numbered.count(), _TRAINING_ROWS_PER_TASK)
+    place = F.xxhash64(*numbered.columns)
+    laid_out = numbered.repartition(partitions, place).sortWithinPartitions(place)
+    cached = laid_out.drop(COPY).persist()
     try:
         cached.count()
         yield cached

@@ -30,6 +30,9 @@ def _width(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.ArrayType):
         item = _width("item", kind.elementType)
         return f"8 + coalesce(aggregate({value}, 0L, (bytes, item) -> bytes + {item}), 0)"
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _width(f"map_entries({value})", T.ArrayType(entry))
     if isinstance(kind, T.StructType):
         return " + ".join(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)
     if isinstance(kind, T.AtomicType):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,18 +43,20 @@ def number_rows(df: DataFrame, order: Order, name: str = "position", start: int
     """Number all rows in ``order`` without gaps.
 
     The rows are sorted by range. Each partition counts its own rows and adds the sizes of the
-    partitions before it; only those sizes, one row per partition, meet in one place.
+    partitions before it; only those sizes, one row per partition, are collected.
     """
     ranged = materialize(
         df.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
-    rows_before = F.sum("n").over(Window.orderBy("_range")) - F.col("n")
-    shifts = sizes.select("_range", (rows_before + start - F.col("first")).alias("_shift"))
-    numbered = ranged.join(F.broadcast(shifts), "_range")
-    return numbered.select(*df.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    sizes = ranged.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()
+    shifts = [0] * (1 + max((partition for partition, _, _ in sizes), default=0))
+    for partition, rows, first_serial in sorted(sizes):
+        shifts[partition] = start - first_serial
+        start += rows
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_range")
+    return ranged.select(*df.columns, (F.col("_serial") + shift).alias(name))
 
 
 def running_total(

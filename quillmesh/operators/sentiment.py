@@ -15,8 +15,16 @@ from quillmesh.operators.lexicon import Lexicon
 SENTENCE_ENDS = ".!?"
 
 
-def _score(weights: Column) -> Column:
-    total = F.aggregate(weights, F.lit(NEUTRAL), lambda n, weight: n + F.coalesce(weight, F.lit(0)))
+def _score(start: Column, end: Column) -> Column:
+    """The score of the ``_weights`` from place ``start`` up to the sentence end at ``end``.
+
+    They are read in place, because ``slice`` would copy the whole array for every sentence.
+    """
+
+    def add(total: Column, place: Column) -> Column:
+        return total + F.coalesce(F.when(place < end, F.element_at("_weights", place)), F.lit(0))
+
+    total = F.aggregate(F.sequence(start, end), F.lit(NEUTRAL), add)
     return F.least(F.greatest(total, F.lit(VERY_NEGATIVE)), F.lit(VERY_POSITIVE))
 
 
@@ -32,8 +40,7 @@ def score_sentences(df: DataFrame, lexicon: Lexicon, text: str = "text") -> Data
 
     def sentence(end: Column, index: Column) -> Column:
         start = F.coalesce(F.get("_ends", index - 1), F.lit(0)) + 1
-        sentiment = _score(F.slice("_weights", start, end - start))
-        return F.struct((end - start).alias("n_words"), sentiment.alias("sentiment"))
+        return F.struct((end - start).alias("n_words"), _score(start, end).alias("sentiment"))
 
     sentences = F.filter(F.transform("_ends", sentence), lambda piece: piece["n_words"] > 0)
     return (

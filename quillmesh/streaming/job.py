@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from quillmesh.scratch import scratch_path
+from quillmesh.session import shuffling_into
 from quillmesh.sources import filesystem
 from quillmesh.sources.schemas import TABLES
 from quillmesh.sources.tables import read_if_present
@@ -59,9 +61,10 @@ class StreamJob:
         """Where a stage keeps its table."""
         return f"{self._output}/{stage}"
 
-    def append(self, rows: DataFrame, stage: str) -> None:
+    def append(self, rows: DataFrame, stage: str, state_partitions: int | None = None) -> None:
         """Start a stage that appends ``rows`` to its table exactly once."""
-        self.start(rows.writeStream.format("parquet").option("path", self.path(stage)), stage)
+        writer = rows.writeStream.format("parquet").option("path", self.path(stage))
+        self.start(writer, stage, state_partitions)
 
     def for_each_batch(
         self, rows: DataFrame, stage: str, write: Callable[[DataFrame, int], None]
@@ -72,13 +75,22 @@ class StreamJob:
         """
         self.start(rows.writeStream.foreachBatch(write), stage)
 
-    def start(self, writer: DataStreamWriter, stage: str) -> None:
-        """Start a stage with any other sink."""
+    def start(
+        self, writer: DataStreamWriter, stage: str, state_partitions: int | None = None
+    ) -> None:
+        """Start a stage with any other sink.
+
+        A stage with state commits one store per shuffle partition in every batch. Give it a few
+        ``state_partitions`` if the state is small, rather than the thousands of a large cluster.
+        """
+        trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self._output}/checkpoints/{stage}")
-        if self._interval is None:
-            writer.trigger(availableNow=True).start().awaitTermination()
+        with shuffling_into(self.spark, state_partitions) if state_partitions else nullcontext():
+            query = writer.trigger(**trigger).start()
+        if self._interval:
+            self._running.append(query)
         else:
-            self._running.append(writer.trigger(processingTime=self._interval).start())
+            query.awaitTermination()
 
     def follow(self, stage: str, schema: StructType | str) -> DataFrame:
         """A stage's table as the input stream of a later stage."""

@@ -14,11 +14,30 @@ from quillmesh.streaming.counts import RunningCounts, closed_window_counts
 from quillmesh.streaming.job import StreamJob, stream_table
 from quillmesh.streaming.messages import RECORDS, read_sentiment_series, sentiment_counts
 
-MESSAGES, CLOSED_WINDOWS = "messages", "closed_windows"
+# The stages, each of which has a table of its name, and the columns of those tables.
+MATCHES, SENTENCES, MESSAGES, CLOSED_WINDOWS = "matches", "sentences", "messages", "closed_windows"
+MATCH = "post_id bigint, created_at timestamp, received_at timestamp, text string"
+SENTENCE = "post_id bigint, received_at timestamp, sentence_no int, n_words int, sentiment int"
 MESSAGE = "post_id bigint, created_at timestamp, msg_key string, msg_value binary"
 RECORD = "post_id bigint, created_at timestamp, text string, sentiment int"
+
 LATENESS = "10 minutes"
 
+# Posts are counted before the shuffle, and the open windows hold about ten counts in all.
+_OPEN_WINDOW_PARTITIONS = 4
+
+
+def start_keyword_filter(job: StreamJob, posts: DataFrame, keyword: str) -> None:
+    """Append every delivery of an English post on a keyword."""
+    job.append(on_keyword(posts, keyword).drop("lang"), MATCHES)
+
+
+def start_sentence_scores(job: StreamJob, posts: DataFrame, lexicon: Lexicon) -> None:
+    """Append every sentence of English posts, scored 0 (very negative) to 4 (very positive)."""
+    numbered = F.transform("sentences", lambda it, place: it.withField("sentence_no", place + 1))
+    scored = score_sentences(in_language(posts), lexicon)
+    job.append(scored.select("post_id", "received_at", F.inline(numbered)), SENTENCES)
+
 
 def sentiment_messages(posts: DataFrame, keyword: str, lexicon: Lexicon) -> DataFrame:
     """One message per English post on a keyword: its text as key, its sentiment as value."""
@@ -39,7 +58,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def start_publisher(
     job: StreamJob, posts: DataFrame, keyword: str, lexicon: Lexicon, echo: bool = False
 ) -> None:
-    """Score the English posts on a keyword and publish each as a message."""
+    """Score the English posts on a keyword and publish each as a message.
+
+    The folder ``messages`` stands in for a topic. ``echo`` also shows the start of each batch.
+    """
     job.append(sentiment_messages(posts, keyword, lexicon), MESSAGES)
     if echo:
         published = decode_messages(job.follow(MESSAGES, MESSAGE)).select("sentiment", "text")
@@ -58,7 +80,8 @@ def start_closed_windows(
 ) -> None:
     """Append each half hour's final sentiment counts, after waiting for late posts."""
     scored = score_posts(on_keyword(posts, keyword), lexicon)
-    job.append(closed_window_counts(scored, "created_at", ["sentiment"], lateness), CLOSED_WINDOWS)
+    counts = closed_window_counts(scored, "created_at", ["sentiment"], lateness)
+    job.append(counts, CLOSED_WINDOWS, _OPEN_WINDOW_PARTITIONS)
 
 
 def read_closed_windows(job: StreamJob) -> DataFrame:
@@ -78,31 +101,21 @@ def start_hashtag_counts(job: StreamJob, posts: DataFrame, lexicon: Lexicon) ->
     hashtag_counts(job).start(mentions, "created_at")
 
 
-def _run_through(rows: DataFrame, purpose: str) -> DataFrame:
-    """Append everything that a stream holds now to a new table, and return that table."""
-    job = StreamJob.catch_up_once(rows.sparkSession, purpose)
-    job.append(rows, purpose)
-    return job.read(purpose, rows.schema)
-
-
 def stream_keyword_filter(
     spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD
 ) -> DataFrame:
-    """Every delivery of an English post on a keyword."""
-    posts = stream_table(spark, data_dir, "live_posts")
-    return _run_through(on_keyword(posts, keyword).drop("lang"), "keyword-posts")
+    """Every delivery of an English post on a keyword, after the whole feed has been read."""
+    job = StreamJob.catch_up_once(spark, "keyword-filter")
+    start_keyword_filter(job, stream_table(spark, data_dir, "live_posts"), keyword)
+    return job.read(MATCHES, MATCH)
 
 
 def stream_sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sentence of every English post, scored from 0 (very negative) to 4 (very positive)."""
-    posts = in_language(stream_table(spark, data_dir, "live_posts"))
-    numbered = F.transform("sentences", lambda it, place: it.withField("sentence_no", place + 1))
-    sentences = (
-        score_sentences(posts, Lexicon.load(spark, data_dir))
-        .select("post_id", "received_at", F.inline(numbered))
-        .select("post_id", "received_at", "sentence_no", "n_words", "sentiment")
-    )
-    return _run_through(sentences, "sentences")
+    """The score of every sentence of every English post, after the whole feed has been read."""
+    job = StreamJob.catch_up_once(spark, "sentence-scores")
+    posts = stream_table(spark, data_dir, "live_posts")
+    start_sentence_scores(job, posts, Lexicon.load(spark, data_dir))
+    return job.read(SENTENCES, SENTENCE)
 
 
 def stream_sentiment_publish(

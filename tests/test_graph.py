@@ -70,7 +70,7 @@ def test_pagerank(graph, edges, neighbours):
         for src, dst in edges:
             ranks[dst] += 0.85 * previous[src] / out_degree[src]
     scale = len(ranks) / sum(ranks.values())
-    assert graph.degrees.hot_keys is not None
+    assert graph.hot_sources is not None
     expected = {vertex: rank * scale for vertex, rank in ranks.items()}
     assert dict(pagerank(graph).collect()) == pytest.approx(expected, rel=1e-10)
 

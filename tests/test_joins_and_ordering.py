@@ -71,6 +71,7 @@ def test_rows_are_numbered_across_partitions(wide_spark):
     expected = sorted(rows.collect(), key=lambda row: (-row.key, row.id))
     assert tuples(numbered) == sorted((*row, place) for place, row in enumerate(expected))
     assert largest_task_share(numbered) < 0.2
+    assert "from_json" not in executed_plan(numbered), "the offsets must be folded to a constant"
 
 
 def test_running_totals_carry_over_partitions(wide_spark):

@@ -79,6 +79,13 @@ def test_shared_fits_give_the_scores_of_separate_fits(training, kind):
     assert means == pytest.approx(validator.fit(training).avgMetrics)
 
 
+def test_a_model_does_not_depend_on_the_order_of_its_rows(spark, training):
+    kind, setting = binary.RandomForest(), {"trees": 3, "depth": 3}
+    with training_set(points(spark, 400, seed=10).orderBy(F.rand(1)).repartition(3)) as reordered:
+        one, other = binary.fit(kind, setting, training), binary.fit(kind, setting, reordered)
+    assert scores(kind.score(one, training)) == scores(kind.score(other, training))
+
+
 def test_all_trees_of_a_forest_vote_like_the_forest(training):
     kind = binary.RandomForest()
     forest = binary.fit(kind, {"trees": 4, "depth": 3}, training)

@@ -177,12 +177,12 @@ def test_a_tuned_review_classifier_works_on_held_out_reviews(result, labelled):
     assert pairwise_roc_area(held_out.label, held_out.score) >= 0.7
 
 
-def test_fake_review_screening(result, labelled):
+def test_fake_review_screening(result, labelled, sql):
     found = result(review_models.fake_review_screening)
     assert set(bag(found[found.has_label], KEYS)) == set(bag(labelled, KEYS))
     assert not found.has_label.all() and list(found.flagged) == list(found.fake_probability > 0.5)
-    judged = found.merge(labelled, on=KEYS)
-    assert pairwise_roc_area(judged.label == 0, judged.fake_probability) >= 0.7
+    judged = found[found.has_label].merge(sql("FROM review_meta WHERE label IN ('-1', '1')"))
+    assert pairwise_roc_area(judged.label == "-1", judged.fake_probability) >= 0.7
 
 
 def test_review_roc_curve_estimate(result):

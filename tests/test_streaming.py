@@ -143,6 +143,8 @@ def test_windows_close_once_and_open_ones_survive_a_restart(feed, lexicon):
     assert closed_after(post(7, 5), post(8, 70)) == [(0, 2), (30, 3)]
     state = posts.spark.read.format("statestore").load(f"{posts.output}/checkpoints/closed_windows")
     assert state.count() == 1
+    assert state.rdd.getNumPartitions() == 4
+    assert posts.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_new_summary_replaces_a_movie_in_the_index(feed):

@@ -1,4 +1,4 @@
-"""Column functions for text, time and messages, and the word lookups built on them."""
+"""Column functions for text, time and messages, and word lookups. All texts are made up."""
 
 import random
 from collections import Counter
@@ -141,3 +141,11 @@ def test_sentiment_is_clamped_after_summing(spark, lexicon, post, sentences, sen
     posts = table(spark, [(post,)], "text string")
     assert score_sentences(posts, lexicon).first().sentences == sentences
     assert score_posts(posts, lexicon).first() == (post, len(sentences), sentiment)
+
+
+def test_a_text_of_a_million_words_is_processed_whole(spark, lexicon):
+    book = spark.range(1).select(F.repeat(F.lit("Saw the best doors. "), 250_000 + F.col("id")))
+    book = lemmatize_text(book.toDF("text"), "text", lexicon)
+    bigrams = book.select(text.token_counts(text.ngrams("lemmas"))).first()[0]
+    assert bigrams == [("better the", 250_000), ("see better", 250_000), ("the see", 249_999)]
+    assert score_posts(book, lexicon).select("n_sentences", "sentiment").first() == (250_000, 3)
