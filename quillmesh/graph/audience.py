@@ -19,19 +19,20 @@ def estimate_audience(edges: DataFrame, precision: int = 11) -> DataFrame:
     follows = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     # A circle is a vertex with its followers. Each sketch holds its own vertex, whether or not a
     # follow is returned, so exactly 1 comes off the final estimate.
-    members = follows.select(
-        F.stack(F.lit(3), "dst", "src", "dst", "dst", "src", "src").alias("id", "member")
+    members = follows.selectExpr(
+        """stack(
+            3,
+            dst, src, 1, 0,
+            dst, dst, 0, 0,
+            src, src, 0, 1
+        ) AS (id, member, inward, outward)"""
     )
-    is_follower = F.col("member") != F.col("id")
-    circles = Lookup(
-        members.groupBy("id").agg(
-            F.hll_sketch_agg("member", precision).alias("circle"),
-            F.count_if(is_follower).alias("followers"),
-            (F.count("*") - 2 * F.count_if(is_follower)).alias("followed"),
-        ),
-        "id",
-        "followed",
+    sketches = members.groupBy("id").agg(
+        F.hll_sketch_agg("member", precision).alias("circle"),
+        F.sum("inward").alias("followers"),
+        F.sum("outward").alias("followed"),
     )
+    circles = Lookup(sketches, "id", "followed")
     received = circles.attach(follows, "src", "circle").select(F.col("dst").alias("id"), "circle")
     own = circles.table.where(F.col("followers") > 0).drop("followed")
     reached = F.hll_sketch_estimate(F.hll_union_agg("circle")) - 1

@@ -1,0 +1,29 @@
+"""Tree ensembles cut down to their first trees.
+
+PySpark can only hand out the trees one by one, and scoring with them singly takes as long as
+fitting again. The JVM models can be built from a list of trees, so that is done here.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.sql import SparkSession
+
+
+def first_trees_of_forest(
+    forest: RandomForestClassificationModel, count: int
+) -> RandomForestClassificationModel:
+    """The forest of the first ``count`` trees."""
+    classes = SparkSession.active()._jvm.org.apache.spark.ml.classification
+    trees = forest._java_obj.trees()[:count]
+    smaller = classes.RandomForestClassificationModel(
+        forest.uid, trees, forest.numFeatures, forest.numClasses
+    )
+    return RandomForestClassificationModel(smaller)
+
+
+def first_boosted_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model as it was after ``count`` trees."""
+    classes = SparkSession.active()._jvm.org.apache.spark.ml.classification
+    trees, weights = model._java_obj.trees()[:count], model._java_obj.treeWeights()[:count]
+    return GBTClassificationModel(classes.GBTClassificationModel(model.uid, trees, weights))

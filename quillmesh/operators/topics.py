@@ -63,7 +63,8 @@ def _expected_counts(affinities: DataFrame, topics: Sequence[str], iteration: in
 
 def _affinities(cells: DataFrame, expected: Lookup, topics: Sequence[str]) -> DataFrame:
     """Per cell and topic: the term's weight in the topic times the topic's in the document."""
-    for node in ("document", "term_id"):
+    # Documents come last: their cells then sit together, and add up before the next shuffle.
+    for node in ("term_id", "document"):
         cells = expected.attach(cells, node, *(F.expr(f"{it} AS {node}_{it}") for it in topics))
 
     def affinity(topic: str) -> str:

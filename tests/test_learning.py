@@ -86,11 +86,12 @@ def test_a_model_does_not_depend_on_the_order_of_its_rows(spark, training):
     assert scores(kind.score(one, training)) == scores(kind.score(other, training))
 
 
-def test_all_trees_of_a_forest_vote_like_the_forest(training):
+def test_a_shortened_forest_is_the_mean_vote_of_its_first_trees(training):
     kind = binary.RandomForest()
-    forest = binary.fit(kind, {"trees": 4, "depth": 3}, training)
-    voted = kind.stopped_early(forest, 4, training)
-    assert scores(voted) == pytest.approx(scores(kind.score(forest, training)))
+    forest = binary.fit(kind, {"trees": 5, "depth": 3}, training)
+    votes = [scores(kind.score(tree, training)) for tree in forest.trees[:3]]
+    shortened = kind.shortened(forest, 3)
+    assert scores(kind.score(shortened, training)) == pytest.approx(np.mean(votes, axis=0))
 
 
 @pytest.mark.parametrize("kind", SMALL_GRIDS, ids=lambda kind: kind.name)
