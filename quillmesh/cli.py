@@ -107,8 +107,12 @@ class _Command(NamedTuple):
     arguments: Sequence[str]
 
 
+def _summary(function: Callable[..., object]) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
 def _job(job: Callable[..., object], *arguments: str) -> _Command:
-    return _Command(inspect.getdoc(job).splitlines()[0], job, arguments)
+    return _Command(_summary(job), job, arguments)
 
 
 def _stream(start: Callable[..., None], feed_schema: str, *arguments: str) -> _Command:
@@ -117,8 +121,7 @@ def _stream(start: Callable[..., None], feed_schema: str, *arguments: str) -> _C
         start(job, read_stream(spark, feed, feed_schema), **rest)
         job.wait()
 
-    summary = inspect.getdoc(start).splitlines()[0]
-    return _Command(summary, run, ["feed", *arguments, *_STREAM_ARGUMENTS])
+    return _Command(_summary(start), run, ["feed", *arguments, *_STREAM_ARGUMENTS])
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -40,7 +40,15 @@ class SearchIndex:
 
         An index that is needed ``only_for`` one query leaves out the documents that cannot match.
         """
-        corpus = WeightedCorpus(documents, ["doc_id"], clean_tokens("text", stop_words))
+        counted = documents.withColumn("counts", token_counts(clean_tokens("text", stop_words)))
+        return cls.from_counts(counted, stop_words, only_for)
+
+    @classmethod
+    def from_counts(
+        cls, documents: DataFrame, stop_words: Collection[str], only_for: str | None = None
+    ) -> SearchIndex:
+        """Like :meth:`build`, for documents whose tokens are already in a column ``counts``."""
+        corpus = WeightedCorpus(documents, ["doc_id"], F.col("counts"))
         wanted = None if only_for is None else clean_tokens(F.lit(only_for), stop_words)
         norm = F.sqrt(F.sum(F.col("tfidf") ** 2).over(Window.partitionBy("doc_id")))
         return cls(corpus.weights(wanted).withColumn("norm", norm), corpus.terms, stop_words)
@@ -107,7 +115,7 @@ def best_documents_per_term(
     documents: DataFrame, stop_words: Collection[str], k: int = 10
 ) -> DataFrame:
     """The answer to every single-term query: ``term``, ``position``, ``doc_id`` and ``score``."""
-    corpus = WeightedCorpus(documents, ["doc_id"], clean_tokens("text", stop_words))
+    corpus = WeightedCorpus(documents, ["doc_id"], token_counts(clean_tokens("text", stop_words)))
     best = top_k_per_group(corpus.counts(), ["term"], [F.desc("tf"), "doc_id"], k)
     weighted = best.join(corpus.terms.where(F.col("idf") > 0), "term")
     score = F.col("tf") * F.col("idf")

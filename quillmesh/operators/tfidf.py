@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillmesh.functions.text import token_counts
 from quillmesh.operators.joins import Lookup
 from quillmesh.scratch import measure
 
@@ -20,16 +19,15 @@ def inverse_document_frequency(df: Column, documents: Column | int, smooth: bool
 class WeightedCorpus:
     """The term counts of each row of ``documents``, and the statistics of each term.
 
-    Every row is a document, also one without tokens. Texts are tokenised once and counted inside
-    their row; only partial counts per term are shuffled to find the document frequencies.
+    Every row is a document, also one without terms. ``counts`` is its ``token_counts``, which are
+    computed once. Only partial counts per term are shuffled to find the document frequencies.
     """
 
     def __init__(
-        self, documents: DataFrame, keep: Sequence[str], tokens: Column, smooth: bool = False
+        self, documents: DataFrame, keep: Sequence[str], counts: Column, smooth: bool = False
     ) -> None:
         self._keep = keep
-        counted = documents.select(*keep, token_counts(tokens).alias("counts"))
-        self._documents, size = measure(counted)
+        self._documents, size = measure(documents.select(*keep, counts.alias("counts")))
         frequencies = (
             self._documents.select(F.explode("counts.term").alias("term"))
             .groupBy("term")

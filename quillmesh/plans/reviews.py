@@ -198,7 +198,8 @@ def review_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_bigram_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's lemma bigrams, weighted by smoothed inverse document frequency."""
-    corpus = WeightedCorpus(_read_lemmatized(spark, data_dir), KEYS, ngrams("lemmas"), smooth=True)
+    counts = token_counts(ngrams("lemmas"))
+    corpus = WeightedCorpus(_read_lemmatized(spark, data_dir), KEYS, counts, smooth=True)
     return corpus.weights().withColumnRenamed("term", "bigram")
 
 

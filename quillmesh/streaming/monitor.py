@@ -69,7 +69,10 @@ def start_publisher(
 
 
 def start_monitor(job: StreamJob, posts: DataFrame, keyword: str, lexicon: Lexicon) -> None:
-    """Three stages: publish ``messages``, store them as ``records``, and keep their ``counts``."""
+    """Follow the sentiment on a keyword from the feed to its counts per half hour.
+
+    Three stages publish ``messages``, store them decoded as ``records``, and keep their ``counts``.
+    """
     start_publisher(job, posts, keyword, lexicon)
     job.append(decode_messages(job.follow(MESSAGES, MESSAGE)), RECORDS)
     sentiment_counts(job).start(job.follow(RECORDS, RECORD), "created_at")

@@ -36,6 +36,12 @@ def start_index_updates(job: StreamJob, summaries: DataFrame, stop_words: Collec
     job.for_each_batch(summaries.select("movie_id", counts), TERM_COUNTS, _movie_terms(job).upsert)
 
 
+def read_live_index(job: StreamJob, stop_words: Collection[str]) -> SearchIndex:
+    """The current index, ready for ``search``. No summary is read or tokenised again."""
+    movies = _movie_terms(job).read(job.spark).withColumnRenamed("movie_id", "doc_id")
+    return SearchIndex.from_counts(movies, stop_words)
+
+
 def read_term_statistics(job: StreamJob) -> DataFrame:
     """``df``, ``total_tf``, ``idf`` and ``max_tfidf`` of every ``term`` in the current index."""
     movies = _movie_terms(job).read(job.spark)

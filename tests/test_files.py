@@ -25,7 +25,7 @@ def test_csv_names_and_types_can_be_inferred(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
 def test_tweet_csv_round_trip(spark, tmp_path, line_end):
-    awkward = ["".join(chars) for n in range(1, 5) for chars in product('",\\\r\n a', repeat=n)]
+    awkward = ["".join(chars) for n in range(1, 5) for chars in product('",\\\r\n a\0', repeat=n)]
     rows = [tweet(n, text) for n, text in enumerate([*ODD_TEXTS, *awkward, "null", "#x", "\\N"])]
     header = [f"column {n}" for n in range(15)]
     # Two rows are made up to be corrupt: one is cut short and one has no number as its id.

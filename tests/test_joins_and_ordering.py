@@ -17,6 +17,7 @@ from quillmesh.operators.ordering import (
     top_k,
     top_k_per_group,
 )
+from quillmesh.plans.reviews import label_reviews
 from tests.support import executed_plan, table, tuples
 
 
@@ -65,6 +66,21 @@ def test_a_salted_left_join_keeps_unmatched_rows_and_repeated_keys(wide_spark):
     assert tuples(lookup.attach(facts, "key", "value", how="left")) == tuples(expected)
 
 
+def test_adaptive_execution_splits_a_hot_review_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    keys = ["string(key) AS user_id", "'p' AS prod_id", "'d' AS review_date"]
+    content = skewed(session, 60_000).selectExpr(*keys, "sha(string(id)) AS review")
+    meta = session.range(-1, 5_000).toDF("key").selectExpr(*keys, "'' AS rating", "'1' AS label")
+    placed = label_reviews(meta, content).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 60_000
+    assert placed.task.value_counts(normalize=True).max() < 0.1
+
+
 def test_rows_are_numbered_across_partitions(wide_spark):
     rows = skewed(wide_spark, 6_000)
     numbered = number_rows(rows, [F.desc("key"), "id"], start=0)

@@ -177,6 +177,19 @@ def test_a_tuned_review_classifier_works_on_held_out_reviews(result, labelled):
     assert pairwise_roc_area(held_out.label, held_out.score) >= 0.7
 
 
+def test_every_review_classifier_names_its_winning_setting(spark, labelled, monkeypatch):
+    kinds = {getattr(review_models, f"fake_review_{kind.name}"): kind for kind in SMALL_GRIDS[1:]}
+    for kind in kinds.values():
+        monkeypatch.setattr(type(kind), "grid", kind.grid)
+    with started(kinds, spark, data_folder("sf0.01")) as running:
+        for query, kind in kinds.items():
+            found = running[query].result().to_pandas()
+            assert list(found)[7:] == [*kind.grid, "cv_roc_area"] and len(found) == len(labelled)
+            assert list(found.prediction) == list(found.score > kind.threshold)
+            held_out = found[found.role == "test"]
+            assert pairwise_roc_area(held_out.label, held_out.score) >= 0.65
+
+
 def test_fake_review_screening(result, labelled, sql):
     found = result(review_models.fake_review_screening)
     assert set(bag(found[found.has_label], KEYS)) == set(bag(labelled, KEYS))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from quillmesh.operators.search import search as search_index
 from quillmesh.plans.movies import read_plots
 from quillmesh.sources import schemas
 from quillmesh.streaming import archive, kafka, messages, models, monitor, search, streams_sql
@@ -158,6 +159,9 @@ def test_a_new_summary_replaces_a_movie_in_the_index(feed):
         ("kept", 2, 3, pytest.approx(0.405465), pytest.approx(0.810930)),
         ("new", 1, 1, pytest.approx(1.098612), pytest.approx(1.098612)),
     ]
+    queries = table(summaries.spark, [("old",), ("new",)], "query_text string")
+    answers = search_index(search.read_live_index(summaries.job(), []), queries)
+    assert tuples(answers) == [("new", 1, "term", 1, pytest.approx(1.098612))]
 
 
 def test_queries_are_answered_once_from_one_index(spark, feed, lexicon, odd_tables, assert_matches):
