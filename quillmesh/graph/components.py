@@ -54,9 +54,10 @@ def _choose_merges(links: DataFrame) -> Lookup:
     return Lookup(merges, "vertex", "neighbours")
 
 
-def _labels(links: DataFrame, iteration: int = 1) -> DataFrame:
-    """Give each linked ``vertex`` a ``label``: when, and as what, its merges came to an end.
+def component_labels(links: DataFrame, iteration: int = 1) -> DataFrame:
+    """Give each ``vertex`` of the links between integers ``a`` and ``b`` its component's ``label``.
 
+    The label says when, and as what, the merges of the vertex came to an end.
     Labels come back from the contracted graph, so each join is only as large as its own graph.
     """
     merges = _choose_merges(links)
@@ -67,7 +68,7 @@ def _labels(links: DataFrame, iteration: int = 1) -> DataFrame:
     if not size["rows"]:
         return merges.table.select("vertex", finished.alias("label"))
 
-    later = _labels(contracted, iteration + 1).withColumnRenamed("vertex", "merged")
+    later = component_labels(contracted, iteration + 1).withColumnRenamed("vertex", "merged")
     groups = merges.table.groupBy("merged").count().join(later, "merged", "left")
     labels = Lookup(groups.withColumn("label", F.coalesce("label", finished)), "merged", "count")
     return labels.attach(merges.table, "merged", "label").select("vertex", "label")
@@ -79,7 +80,7 @@ def connected_components(graph: Graph) -> DataFrame:
     Direction is ignored. A vertex with nothing but loops is a component of its own.
     """
     alone = F.struct(F.lit(0).alias("iteration"), F.col("vertex").alias("merged"))
-    labelled = graph.vertices.join(_labels(graph.links), "vertex", "left")
+    labelled = graph.vertices.join(component_labels(graph.links), "vertex", "left")
     members = materialize(labelled.select("id", F.coalesce("label", alone).alias("label")))
     components = members.groupBy("label").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")

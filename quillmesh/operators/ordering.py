@@ -40,13 +40,13 @@ def top_k_per_group(
 
 
 def number_rows(df: DataFrame, order: Order, name: str = "position", start: int = 1) -> DataFrame:
-    """Number all rows in ``order`` without gaps.
+    """Number all rows in ``order`` without gaps, or as they lie if ``order`` is empty.
 
     The rows are sorted by range. Each partition counts its own rows and adds the sizes of the
     partitions before it; only those sizes, one row per partition, are collected.
     """
     ranged = materialize(
-        df.orderBy(*order).withColumns(
+        (df.orderBy(*order) if order else df).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )

@@ -5,7 +5,6 @@ Everything here lands in the shared folder that the cluster names in ``spark.che
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from typing import Any
@@ -13,7 +12,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillmesh.session import is_local, session_like
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A checkpoint inherits the size estimate of the plan behind it, and joins multiply estimates.
 # In a loop they soon have millions of digits and planning stalls. A table has its real size.
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="quillmesh-")
     if context.getCheckpointDir() is None:
@@ -58,6 +60,22 @@ def store(df: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_and_release(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`store`, and have Spark free the shuffle files behind the table right away.
+
+    They otherwise stay until the next garbage collection, so that the large shuffles of a job
+    with several steps would all be on the executors' disks at once.
+    """
+    spark, view = df.sparkSession, f"handover_{uuid.uuid4().hex}"
+    path, views = scratch_path(spark, purpose), spark.conf.get("spark.sql.globalTempDatabase")
+    df.createGlobalTempView(view)
+    try:
+        session_like(spark, _RELEASE_SHUFFLES).table(f"{views}.{view}").write.parquet(path)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def refresh_statistics(df: DataFrame, iteration: int) -> DataFrame:
     """Pass the state of a loop through a stored table every few iterations, counted from 1."""
     return store(df, "loop-state") if iteration % _ITERATIONS_PER_TABLE == 0 else df

@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,6 +60,31 @@ def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own, equal to ``spark`` but for ``settings``, which ``spark`` never sees."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            own.conf.set(key, value)
+    return own
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, inside the session's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package even if it is not installed.
+
+    On a cluster it is installed on the executors or given to ``spark-submit --py-files``.
+    """
+    package, context = Path(__file__).resolve().parent, spark.sparkContext
+    if is_local(spark) and not any(Path(added).name == package.name for added in context.listFiles):
+        context.addFile(str(package), recursive=True)
+
+
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks over which a large shuffle is spread."""
     return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
