@@ -21,11 +21,23 @@ from pyspark.sql import functions as F
 from quillmesh.graph.structure import Graph, undirected
 from quillmesh.operators.joins import Lookup
 from quillmesh.scratch import materialize, measure, refresh_statistics
+from quillmesh.session import share_package
 
 # A task looks at this many Arrow batches of links at a time: two million links by default.
 _BATCHES_IN_MEMORY = 200
 
 
+def merge_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Given each vertex's smallest connected vertex, the same after linking ``one`` to ``other``."""
+    root, one, other = root.copy(), root[one], root[other]
+    while (one != other).any():
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+        one, other = root[one], root[other]
+    return root
+
+
 def _choose_merges(links: DataFrame) -> Lookup:
     """Per ``vertex``: the number that it is ``merged`` into, and its ``neighbours``."""
 
@@ -35,16 +47,11 @@ def _choose_merges(links: DataFrame) -> Lookup:
             hashes, seen_at, ends, degrees = np.unique(
                 columns[2:].ravel(), return_index=True, return_inverse=True, return_counts=True
             )
-            root = np.arange(len(hashes))
-            one, other = ends.reshape(2, -1)
-            while (one != other).any():
-                np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-                while (root[root] != root).any():
-                    root = root[root]
-                one, other = root[one], root[other]
+            root = merge_roots(np.arange(len(hashes)), *ends.reshape(2, -1))
             vertices = columns[:2].ravel()[seen_at]
             yield pa.record_batch({"vertex": vertices, "merged": hashes[root], "links": degrees})
 
+    share_package(links.sparkSession)
     merges = (
         links.select("a", "b", F.xxhash64("a").alias("hash_a"), F.xxhash64("b").alias("hash_b"))
         .mapInArrow(smallest_in_reach, "vertex bigint, merged bigint, links bigint")
