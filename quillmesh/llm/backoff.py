@@ -14,6 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +77,9 @@ def _join_counts(corpus: HashedCorpus, model: NgramCounts, size: int) -> DataFra
 
     def join(exploded: pa.Table, counted: pa.Table) -> pa.Table:
         asked, known = ngrams.unpack(exploded), alike.unpack(counted)
-        row = dense_codes(np.concatenate([known["hash"], asked["hash"]]))[len(known) :]
-        found, count = asked[row < len(known)], known["count"][row[row < len(known)]]
+        row = pc.index_in(asked["hash"].copy(), pa.array(known["hash"].copy()))
+        found = asked.take(pc.indices_nonzero(row.is_valid()).cast(pa.int64()))
+        count = known["count"].take(row.drop_null())
         packed = matches.pack(chunk=found["chunk"], slot=found["slot"], size=size, count=count)
         return pa.table(packed)
 
@@ -102,7 +104,7 @@ def score_corpus(
 
     def counts_by_last_word(chunk: Chunk, matches: np.ndarray, size: int) -> np.ndarray:
         at, hashes = chunk.ngrams(size)
-        _, slot = np.unique(hashes, return_inverse=True)
+        slot = dense_codes(hashes)
         by_slot, of_size = np.zeros(len(at), np.int64), matches["size"] == size
         by_slot[matches["slot"][of_size]] = matches["count"][of_size]
         found = by_slot[slot]

@@ -60,8 +60,8 @@ def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 
 
 def dense_codes(values: np.ndarray) -> np.ndarray:
-    """Number the distinct values from 0, in order of first appearance."""
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+    """Replace each value by its rank among the distinct values."""
+    return np.unique(values, return_inverse=True)[1]
 
 
 @dataclass(frozen=True)

@@ -24,17 +24,29 @@ from pyspark.sql import Column, SparkSession
 from quillmesh.llm.batches import Words, lists_of, sliced_udf, struct_of
 from quillmesh.llm.piece_model import SPACE, PieceModel
 
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_SEGMENTS = 1 << 18
 _REMEMBERED_PAIRS = 1 << 18
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
+_PAIR_BITS = 22
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Pairs of characters as places in a table. Two that share a place only forgo a cut."""
+    return (first << _PAIR_BITS // 2 ^ second) & (1 << _PAIR_BITS) - 1
 
 
 class _Encoder:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._suits = lru_cache(_REMEMBERED_PAIRS)(lambda a, b: self._merge(a + b) == [a, b])
-        self._word_ids = lru_cache(_REMEMBERED_WORDS)(self._packed_ids)
-        self._within_words = not any(SPACE in piece.lstrip(SPACE) for piece in model.ids)
+        self._segment_ids = lru_cache(_REMEMBERED_SEGMENTS)(self._packed_ids)
+        self._joinable = np.zeros(1 << _PAIR_BITS, bool)
+        pairs = "".join({piece[i : i + 2] for piece in model.ids for i in range(len(piece) - 1)})
+        self._joinable[_pair_slots(*_code_points(pairs).reshape(-1, 2).T)] = True
         self._matcher = ahocorasick.Automaton()
         for piece in model.ids:
             if len(piece) > 1 and self._merge(piece) == [piece]:
@@ -47,15 +59,27 @@ class _Encoder:
         marked = pc.replace_substring(texts.fill_null(""), " ", SPACE)
         prefixed = pc.binary_replace_slice(marked, 0, 0, self._model.prefix)
         marked = pc.if_else(pc.equal(marked, ""), marked, prefixed)
-        if self._within_words:
-            # No piece reaches from one word into the next, so each distinct word is encoded once.
-            marked = pc.replace_substring(marked, SPACE, " " + SPACE)
-            marked = pc.replace_substring(marked, SPACE + " ", SPACE)
-        words = Words.from_lists(pc.split_pattern(marked, " "))
-        packed = list(map(self._word_ids, words.vocabulary.to_numpy(zero_copy_only=False)))
+        segments = Words.from_lists(self._segments(marked))
+        packed = list(map(self._segment_ids, segments.vocabulary.to_numpy(zero_copy_only=False)))
         sizes = np.fromiter(map(len, packed), np.int64) // 4
         ids = lists_of(np.frombuffer(b"".join(packed), np.int32), sizes)
-        return lists_of(ids.take(words.codes).flatten(), words.total(sizes[words.codes]))
+        return lists_of(ids.take(segments.codes).flatten(), segments.total(sizes[segments.codes]))
+
+    def _segments(self, texts: pa.Array) -> pa.ListArray:
+        """Cut texts between characters that are neighbours in no piece, as at the end of a word.
+
+        No merge crosses such a cut, so each distinct segment needs to be encoded only once.
+        """
+        content = b"".join(texts.cast(pa.binary()).to_pylist())
+        bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+        points = _code_points(content.decode())
+        starts = np.flatnonzero(np.frombuffer(content, np.uint8) >> 6 != 0b10)
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[starts[1:]] = ~self._joinable[_pair_slots(points[:-1], points[1:])]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        segments = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
+        return lists_of(segments, np.diff(np.searchsorted(cuts, bounds)))
 
     def _merge(self, text: str) -> list[str]:
         """The definition: join the leftmost neighbours that make the best piece, while any do."""
@@ -93,9 +117,9 @@ class _Encoder:
             piece = shorter[piece]
         return pieces
 
-    def _packed_ids(self, word: str) -> bytes:
+    def _packed_ids(self, segment: str) -> bytes:
         known = self._packed.get
-        return b"".join([known(piece) or self._in_bytes(piece) for piece in self._split(word)])
+        return b"".join([known(piece) or self._in_bytes(piece) for piece in self._split(segment)])
 
     def _in_bytes(self, character: str) -> bytes:
         return array("i", [self._model.byte_ids[byte] for byte in character.encode()]).tobytes()
@@ -142,7 +166,7 @@ def _as_text(content: bytes) -> str:
 
 @lru_cache(maxsize=1)
 def _codec(content: bytes) -> _Codec:
-    """A Python worker keeps its automaton, and the words it has seen, from task to task."""
+    """A Python worker keeps its automaton, and the segments it has seen, from task to task."""
     return _Codec(content)
 
 
