@@ -9,6 +9,7 @@ Ratner et al., "Data programming", 2016). It needs only how often each pattern o
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,8 @@ MAX_VOTERS = 20
 _ITERATIONS = 100
 _PSEUDO_COUNT = 0.5
 
-# Two voters are tied together if, given the label, they correlate at least this much.
-_MIN_CORRELATION = 0.3
+# Each of these lower limits on the correlation of tied voters gives one forest to try.
+_THRESHOLDS = (1.0, 0.7, 0.5, 0.3)
 
 
 @dataclass(frozen=True)
@@ -41,37 +42,48 @@ class LabelModel:
     def posterior(self, votes: Column) -> Column:
         """The probability of the label for a bit mask of votes."""
         log_odds = F.lit(float(np.log(self.prior / (1 - self.prior))))
-        for voter, (parent, table) in enumerate(zip(self.parents.tolist(), _evidence(self.firing))):
+        negative, positive = _log_likelihoods(self.firing)
+        for voter, (parent, table) in enumerate(zip(self.parents.tolist(), positive - negative)):
             parent_vote = F.getbit(votes, F.lit(parent)) if parent >= 0 else F.lit(0)
             cell = (2 * parent_vote + F.getbit(votes, F.lit(voter))).cast("int")
             log_odds += F.lit(table.ravel().tolist())[cell]
         return 1 / (1 + F.exp(-log_odds))
 
 
-def _evidence(firing: np.ndarray) -> np.ndarray:
-    """By voter, its parent's vote and its own: the log-likelihood ratio of the label."""
-    likelihood = np.log(np.stack([1 - firing, firing], axis=-1))
-    return likelihood[:, 1] - likelihood[:, 0]
+def _log_likelihoods(firing: np.ndarray) -> np.ndarray:
+    """By label, voter, its parent's vote and its own."""
+    return np.log(np.stack([1 - firing, firing], axis=-1)).swapaxes(0, 1)
+
+
+class _Fit(NamedTuple):
+    merit: float
+    prior: float
+    parents: np.ndarray
+    firing: np.ndarray
+    posterior: np.ndarray
 
 
 def _maximise(
-    votes: np.ndarray, counts: np.ndarray, parents: np.ndarray, posterior: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """Expectation maximisation from a first guess; returns prior, firing rates and posterior."""
-    voters = votes.shape[1]
+    votes: np.ndarray, counts: np.ndarray, known_negative: np.ndarray, parents: np.ndarray
+) -> _Fit:
+    """Expectation maximisation for one forest. Its merit is the Bayesian information criterion."""
+    voters, rows, posterior = votes.shape[1], counts.sum(), 1 - 0.5 ** votes.sum(axis=1)
     cells = 4 * np.arange(voters) + 2 * (votes[:, parents] * (parents >= 0)) + votes
+    # Rates are smoothed towards the voter's overall rate, so a silent voter is no evidence.
+    overall = (counts @ votes + _PSEUDO_COUNT) / (rows + 2 * _PSEUDO_COUNT)
     for _ in range(_ITERATIONS):
-        masses = counts * (1 - posterior), counts * posterior
+        negatives = known_negative if known_negative.any() else counts * (1 - posterior)
+        masses = negatives, counts * posterior
         seen = [np.bincount(cells.ravel(), m.repeat(voters), 4 * voters) for m in masses]
         seen = np.stack([table.reshape(voters, 2, 2) for table in seen], axis=1)
-        # Rates are smoothed towards the voter's overall rate, so a silent voter is no evidence.
-        overall = (counts @ votes + _PSEUDO_COUNT) / (counts.sum() + 2 * _PSEUDO_COUNT)
         firing = (seen[..., 1] + overall[:, None, None]) / (seen.sum(axis=-1) + 1)
-        prior = (masses[1].sum() + _PSEUDO_COUNT) / (counts.sum() + 2)
-        log_odds = np.log(prior / (1 - prior)) + _evidence(firing).ravel()[cells].sum(axis=1)
+        prior = (masses[1].sum() + _PSEUDO_COUNT) / (rows + 2)
+        negative, positive = (table.ravel()[cells].sum(axis=1) for table in _log_likelihoods(firing))
+        either = np.logaddexp(np.log(1 - prior) + negative, np.log(prior) + positive)
         # A text on which all voters are silent anchors the negative class.
-        posterior = votes.any(axis=1) / (1 + np.exp(-log_odds))
-    return prior, firing, posterior
+        posterior = votes.any(axis=1) * np.exp(np.log(prior) + positive - either)
+    merit = counts @ either - (parents >= 0).sum() * np.log1p(rows)
+    return _Fit(merit, prior, parents, firing, posterior)
 
 
 def _covariance(votes: np.ndarray, *classes: np.ndarray) -> np.ndarray:
@@ -87,9 +99,9 @@ def _normalised(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt(np.outer(np.diag(matrix), np.diag(matrix)))
 
 
-def _forest(strength: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the maximum spanning forest of the strong correlations."""
-    parents, best = np.full(len(strength), -1), np.full(len(strength), _MIN_CORRELATION)
+def _forest(strength: np.ndarray, threshold: float) -> np.ndarray:
+    """Each voter's parent in the maximum spanning forest of the links above a threshold."""
+    parents, best = np.full(len(strength), -1), np.full(len(strength), threshold)
     outside = np.ones(len(strength), bool)
     while outside.any():
         voter = np.where(outside, best, -1).argmax()
@@ -99,20 +111,26 @@ def _forest(strength: np.ndarray) -> np.ndarray:
     return parents
 
 
-def fit_label_model(voted: DataFrame, voters: int) -> LabelModel:
-    """Fit the model to all rows of a table whose ``votes`` has a bit for each of the ``voters``."""
+def fit_label_model(voted: DataFrame, voters: int, negatives: DataFrame | None = None) -> LabelModel:
+    """Fit the model to all rows of a table whose ``votes`` has a bit for each of the ``voters``.
+
+    ``negatives`` are the votes on any rows that are known to lack the label. They fix the rates of
+    false alarms, without which a voter that alone knows some positives would pass for noisy.
+    """
     if not 0 < voters <= MAX_VOTERS:
         raise ValueError(f"there must be between 1 and {MAX_VOTERS} voters")
-    patterns = voted.groupBy("votes").count().toArrow().sort_by("votes")
-    votes = patterns["votes"].to_numpy()[:, None] >> np.arange(voters) & 1
-    counts = patterns["count"].to_numpy().astype(np.float64)
-
-    # Voters that copy each other would pass for the label itself. So the first forest comes from
-    # partial correlations, in which the other voters stand in for the label.
-    parents = _forest(np.abs(_normalised(np.linalg.inv(_covariance(votes, counts)))))
-    *_, posterior = _maximise(votes, counts, parents, 1 - 0.5 ** votes.sum(axis=1))
-    correlations = _normalised(_covariance(votes, counts * (1 - posterior), counts * posterior))
-    parents = _forest(np.abs(correlations))
-    prior, firing, posterior = _maximise(votes, counts, parents, posterior)
-    accuracies = (counts * posterior) @ votes / np.maximum(counts @ votes, 1)
-    return LabelModel(prior, parents, firing, correlations, accuracies)
+    rows = voted.select("votes", F.lit(False).alias("known"))
+    if negatives is not None:
+        rows = rows.union(negatives.select("votes", F.lit(True)))
+    patterns = rows.groupBy("votes").agg(F.count_if(~F.col("known")), F.count_if("known")).toArrow()
+    masks, counts, known = (column.to_numpy() for column in patterns.sort_by("votes").columns)
+    votes = masks[:, None] >> np.arange(voters) & 1
+
+    # The label is unknown, so ties come from partial correlations: the other voters stand in for it.
+    partial = np.abs(_normalised(np.linalg.inv(_covariance(votes, counts))))
+    fits = (_maximise(votes, counts, known, _forest(partial, limit)) for limit in _THRESHOLDS)
+    best = max(fits, key=lambda fit: fit.merit)
+    positives = counts * best.posterior
+    correlations = _normalised(_covariance(votes, counts - positives, positives))
+    accuracies = positives @ votes / np.maximum(counts @ votes, 1)
+    return LabelModel(best.prior, best.parents, best.firing, correlations, accuracies)

@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from quillmesh.llm.batches import Words, lists_of, sliced_udf, slices
 from quillmesh.llm.documents import balanced_sample
 from quillmesh.llm.label_model import LabelModel, fit_label_model
-from quillmesh.scratch import materialize
+from quillmesh.scratch import materialize, measure
 from quillmesh.session import share_package
 
 # English words of abuse, by kind.
@@ -43,20 +44,23 @@ PATTERNS = {
 }
 
 _STEM = "*"
-_STEM_LENGTHS = (4, 5, 6, 7)
-_LEARNED_VOTERS = 6
-_LEXICON_TERMS = 1000
+_STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+_WORD_VOTERS = 3
+_LEXICON_TERMS = 2000
 _CLASSIFIER_TERMS = 512
 _DENSE_ROWS = 2000
 
-# A term is telling if it raises the odds of toxicity this much, with this G statistic (p < 1e-4).
-_MIN_ODDS_RATIO, _MIN_SIGNIFICANCE = 20.0, 15.2
+# A term is telling if it is this much commoner in toxic texts, with at least this G statistic.
+_MIN_RATE_RATIO, _MIN_SIGNIFICANCE = 8.0, 20.0
 
 # A lexicon fires on one hit in this many words, so that length alone makes no text toxic.
+# Harmless words share stems with abusive ones, so a stem is only part of a hit.
 _WORDS_PER_HIT = 500
+_STEM_HIT = 0.5
 
-# Features are scaled as if every text had this many more words, to tame very short ones.
+# Features are percentages of the text with this many words added, which tames very short texts.
 _LENGTH_OFFSET = 100
+_LARGEST_FEATURE = 3.0
 
 
 class _Terms:
@@ -69,39 +73,55 @@ class _Terms:
         codes = lists_of(parts.codes, parts.lengths).take(raw.codes).flatten().to_numpy()
         lengths = raw.total(parts.lengths[raw.codes]).astype(np.int64)
         self.words = Words(parts.vocabulary, codes, lengths)
-        self.forms = [parts.vocabulary]
-        for length in _STEM_LENGTHS:
-            stems = pc.utf8_replace_slice(parts.vocabulary, length, 1 << 30, _STEM)
-            long_enough = pc.greater_equal(pc.utf8_length(parts.vocabulary), length)
-            self.forms.append(pc.if_else(long_enough, stems, None))
-
-    def counts(self, terms: Sequence[str]) -> np.ndarray:
-        """How often each text has each of some distinct terms."""
-        words, listed = self.words, pa.array(terms, pa.string())
-        counts = np.zeros((len(words.lengths), len(terms)))
-        for form in self.forms:
-            term = pc.index_in(form, listed).fill_null(-1).to_numpy()[words.codes]
-            at = np.flatnonzero(term >= 0)
-            np.add.at(counts, (words.owners[at], term[at]), 1)
-        return counts
+        self._forms = {0: parts.vocabulary}
+
+    def form(self, length: int) -> pa.Array:
+        """The vocabulary's stems of one length, null for shorter words; the words themselves for 0."""
+        if length not in self._forms:
+            stems = pc.utf8_replace_slice(self.words.vocabulary, length, 1 << 30, _STEM)
+            long_enough = pc.greater(pc.utf8_length(stems), length)
+            self._forms[length] = pc.if_else(long_enough, stems, None)
+        return self._forms[length]
+
+    def hits(self, lexicon: Sequence[str]) -> np.ndarray:
+        """How many words of each text a lexicon lists, as such or, counting less, by a stem."""
+        weights = np.zeros(len(self.words.vocabulary))
+        for length in sorted({_stem_length(term) for term in lexicon}, reverse=True):
+            listed = pc.is_in(self.form(length), pa.array(lexicon)).to_numpy(zero_copy_only=False)
+            weights[listed] = _STEM_HIT if length else 1
+        return self.words.total(weights[self.words.codes])
 
     def features(self, terms: Sequence[str]) -> np.ndarray:
-        """The classifier's input: for each term, the root of its share of the text."""
-        return np.sqrt(self.counts(terms) / (self.words.lengths[:, None] + _LENGTH_OFFSET))
+        """The classifier's input: for each text, the share of each of some distinct terms."""
+        words, counts = self.words, np.zeros((len(self.words.lengths), len(terms)))
+        for length in {_stem_length(term) for term in terms}:
+            term = pc.index_in(self.form(length), pa.array(terms)).fill_null(-1).to_numpy()
+            at = np.flatnonzero((term >= 0)[words.codes])
+            np.add.at(counts, (words.owners[at], term[words.codes[at]]), 1)
+        return np.minimum(100 * counts / (words.lengths[:, None] + _LENGTH_OFFSET), _LARGEST_FEATURE)
+
+
+def _stem_length(term: str) -> int:
+    return len(term) - 1 if term.endswith(_STEM) else 0
 
 
 def _term_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term of a slice: how many ``texts`` have it, and the sum of their ``label``."""
+    """Per term of a slice: its ``uses``, counting a word once per text, and their ``toxic`` part.
+
+    The null term has the totals of all words.
+    """
     for batch in batches:
         for rows in (batch[part] for part in slices(batch["text"])):
-            terms, labels = _Terms(rows["text"]), rows["label"].to_numpy()
-            for form in terms.forms:
-                encoded = form.dictionary_encode()
-                code = encoded.indices.fill_null(-1).to_numpy().astype(np.int64)[terms.words.codes]
-                pairs = pc.unique((code * len(rows) + terms.words.owners)[code >= 0]).to_numpy()
-                (term, text), size = np.divmod(pairs, len(rows)), len(encoded.dictionary)
-                totals = np.bincount(term, None, size), np.bincount(term, labels[text], size) * 1.0
-                yield pa.record_batch([encoded.dictionary, *totals], ["term", "texts", "label"])
+            terms = _Terms(rows["text"])
+            pairs = np.sort(terms.words.codes.astype(np.int64) * len(rows) + terms.words.owners)
+            word, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(rows))
+            uses, toxic = np.bincount(word), np.bincount(word, rows["label"].to_numpy()[text]) * 1.0
+            everything = pa.nulls(len(uses), pa.string())
+            for form in (everything, *map(terms.form, (0, *_STEM_LENGTHS))):
+                by_word = pa.table({"term": form, "uses": uses, "toxic": toxic})
+                by_word = by_word if form is everything else by_word.drop_null()
+                totals = by_word.group_by("term", False).aggregate([("uses", "sum"), ("toxic", "sum")])
+                yield from totals.rename_columns(by_word.column_names).to_batches()
 
 
 def telling_terms(examples: DataFrame, limit: int) -> list[str]:
@@ -110,37 +130,36 @@ def telling_terms(examples: DataFrame, limit: int) -> list[str]:
     ``label`` is the probability that an example is toxic.
     """
     share_package(examples.sparkSession)
-    rows, toxic = examples.agg(F.count("*"), F.sum("label")).first()
-    if not rows or not 0 < toxic < rows:
-        return []
-    totals = (
-        examples.mapInArrow(_term_totals, "term string, texts bigint, label double")
+    bad, good = F.col("toxic"), F.col("uses") - F.col("toxic")
+    totals, overall = measure(
+        examples.mapInArrow(_term_totals, "term string, uses bigint, toxic double")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.round(F.sum("label"), 6).alias("toxic"))
+        .agg(F.sum("uses").alias("uses"), F.round(F.sum("toxic"), 6).alias("toxic"))
+        .where(bad > 1),
+        bad=F.max(bad),
+        good=F.max(good),
     )
-    bad, good, share = F.col("toxic"), F.col("texts") - F.col("toxic"), F.col("texts") / rows
+    if not overall["good"]:
+        return []
+    base_rate = overall["bad"] / (overall["bad"] + overall["good"])
 
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.coalesce(2 * seen * F.log(seen / expected), F.lit(0.0))
+    def surprise(seen: Column, share: float) -> Column:
+        return F.coalesce(2 * seen * F.log(seen / (share * F.col("uses"))), F.lit(0.0))
 
-    significance = surprise(bad, share * toxic) + surprise(good, share * (rows - toxic))
-    telling = totals.where(bad * (rows - toxic) >= _MIN_ODDS_RATIO * good * toxic)
+    significance = surprise(bad, base_rate) + surprise(good, 1 - base_rate)
+    telling = totals.where(bad / overall["bad"] >= _MIN_RATE_RATIO * good / overall["good"])
     ranked = telling.where(significance >= _MIN_SIGNIFICANCE).orderBy(significance.desc(), "term")
     return [row.term for row in ranked.limit(limit).collect()]
 
 
 def learn_lexicons(examples: DataFrame) -> dict[str, list[str]]:
-    """Deal the :func:`telling_terms` out to some lexicons of words and as many of stems."""
-    terms = telling_terms(examples, _LEXICON_TERMS)
-    kinds = {
-        "words": [term for term in terms if not term.endswith(_STEM)],
-        "stems": [term for term in terms if term.endswith(_STEM)],
-    }
-    return {
-        f"learned_{kind}_{voter}": found[voter::_LEARNED_VOTERS]
-        for kind, found in kinds.items()
-        for voter in range(min(_LEARNED_VOTERS, len(found)))
-    }
+    """Share the :func:`telling_terms` among a lexicon for each length of stem and some of words."""
+    lexicons = defaultdict(list)
+    for rank, term in enumerate(telling_terms(examples, _LEXICON_TERMS)):
+        length = _stem_length(term)
+        kind = f"stems_of_{length}" if length else f"words_{rank % _WORD_VOTERS}"
+        lexicons[f"learned_{kind}"].append(term)
+    return dict(lexicons)
 
 
 @dataclass(frozen=True)
@@ -157,12 +176,12 @@ class Voters:
 
     def votes(self, spark: SparkSession, text: str = "text") -> Column:
         """A bit mask of the voters that call a text toxic."""
-        return sliced_udf(spark, self._votes, "bigint", max_rows=_DENSE_ROWS)(text)
+        return sliced_udf(spark, self._votes, "bigint")(text)
 
     def _votes(self, texts: pa.Array) -> pa.Array:
-        terms, listed = _Terms(texts), sorted(set().union(*self.lexicons.values()))
-        counts, needed = terms.counts(listed), np.maximum(1, terms.words.lengths / _WORDS_PER_HIT)
-        fired = [counts[:, np.isin(listed, own)].sum(1) >= needed for own in self.lexicons.values()]
+        terms = _Terms(texts)
+        needed = np.maximum(1, terms.words.lengths / _WORDS_PER_HIT)
+        fired = [terms.hits(lexicon) >= needed for lexicon in self.lexicons.values()]
         for pattern in self.patterns.values():
             matches = pc.match_substring_regex(texts, pattern).fill_null(False)
             fired.append(matches.to_numpy(zero_copy_only=False))
@@ -224,7 +243,7 @@ def train_toxicity_model(
     lexicons: Mapping[str, Sequence[str]] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     max_examples: int = 8000,
-    regularisation: float = 1e-5,
+    regularisation: float = 1e-3,
 ) -> ToxicityModel:
     """Train on the ``text`` of documents and on any ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
@@ -233,16 +252,17 @@ def train_toxicity_model(
     ones count once. Null labels, and labels of unknown documents, are ignored. If no term turns out
     to be telling, as with an empty corpus, every text scores the label model's prior.
     """
-    spark, voters = docs.sparkSession, Voters(lexicons, patterns)
+    spark, voters, harmless = docs.sparkSession, Voters(lexicons, patterns), None
     if labels is not None:
         known = labels.select("doc_id", (F.col("toxic") != 0).cast("double").alias("label"))
         chosen = balanced_sample(known, "label", max_examples)
-        learned = learn_lexicons(_with_texts(docs, chosen, ["doc_id"], max_examples))
-        voters = Voters({**lexicons, **learned}, patterns)
+        labelled = _with_texts(docs, chosen, ["doc_id"], max_examples)
+        voters = Voters({**lexicons, **learn_lexicons(labelled)}, patterns)
+        harmless = labelled.where("label = 0").select(voters.votes(spark).alias("votes"))
 
     text_hash = F.xxhash64("text").alias("text_hash")
     voted = materialize(docs.select(text_hash, voters.votes(spark).alias("votes")))
-    label_model = fit_label_model(voted, len(voters.names))
+    label_model = fit_label_model(voted, len(voters.names), harmless)
 
     posterior = label_model.posterior(F.col("votes"))
     guessed = voted.select("text_hash", "votes", (posterior >= 0.5).alias("likely"))
