@@ -6,8 +6,10 @@ tokens. Letters and numbers are those of every script (Unicode categories L and
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ WORD = r"[\p{L}\p{N}_]+"
 _ALL_BUT_PUNCTUATION = r"[\w\s\p{L}\p{N}]+"
 
 
-def _let(value: Column | str, body: Callable[[Column], Column]) -> Column:
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row rather than at every mention."""
     return F.get(F.transform(F.array(value), body), 0)
 
@@ -80,7 +82,7 @@ def ngrams(tokens: Column | str, n: int = 2) -> Column:
         count = F.greatest(F.size(items) - (n - 1), F.lit(0))
         return reduce(_join_pairwise, (F.slice(items, start, count) for start in range(1, n + 1)))
 
-    return _let(tokens, runs)
+    return let(tokens, runs)
 
 
 def token_counts(tokens: Column | str) -> Column:
@@ -101,9 +103,9 @@ def token_counts(tokens: Column | str) -> Column:
 
             return F.transform(ends, run)
 
-        return _let(F.array_compact(F.transform(terms, end_of_run)), counted)
+        return let(F.array_compact(F.transform(terms, end_of_run)), counted)
 
-    return _let(F.sort_array(tokens), runs)
+    return let(F.sort_array(tokens), runs)
 
 
 def words(text: Column | str) -> Column:
@@ -121,3 +123,16 @@ def has_word(text: Column | str, word: str) -> Column:
 def hashtags(text: Column | str) -> Column:
     """The distinct lower-cased words that directly follow a "#"."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"#({WORD})"), 1))
+
+
+def mentions(text: Column | str, topic: str) -> Column:
+    """Whether a text has every space-separated term of ``topic``, in any case and order.
+
+    A plain term must be a whole word, with or without a "#" before it. A term like "#rain" needs it.
+    """
+    terms = topic.split()
+    if not terms or not all(re.fullmatch(r"#?\w+", term) for term in terms):
+        raise ValueError(f"a topic consists of words and hashtags, unlike {topic!r}")
+    needed = [has_word(text, term.removeprefix("#")) for term in terms]
+    tags = [F.lower(F.lit(term[1:])) for term in terms if term.startswith("#")]
+    return reduce(and_, [*needed, *(F.array_contains(hashtags(text), tag) for tag in tags)])

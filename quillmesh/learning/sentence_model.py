@@ -1,86 +1,130 @@
-"""A trained sentence scorer on the scale 0 to 4 that takes account of negation and contrast.
+"""A trained sentence scorer on the scale 0 to 4 that follows negation, emphasis and contrast.
 
-Word weights rate "not good" like "good" plus "not". Here a word is a different feature when a
-negation precedes it in its clause (Pang, Lee and Vaithyanathan, "Thumbs up?", 2002), and the words
-after a contrast such as "but" count once more, since they usually carry the point.
+Plain word weights rate "not good" like "good" plus "not". Here the grammar of a sentence gives each
+word a factor (Taboada et al., "Lexicon-based methods for sentiment analysis", 2011), and a sparse
+linear regression on human ratings learns one weight per word. So a word that was only ever seen
+plain is still scored rightly under a negation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from operator import mul
+from collections.abc import Iterator
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quillmesh.functions.messages import NEUTRAL, VERY_NEGATIVE, VERY_POSITIVE
-from quillmesh.functions.text import WORD
-from quillmesh.learning.text_classifier import TextClassifier, train_text_classifier
-from quillmesh.operators.sentiment import SENTENCE_ENDS
+from quillmesh.functions.messages import NEUTRAL
+from quillmesh.functions.text import let
+from quillmesh.learning.tuning import training_set
+from quillmesh.operators.dictionary import Dictionary
+from quillmesh.operators.sentiment import weigh_sentences
 
-GRID = {"buckets": (32_768,), "regularisation": (0.1,)}
+# English words that reverse the next word, that strengthen it, and that play down all before them.
+NEGATIONS = ("hardly", "never", "no", "nor", "not", "without")
+INTENSIFIERS = ("extremely", "really", "so", "too", "very")
+CONTRASTS = ("but", "however", "yet")
+_EMPHASIS, _CONCESSION = 2.0, 0.25
 
-_SCALE_ENDS = {"negative": VERY_NEGATIVE, "positive": VERY_POSITIVE}
+_BUCKETS = 1 << 18
+_ITERATIONS = 30
 
-# English words that negate the rest of their clause, and words that start a contrasting clause.
-_NEGATION = r"\b(?:no|not|never|nor|without|hardly|cannot|\w+n[\x27’]t)\b"
-_CONTRAST = r"\b(?:but|however|yet)\b"
-_NEGATED_SPAN = rf"(?s){_NEGATION}(.*?)(?=[,;:{SENTENCE_ENDS}]|{_CONTRAST}|\z)"
-_CONTRASTED_SPAN = f"{_CONTRAST}([^{SENTENCE_ENDS}]*)"
+# The penalty on each weight, in units of one sentence's error. Rare words need clear evidence.
+_PENALTY = 1.5
 
 
-def _words(text: str) -> str:
-    return f"regexp_extract_all({text}, r'{WORD}', 0)"
+def grammar_factors(sentence: Column) -> Column:
+    """For each of the words of one sentence, the number by which its weight counts."""
 
+    def factors(words: Column, last_contrast: Column) -> Column:
+        def factor(_: Column, place: Column) -> Column:
+            emphasised = F.coalesce(F.get(words, place - 1).isin(*INTENSIFIERS), F.lit(False))
+            negated = F.get(words, place - 1 - emphasised.cast("int")).isin(*NEGATIONS)
+            return (
+                F.when(negated, -1.0).otherwise(1.0)
+                * F.when(emphasised, _EMPHASIS).otherwise(1.0)
+                * F.when(place < last_contrast, _CONCESSION).otherwise(1.0)
+            )
 
-def _marked_words(span: str, mark: str) -> str:
-    spans = f"array_join(regexp_extract_all(lower(text), r'{span}'), ' ')"
-    return f"transform({_words(spans)}, word -> concat('{mark} ', word))"
+        return F.transform(words, factor)
 
+    def of_words(words: Column) -> Column:
+        contrasts = F.transform(words, lambda word, place: F.when(word.isin(*CONTRASTS), place))
+        return let(F.array_max(contrasts), lambda last: factors(words, last))
 
-def grammar_tokens() -> list[Transformer]:
-    """The stage that splits ``text`` into words, marking those under negation or after contrast.
+    return let(sentence, of_words)
 
-    It is written in SQL so that it is saved with the model, and scoring tokenises as training did.
-    """
-    plain = _words(f"regexp_replace(lower(text), r'{_NEGATED_SPAN}', 'not ')")
-    negated = _marked_words(_NEGATED_SPAN, "not")
-    contrasted = _marked_words(_CONTRASTED_SPAN, "but")
-    statement = f"SELECT *, concat({plain}, {negated}, {contrasted}) AS _tokens FROM __THIS__"
-    return [SQLTransformer(statement=statement)]
+
+def _bucket(word: Column | str) -> Column:
+    return F.pmod(F.hash(word), _BUCKETS)
 
 
-def sentences(text: Column | str) -> Column:
-    """The pieces of a text between sentence ends that hold a word."""
-    return F.filter(F.split(text, f"[{SENTENCE_ENDS}]"), lambda piece: piece.rlike(WORD))
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    """Turn the ``buckets`` and ``factors`` of each row's words into sparse ``features``."""
+    size = _BUCKETS
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = pc.list_parent_indices(batch["buckets"]).to_numpy()
+            cells, cell = np.unique(row * size + batch["buckets"].flatten(), return_inverse=True)
+            offsets = np.searchsorted(cells, np.arange(len(batch) + 1) * size).astype(np.int32)
+            sums = np.bincount(cell, batch["factors"].flatten())
+            fields = {
+                "type": np.zeros(len(batch), np.int8),
+                "size": np.full(len(batch), size, np.int32),
+                "indices": pa.ListArray.from_arrays(offsets, (cells % size).astype(np.int32)),
+                "values": pa.ListArray.from_arrays(offsets, sums),
+            }
+            vectors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            yield pa.record_batch({"label": batch["label"], "features": vectors})
 
-def train_sentence_model(labelled: DataFrame) -> TextClassifier:
-    """Learn from a ``text`` and its ``label``: "negative", "positive", or anything for neutral."""
-    model, _ = train_text_classifier(labelled, grammar_tokens(), GRID)
-    return model
+    return rows.mapInArrow(add_up, StructType().add("label", "double").add("features", VectorUDT()))
 
 
-def _expected_sentiment(model: TextClassifier, spark: SparkSession) -> Column:
-    """The mean of the scale's ends and middle, weighted by the evidence for each.
+def train_sentence_model(rated: DataFrame, path: str) -> None:
+    """Learn from all rows of ``words`` and ``label`` (0 to 4), and save the model in a new folder.
 
-    Evidence is a label's probability over what the model gives it for no words at all. That takes
-    out the mood of the training set, so a sentence that says nothing is neutral.
+    The model is a table of each ``term`` that matters, with its weight as ``value``. It is empty,
+    and so finds everything neutral, unless the ratings differ.
     """
-    baseline = model.predict(spark.range(1).select(F.lit("").alias("text"))).first().probabilities
-    evidence = [F.get("probabilities", place) / prior for place, prior in enumerate(baseline)]
-    ends = [_SCALE_ENDS.get(label, NEUTRAL) for label in model.labels]
-    return F.round(sum(map(mul, evidence, ends)) / sum(evidence)).cast("int")
-
-
-def score_posts_with_model(
-    posts: DataFrame, key: Sequence[str], model: TextClassifier
-) -> DataFrame:
-    """Per ``key``: the highest ``sentiment`` of the sentences of its ``text``, or neutral."""
-    pieces = posts.select(*key, F.explode_outer(sentences("text")).alias("sentence"))
-    predicted = model.predict(pieces.withColumn("text", F.coalesce("sentence", F.lit(""))))
-    expected = _expected_sentiment(model, posts.sparkSession)
-    sentiment = F.when(F.col("sentence").isNull(), NEUTRAL).otherwise(expected)
-    return predicted.groupBy(*key).agg(F.max(sentiment).alias("sentiment"))
+    rows = rated.select(
+        (F.col("label") - float(NEUTRAL)).alias("label"),
+        F.transform("words", _bucket).alias("buckets"),
+        grammar_factors(F.col("words")).alias("factors"),
+    )
+    weights = np.zeros(_BUCKETS)
+    with training_set(_with_vectors(rows)) as vectors:
+        size, spread = vectors.agg(F.count("*"), F.var_pop("label")).first()
+        if spread:
+            regression = LinearRegression(
+                solver="l-bfgs",
+                maxIter=_ITERATIONS,
+                regParam=_PENALTY / size,
+                elasticNetParam=0.9,
+                fitIntercept=False,
+                standardization=False,
+            )
+            weights = regression.fit(vectors).coefficients.toArray()
+    used = np.flatnonzero(weights)
+    by_bucket = rated.sparkSession.createDataFrame(pa.table({"bucket": used, "value": weights[used]}))
+    terms = rated.select(F.explode("words").alias("term")).withColumn("bucket", _bucket("term"))
+    terms.join(F.broadcast(by_bucket), "bucket").select("term", "value").distinct().write.parquet(path)
+
+
+class SentenceModel:
+    """A model that :func:`train_sentence_model` saved at ``path``. It needs nothing else."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.weights = Dictionary(spark.read.schema("term string, value double").parquet(path))
+
+    def score(self, df: DataFrame, text: str = "text") -> DataFrame:
+        """Add the ``sentence_scores`` of a text, and the highest, or neutral, as ``sentiment``."""
+        scores = F.col("sentences")["sentiment"]
+        best = F.coalesce(F.array_max(scores), F.lit(NEUTRAL))
+        weighed = weigh_sentences(df, self.weights, text, grammar_factors)
+        return weighed.withColumns({"sentence_scores": scores, "sentiment": best}).drop("sentences")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import product
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -19,15 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillmesh.learning.tuning import (
-    Grid,
-    Setting,
-    Tuning,
-    cross_validate,
-    settings_of,
-    training_set,
-)
-from quillmesh.operators.metrics import label_metrics, weighted_metrics
+from quillmesh.learning.tuning import Grid, Setting, Tuning, settings_of, training_set
+from quillmesh.session import in_parallel
 
 ITERATIONS = 10
 
@@ -112,41 +106,54 @@ def _regression(setting: Setting) -> LogisticRegression:
     )
 
 
-def _try_setting(
-    number: int, setting: Setting, training: DataFrame, held_out: DataFrame
-) -> DataFrame:
-    model = _regression(setting).fit(training).setRawPredictionCol("").setProbabilityCol("")
-    predicted = model.transform(held_out)
-    return predicted.select(F.lit(number).alias("setting"), "fold", "_label", "_predicted")
+def _weighted_f1(confusion: Counter[tuple[float, float]]) -> float:
+    """The F1 of each label, weighted by its frequency, from counts of label and prediction."""
+    actual, predicted = Counter(), Counter()
+    for (label, prediction), rows in confusion.items():
+        actual[label] += rows
+        predicted[prediction] += rows
+    f1 = {label: 2 * confusion[label, label] / (n + predicted[label]) for label, n in actual.items()}
+    return sum(actual[label] * f1[label] for label in sorted(f1)) / actual.total()
+
+
+def _cross_validate(rows: DataFrame, settings: Sequence[Setting]) -> Tuning:
+    """Fit all settings on all folds side by side, and keep only each fit's confusion counts."""
+    sizes = dict(rows.groupBy("fold").count().collect())
 
+    def judge(trial: tuple[int, int]) -> float:
+        setting, held_out = settings[trial[0]], F.col("fold") == trial[1]
+        model = _regression(setting).fit(rows.where(~held_out))
+        model = model.setRawPredictionCol("").setProbabilityCol("")
+        cells = model.transform(rows.where(held_out)).groupBy("_label", "_predicted").count()
+        return _weighted_f1(Counter({(label, said): n for label, said, n in cells.collect()}))
 
-def _weighted_f1(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    per_label = label_metrics(predictions, "_label", "_predicted", by)
-    return weighted_metrics(per_label, by).select(*by, "weighted_f1")
+    trials = list(product(range(len(settings)), sorted(sizes))) if len(sizes) > 1 else []
+    scores: dict[int, dict[int, float]] = defaultdict(dict)
+    for (number, fold), f1 in zip(trials, in_parallel(rows.sparkSession, judge, trials)):
+        scores[number][fold] = f1
+    return Tuning(settings, dict(scores), sizes)
 
 
 def train_text_classifier(
-    labelled: DataFrame, tokenizer: Sequence[Transformer], grid: Grid
+    labelled: DataFrame, tokenizer: Sequence[Transformer], grid: Grid, folds: int = 6
 ) -> tuple[TextClassifier, Tuning]:
     """Learn the ``label`` of a ``text``; neither may be null.
 
     ``tokenizer`` is a list of stages that turn ``text`` into the array ``_tokens``. If the ``grid``
-    of ``buckets`` and ``regularisation`` offers a choice, it is made by weighted F1 over the rows'
-    column ``fold``. Texts are tokenised once, and hashed once per number of buckets.
+    of ``buckets`` and ``regularisation`` offers a choice, it is made by weighted F1 over random
+    ``folds`` of equal size. Texts are tokenised once, and hashed once per number of buckets.
     """
     settings = settings_of(grid)
     hashing = [_hashing(buckets) for buckets in grid["buckets"]]
-    needed = ["label", *(stage.getOutputCol() for stage in hashing)]
-    has_choice = len(settings) > 1
     counted = PipelineModel([*tokenizer, *hashing]).transform(labelled)
-    with training_set(counted.select([*needed, "fold"] if has_choice else needed)) as rows:
+    needed = counted.select("label", *(stage.getOutputCol() for stage in hashing))
+    with training_set(needed, folds=folds) as rows:
         indexer = StringIndexer(inputCol="label", outputCol="_label").fit(rows)
         indexed, tuning = indexer.transform(rows), Tuning(settings, {})
         if not indexer.labels:
             return TextClassifier(PipelineModel([])), tuning
-        if has_choice:
-            trials = [partial(_try_setting, *numbered) for numbered in enumerate(settings)]
-            tuning = cross_validate(indexed, settings, trials, _weighted_f1)
+        if len(settings) > 1:
+            tuning = _cross_validate(indexed, settings)
         regression = _regression(tuning.best).fit(indexed)
     names = IndexToString(inputCol="_predicted", outputCol="prediction", labels=indexer.labels)
     stages = [*tokenizer, _hashing(tuning.best["buckets"]), regression, names]

@@ -1,17 +1,10 @@
-"""Cross-validation that runs its fits side by side and judges all of them in one query.
-
-Spark's ``CrossValidator`` finishes one fold before it starts the next, fits every setting from
-scratch and keeps only the mean score. Here a *trial* fits once and may answer for several settings,
-and the predictions for the held-out rows are kept as a table.
-"""
+"""Grids of settings, the outcome of searching them, and training rows laid out for many fits."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
 from itertools import product
 from statistics import fmean
 
@@ -19,16 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillmesh.operators.sampling import COPY, number_copies
-from quillmesh.scratch import materialize
-from quillmesh.session import in_parallel, partitions_for
+from quillmesh.session import partitions_for
 
 Setting = Mapping[str, float]
 Grid = Mapping[str, Sequence[float]]
 
-# Fits on its first argument and predicts its second, naming each ``setting`` by its number.
-Trial = Callable[[DataFrame, DataFrame], DataFrame]
+DRAW = "_draw"
+
 
-_TRAINING_ROWS_PER_TASK = 10_000
+def describe(setting: Setting) -> str:
+    """A setting in words, such as "depth=2 rounds=20 step=1"."""
+    return " ".join(f"{name}={value:g}" for name, value in setting.items())
 
 
 def settings_of(grid: Grid) -> list[Setting]:
@@ -37,17 +31,24 @@ def settings_of(grid: Grid) -> list[Setting]:
 
 
 @contextmanager
-def training_set(rows: DataFrame) -> Iterator[DataFrame]:
+def training_set(
+    rows: DataFrame, rows_per_task: int = 10_000, folds: int = 0, keep_draw: bool = False
+) -> Iterator[DataFrame]:
     """Hold ``rows`` in memory, backed by a checkpoint, in no more partitions than they can fill.
 
     Spark ML draws its random numbers by position. The rows are therefore laid out by a hash of
     their content, so that the same rows give the same model in whatever order they came.
+    ``keep_draw`` keeps that hash as a column. With ``folds``, each partition deals its rows out
+    to the values of a new column ``fold``, which takes no further shuffle.
     """
     numbered = number_copies(rows)
-    partitions = partitions_for(rows.sparkSession, numbered.count(), _TRAINING_ROWS_PER_TASK)
-    place = F.xxhash64(*numbered.columns)
-    laid_out = numbered.repartition(partitions, place).sortWithinPartitions(place)
-    cached = laid_out.drop(COPY).persist()
+    partitions = partitions_for(rows.sparkSession, numbered.count(), rows_per_task)
+    drawn = numbered.withColumn(DRAW, F.xxhash64(*numbered.columns)).drop(COPY)
+    laid_out = drawn.repartition(partitions, DRAW).sortWithinPartitions(DRAW)
+    if folds:
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        laid_out = laid_out.withColumn("fold", (turn % folds).cast("int"))
+    cached = (laid_out if keep_draw else laid_out.drop(DRAW)).persist()
     try:
         cached.count()
         yield cached
@@ -61,6 +62,7 @@ class Tuning:
 
     settings: Sequence[Setting]
     scores: Mapping[int, Mapping[int, float]]
+    fold_sizes: Mapping[int, int] = field(default_factory=dict)
 
     def mean_score(self, number: int) -> float | None:
         """The mean over the folds that could be judged, if there were any."""
@@ -74,31 +76,3 @@ class Tuning:
     @property
     def best(self) -> Setting:
         return self.settings[self.best_number]
-
-
-def cross_validate(
-    rows: DataFrame,
-    settings: Sequence[Setting],
-    trials: Sequence[Trial],
-    judge: Callable[[DataFrame, Sequence[str]], DataFrame],
-) -> Tuning:
-    """Hold out each value of the column ``fold`` in turn and run all ``trials`` on the rest.
-
-    ``judge`` gets all held-out predictions and the columns to group them by, and returns these
-    columns and a score. A null score leaves the fold out of the setting's mean.
-    """
-    folds = sorted(row.fold for row in rows.select("fold").distinct().collect())
-    if len(folds) < 2:
-        return Tuning(settings, {})
-
-    def run(task: tuple[Trial, int]) -> DataFrame:
-        trial, fold = task
-        held_out = F.col("fold") == fold
-        return materialize(trial(rows.where(~held_out), rows.where(held_out)))
-
-    predictions = in_parallel(rows.sparkSession, run, product(trials, folds))
-    judged = judge(reduce(DataFrame.unionByName, predictions), ["setting", "fold"])
-    scores: dict[int, dict[int, float]] = defaultdict(dict)
-    for number, fold, score in judged.dropna().collect():
-        scores[number][fold] = score
-    return Tuning(settings, dict(scores))

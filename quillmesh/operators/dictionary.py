@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,43 +14,46 @@ from quillmesh.operators.joins import Lookup
 from quillmesh.scratch import materialize
 
 MAX_BROADCAST_TERMS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 class Dictionary:
     """A table of ``term`` and ``value`` with each term once, ready to be applied to token arrays.
 
     Spark searches a map value entry by entry, and a join has to shuffle every token to put the
-    arrays back together. So a dictionary of up to ``max_broadcast_terms`` terms is broadcast and
-    applied by an Arrow hash lookup inside each task, which needs no shuffle and suits streams.
-    A larger one is joined.
+    arrays back together. So a dictionary of up to ``max_broadcast_terms`` terms and 64 MB is
+    broadcast and applied by a hash lookup inside each task, which needs no shuffle. A larger one
+    is joined, which a stream can only do batch by batch (see ``StreamJob.mapped``).
     """
 
     def __init__(self, entries: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> None:
         self._entries = entries.select("term", "value")
         self._values_type = T.ArrayType(self._entries.schema["value"].dataType)
-        head = self._entries.limit(max_broadcast_terms + 1).toArrow()
-        context = entries.sparkSession.sparkContext
-        fits = head.num_rows <= max_broadcast_terms
-        self._broadcast = (
-            context.broadcast([column.combine_chunks() for column in head]) if fits else None
-        )
+        width = F.octet_length(F.concat_ws(" ", "term", F.col("value").cast("string")))
+        terms, size = self._entries.agg(F.count("*"), F.sum(width)).first()
+        self.is_broadcast = terms <= max_broadcast_terms and (size or 0) <= MAX_BROADCAST_BYTES
+        if self.is_broadcast:
+            columns = [column.combine_chunks() for column in self._entries.toArrow()]
+            self._broadcast = entries.sparkSession.sparkContext.broadcast(columns)
 
     def look_up(self, df: DataFrame, tokens: str, output: str) -> DataFrame:
         """Add the array ``output``: the value of each of the ``tokens``, or null if it has none."""
-        if self._broadcast is not None:
+        if self.is_broadcast:
             return self._look_up_in_tasks(df, tokens, output)
-        if df.isStreaming:
-            raise ValueError("this dictionary is too large to broadcast; apply it in foreachBatch")
         return self._look_up_by_join(df, tokens, output)
 
     def _look_up_in_tasks(self, df: DataFrame, tokens: str, output: str) -> DataFrame:
         broadcast = self._broadcast
 
         @F.arrow_udf(self._values_type)
-        def look_up_tokens(lists: pa.Array) -> pa.Array:
+        def look_up_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             terms, values = broadcast.value
-            found = values.take(pc.index_in(lists.values, value_set=terms))
-            return pa.ListArray.from_arrays(lists.offsets, found, mask=lists.is_null())
+            index = pd.Index(terms.to_numpy(zero_copy_only=False), dtype=object)
+            for lists in batches:
+                used = lists.values.dictionary_encode()
+                places = index.get_indexer(used.dictionary.to_numpy(zero_copy_only=False))
+                found = values.take(pa.array(places, mask=places < 0)).take(used.indices)
+                yield pa.ListArray.from_arrays(lists.offsets, found, mask=lists.is_null())
 
         return df.withColumn(output, look_up_tokens(tokens))
 

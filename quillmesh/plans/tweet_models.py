@@ -9,7 +9,7 @@ from quillmesh.learning.text_classifier import TextClassifier, plain_tokens, tra
 from quillmesh.learning.tuning import Tuning
 from quillmesh.operators.lexicon import Lexicon
 from quillmesh.operators.metrics import LABEL_MEASURES, label_metrics, weighted_metrics
-from quillmesh.operators.sampling import TRAIN, shuffle_rows, split_role
+from quillmesh.operators.sampling import TRAIN, split_role
 from quillmesh.plans.tweets import CROWD_LABEL, HASH_BUCKETS, labelled, read_tweet_csv, with_text
 from quillmesh.scratch import materialize, store
 from quillmesh.sources import filesystem
@@ -28,12 +28,6 @@ _GRID_ROWS = """
 """
 
 
-def _in_folds(tweets: DataFrame) -> DataFrame:
-    """Deal the shuffled rows out to the folds, which therefore are of equal size."""
-    shuffled = shuffle_rows(tweets.select("text", "label"), SEED)
-    return shuffled.select("text", "label", (F.col("position") % FOLDS).cast("int").alias("fold"))
-
-
 def train_basic_model(tweets: DataFrame, lexicon: Lexicon) -> TextClassifier:
     """The untuned model of labelled tweets: 1,000 buckets and regularisation 0.001."""
     model, _ = train_text_classifier(tweets, plain_tokens(lexicon.stop_words), BASIC_GRID)
@@ -42,12 +36,13 @@ def train_basic_model(tweets: DataFrame, lexicon: Lexicon) -> TextClassifier:
 
 def train_tuned_model(tweets: DataFrame, lexicon: Lexicon) -> tuple[TextClassifier, Tuning]:
     """Cross-validate all settings on labelled tweets, then refit the best on all of them."""
-    return train_text_classifier(_in_folds(tweets), plain_tokens(lexicon.stop_words), TUNING_GRID)
+    return train_text_classifier(tweets, plain_tokens(lexicon.stop_words), TUNING_GRID, FOLDS)
 
 
 def metric_rows(predicted: DataFrame) -> DataFrame:
     """All measures as ``metric``, ``label`` ("all" for overall), ``support`` and ``value``."""
-    per_label = materialize(label_metrics(predicted, "label", "prediction"))
+    per_label = label_metrics(predicted, "label", "prediction")
+    per_label = materialize(per_label.withColumn("label", F.col("label").cast("string")))
     overall = weighted_metrics(per_label).withColumnRenamed("n", "support")
     overall = overall.withColumn("label", F.lit("all"))
     keys = ["label", "support"]
@@ -56,8 +51,16 @@ def metric_rows(predicted: DataFrame) -> DataFrame:
     return rows.select("metric", *keys, "value")
 
 
+def write_metric_report(predicted: DataFrame, path: str) -> DataFrame:
+    """Write the :func:`metric_rows` of some predictions as text, and return them."""
+    metrics = metric_rows(predicted)
+    line = F.format_string("%s (%s): %s", "metric", "label", "value")
+    write_text_report(metrics, line, ["metric", "label"], path)
+    return metrics
+
+
 def run_sentiment_report(
-    spark: SparkSession, tweets_csv: str, output: str, lexicon: Lexicon, line_separator: str = "\n"
+    spark: SparkSession, tweets_csv: str, output: str, lexicon: Lexicon
 ) -> DataFrame:
     """Tune a sentiment model on a tweet CSV and report how well it fits those tweets.
 
@@ -66,16 +69,14 @@ def run_sentiment_report(
     see :func:`tweet_holdout_predictions` for unseen ones.
     """
     filesystem.require_new(spark, output)
-    rows = read_tweet_csv(spark, tweets_csv, line_separator)
+    rows = read_tweet_csv(spark, tweets_csv)
     usable = F.col("text").isNotNull() & F.col(CROWD_LABEL).isNotNull() & F.col(MALFORMED).isNull()
     accepted, _ = write_with_quarantine(rows, usable, f"{output}/tweets")
     tweets = labelled(accepted).select("tweet_id", "text", "label")
 
     model, _ = train_tuned_model(tweets, lexicon)
-    metrics = metric_rows(store(model.predict(tweets), "predictions", f"{output}/predictions"))
-    line = F.format_string("%s (%s): %s", "metric", "label", "value")
-    write_text_report(metrics, line, ["metric", "label"], f"{output}/report")
-    return metrics
+    predicted = store(model.predict(tweets), "predictions", f"{output}/predictions")
+    return write_metric_report(predicted, f"{output}/report")
 
 
 def tweet_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,15 +88,13 @@ def tweet_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted F1 of each of the six settings on each of the six folds, and the winner."""
-    tweets = _in_folds(labelled(read_texts(spark, data_dir, "airline_tweets")))
-    tokenizer = plain_tokens(Lexicon.load(spark, data_dir).stop_words)
-    _, tuning = train_text_classifier(tweets, tokenizer, TUNING_GRID)
-    fold_sizes = dict(tweets.groupBy("fold").count().collect())
+    tweets = labelled(read_texts(spark, data_dir, "airline_tweets"))
+    _, tuning = train_tuned_model(tweets, Lexicon.load(spark, data_dir))
     rows = [
         {
             **tuning.settings[number],
             "fold": fold,
-            "n_rows": fold_sizes[fold],
+            "n_rows": tuning.fold_sizes[fold],
             "f1": f1,
             "mean_f1": tuning.mean_score(number),
             "is_best": number == tuning.best_number,

@@ -1,25 +1,39 @@
-"""Features, tuning and its shortcuts on small generated rows."""
+"""Features, and the learners that share their passes, against Spark ML on small generated rows."""
 
 import math
 
 import numpy as np
 import pytest
+from pyspark.ml import classification as ml
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from quillmesh.learning import binary
+from quillmesh.learning import bigram_features, binary, trees
 from quillmesh.learning.bigram_features import BigramFeatures, count_bigrams, main_topic
-from quillmesh.learning.sentence_model import (
-    grammar_tokens,
-    score_posts_with_model,
-    train_sentence_model,
-)
+from quillmesh.learning.passes import shared_passes
+from quillmesh.learning.sentence_model import SentenceModel, grammar_factors, train_sentence_model
 from quillmesh.learning.text_classifier import TextClassifier
-from quillmesh.learning.tuning import Tuning, settings_of, training_set
+from quillmesh.learning.tuning import Tuning, settings_of
 from tests.support import SMALL_GRIDS, pairwise_roc_area, table, text_classifier, tuples
 
+# A kind with one setting, the same in Spark ML, and how far their scores may differ.
+COUNTERPARTS = [
+    (binary.NaiveBayes({"smoothing": (10.0,)}), lambda: ml.NaiveBayes(smoothing=10.0), 1e-9),
+    (
+        binary.BoostedTrees({"depth": (2,), "rounds": (12,), "step": (0.1,)}),
+        lambda: ml.GBTClassifier(maxDepth=2, maxIter=12, stepSize=0.1),
+        1e-9,
+    ),
+    (
+        binary.Logistic({"regularisation": (0.01,), "iterations": (100,)}),
+        lambda: ml.LogisticRegression(regParam=0.01, maxIter=100),
+        1e-4,
+    ),
+]
+
 
 def points(spark, count, seed):
     """Counts of which the first tends to be high for label 1 and the second for label 0."""
@@ -33,8 +47,13 @@ def points(spark, count, seed):
 
 @pytest.fixture(scope="module")
 def training(spark):
-    with training_set(points(spark, 400, seed=10)) as rows:
-        yield rows
+    return points(spark, 1500, seed=10)
+
+
+@pytest.fixture(scope="module")
+def data(training):
+    with shared_passes(training) as passes:
+        yield passes
 
 
 def scores(df):
@@ -53,8 +72,8 @@ def test_the_best_setting_has_the_highest_mean_and_comes_first_on_ties():
 
 
 @pytest.mark.parametrize("kind", SMALL_GRIDS, ids=lambda kind: kind.name)
-def test_every_kind_learns_and_is_judged_on_every_fold(spark, training, kind):
-    tuned = binary.tune(kind, training)
+def test_every_kind_learns_and_is_judged_on_every_fold(spark, data, kind):
+    tuned = binary.tune(kind, data)
     judged = {number: sorted(folds) for number, folds in tuned.tuning.scores.items()}
     assert judged == dict.fromkeys(range(len(settings_of(kind.grid))), [0, 1])
     unseen = tuned.predict(points(spark, 300, seed=11)).drop("features").toPandas()
@@ -62,44 +81,90 @@ def test_every_kind_learns_and_is_judged_on_every_fold(spark, training, kind):
     assert (unseen.prediction == unseen.label).mean() > 0.8
 
 
-@pytest.mark.parametrize("kind", SMALL_GRIDS[2:], ids=lambda kind: kind.name)
-def test_shared_fits_give_the_scores_of_separate_fits(training, kind):
-    settings = settings_of(kind.grid)
-    estimator = kind.estimator(settings[0])
-    validator = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=[{estimator.maxIter: setting[kind.length]} for setting in settings],
-        evaluator=BinaryClassificationEvaluator(numBins=0),
-        numFolds=2,
-        foldCol="fold",
-        parallelism=3,
-    )
-    tuning = binary.tune(kind, training).tuning
-    means = [tuning.mean_score(number) for number in range(len(settings))]
-    assert means == pytest.approx(validator.fit(training).avgMetrics)
+@pytest.mark.parametrize(("kind", "estimator", "tolerance"), COUNTERPARTS)
+def test_scores_and_fold_means_equal_those_of_spark_ml(training, data, kind, estimator, tolerance):
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    theirs = CrossValidator(
+        estimator=estimator(), estimatorParamMaps=[{}], evaluator=evaluator, numFolds=2, foldCol="fold"
+    ).fit(training.coalesce(1))
+    expected = theirs.transform(training).withColumn("score", vector_to_array(F.col("probability"))[1])
+    tuned = binary.tune(kind, data)
+    assert scores(tuned.predict(training)) == pytest.approx(scores(expected), abs=tolerance)
+    assert tuned.tuning.mean_score(0) == pytest.approx(theirs.avgMetrics[0], abs=tolerance / 10)
 
 
-def test_a_model_does_not_depend_on_the_order_of_its_rows(spark, training):
-    kind, setting = binary.RandomForest(), {"trees": 3, "depth": 3}
-    with training_set(points(spark, 400, seed=10).orderBy(F.rand(1)).repartition(3)) as reordered:
-        one, other = binary.fit(kind, setting, training), binary.fit(kind, setting, reordered)
-    assert scores(kind.score(one, training)) == scores(kind.score(other, training))
+def test_a_support_vector_machine_reaches_the_optimum_of_spark_ml(training, data):
+    # The hinge loss is flat around its optimum, so objectives are compared rather than scores.
+    rows = training.collect()
+    x, signs = np.array([row.features for row in rows]), np.array([2 * row.label - 1 for row in rows])
 
+    def objective(weights, intercept):
+        losses = np.maximum(0, 1 - signs * (x @ weights + intercept))
+        return losses.mean() + 0.1 / 2 * ((x.std(axis=0, ddof=1) * weights) ** 2).sum()
 
-def test_a_shortened_forest_is_the_mean_vote_of_its_first_trees(training):
-    kind = binary.RandomForest()
-    forest = binary.fit(kind, {"trees": 5, "depth": 3}, training)
-    votes = [scores(kind.score(tree, training)) for tree in forest.trees[:3]]
-    shortened = kind.shortened(forest, 3)
-    assert scores(kind.score(shortened, training)) == pytest.approx(np.mean(votes, axis=0))
+    ours = binary.fit(binary.LinearSvm(), {"regularisation": 0.1, "iterations": 100}, data)
+    theirs = ml.LinearSVC(regParam=0.1, maxIter=100).fit(training.coalesce(1))
+    optimum = objective(theirs.coefficients.toArray(), theirs.intercept)
+    assert optimum * 0.999 <= objective(ours.weights, ours.intercept) <= optimum * 1.00001
+
+
+def test_a_forest_is_as_good_as_that_of_spark_ml(spark, training, data):
+    kind, unseen = binary.RandomForest(), points(spark, 1000, seed=11)
+    ours = binary.predict(kind, binary.fit(kind, {"trees": 50, "depth": 5}, data), unseen)
+    theirs = ml.RandomForestClassifier(numTrees=50, maxDepth=5, seed=1).fit(training).transform(unseen)
+    area = pairwise_roc_area([row.label for row in unseen.collect()], scores(ours))
+    assert area == pytest.approx(BinaryClassificationEvaluator().evaluate(theirs), abs=0.01)
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [binary.RandomForest({"trees": (2, 5), "depth": (2, 6)}), *SMALL_GRIDS[2:]],
+    ids=lambda kind: kind.name,
+)
+def test_shared_passes_give_exactly_the_models_of_separate_fits(data, kind):
+    fits = [(setting, fold) for setting in settings_of(kind.grid) for fold in (0, 1)]
+    x = np.random.default_rng(0).poisson(2.5, (200, 3)).astype(float)
+    for fit, shared in zip(fits, kind.fit_all(data, fits), strict=True):
+        assert shared(x) == pytest.approx(kind.fit_all(data, [fit])[0](x), abs=1e-12)
+
+
+def test_a_forest_depends_neither_on_row_order_nor_on_the_nodes_per_pass(training, data, monkeypatch):
+    kind, setting = binary.RandomForest(), {"trees": 3, "depth": 4}
+    one = binary.fit(kind, setting, data)
+    monkeypatch.setattr(trees, "_CELLS_PER_PASS", 400)
+    with shared_passes(training.orderBy(F.rand(1)).repartition(3)) as reordered:
+        other = binary.fit(kind, setting, reordered)
+    assert scores(binary.predict(kind, one, training)) == scores(binary.predict(kind, other, training))
 
 
-@pytest.mark.parametrize("kind", SMALL_GRIDS, ids=lambda kind: kind.name)
 @pytest.mark.parametrize("label", [0, 1])
-def test_a_single_class_is_predicted_for_everything(training, kind, label):
-    tuned = binary.tune(kind, training.where(F.col("label") == label))
-    assert tuned.tuning.scores == {}
-    assert tuples(tuned.predict(training).select("prediction").distinct()) == [(label,)]
+def test_a_single_class_is_predicted_for_everything(training, label):
+    with shared_passes(training.where(F.col("label") == label)) as one_class:
+        for kind in SMALL_GRIDS:
+            tuned = binary.tune(kind, one_class)
+            assert tuned.tuning.scores == {}
+            assert tuples(tuned.predict(training).select("prediction").distinct()) == [(label,)]
+
+
+def vector_table(spark, vectors):
+    rows = table(spark, [(vector,) for vector in np.asarray(vectors).tolist()], "x array<double>")
+    return rows.select(array_to_vector(F.col("x")).alias("tfidf")).coalesce(1)
+
+
+def test_every_row_shapes_the_topics(spark):
+    used_once_or_never = 50 * np.eye(200, 201)
+    model = bigram_features._fit_topics(vector_table(spark, used_once_or_never), topics=2)
+    *used, unused = model.topicsMatrix().toArray().sum(axis=1)
+    assert min(used) > 2 * unused
+
+
+@pytest.mark.parametrize("different", [1, 2, 40])
+def test_any_number_of_different_vectors_gets_k_means(spark, different):
+    vectors = np.random.default_rng(1).poisson(3, (different, 20)) * np.arange(different)[:, None]
+    rows = vector_table(spark, np.tile(vectors, (3, 1)))
+    if different >= 6:
+        vectors = np.array(KMeans(featuresCol="tfidf", k=6, seed=1).fit(rows).clusterCenters())
+    assert np.allclose(sorted(bigram_features._fit_centres(rows, 6)), sorted(vectors.tolist()))
 
 
 def test_saved_features_apply_to_unseen_texts(spark, tmp_path):
@@ -107,17 +172,17 @@ def test_saved_features_apply_to_unseen_texts(spark, tmp_path):
     texts = [([f"w{w}" for w in draw.integers(9, size=n % 12)],) for n in range(120)]
     counted = count_bigrams(table(spark, texts, "lemmas array<string>"))
     fitted = BigramFeatures.fit(counted, clusters=3, topics=4)
-    fitted.save(str(tmp_path / "model"))
+    fitted.save(spark, str(tmp_path / "model"))
 
     new_texts = [(["new", "pair"] * 2,), (["one"],)]
     unseen = count_bigrams(table(spark, new_texts, "lemmas array<string>"))
-    described = BigramFeatures.load(str(tmp_path / "model")).transform(unseen)
+    described = BigramFeatures.load(spark, str(tmp_path / "model")).transform(unseen)
     assert described.collect() == fitted.transform(unseen).collect()
     worded, blank = described.withColumn("main_topic", main_topic()).collect()
     counts = np.array([row.counts.toArray() for row in counted.collect()])
     weights = np.log(121 / ((counts > 0).sum(0) + 1))
     assert worded.tfidf == pytest.approx(worded.counts.toArray() * weights)
-    gaps = [math.dist(worded.tfidf, centre) ** 2 for centre in fitted.centres.clusterCenters()]
+    gaps = [math.dist(worded.tfidf, centre) ** 2 for centre in fitted.centres]
     assert (worded.cluster, worded.distance) == (np.argmin(gaps), pytest.approx(min(gaps)))
     assert (sum(worded.mixture), worded.main_topic) == (pytest.approx(1), np.argmax(worded.mixture))
     assert len(worded.features) == 20 + 3 + 4
@@ -141,17 +206,16 @@ def test_a_text_classifier_of_one_label(spark):
     assert (found.prediction, found.probabilities) == ("only", [1.0])
 
 
-def test_grammar_tokens_mark_negation_and_contrast(spark):
-    (stage,) = grammar_tokens()
-    found = stage.transform(table(spark, [("It isn't very good, but fun",)], "text string")).first()
-    assert found["_tokens"] == ["it", "not", "but", "fun", "not very", "not good", "but fun"]
+def test_grammar_factors_follow_negation_emphasis_and_contrast(spark):
+    words = F.lit("fun but not very good so bad".split())
+    assert spark.range(1).select(grammar_factors(words)).first()[0] == [0.25, 1, 1, -1, -2, 1, 2]
 
 
-def test_the_sentence_model_learns_negation(spark):
-    examples = [("good", "positive"), ("not bad.", "positive"), ("so so", "neutral")]
-    examples += [("bad!", "negative"), ("not good", "negative")]
-    model = train_sentence_model(table(spark, examples * 10, "text string, label string"))
-    texts = ["Never bad", "wasn't good", "Bad. Good!", "?", "so so"]
+def test_the_sentence_model_carries_grammar_over_to_words_it_only_saw_plain(spark, tmp_path):
+    examples = [(["good"], 3), (["bad"], 1), (["the", "pitch"], 2)] * 30
+    train_sentence_model(table(spark, examples, "words array<string>, label int"), f"{tmp_path}/m")
+    texts = ["Never bad", "not very good", "Bad. Very GOOD! The pitch", "?", "not. bad", "good but bad"]
     posts = table(spark, enumerate(texts), "n int, text string")
-    scored = score_posts_with_model(posts, ["n"], model)
-    assert [sentiment for _, sentiment in tuples(scored)] == [4, 0, 4, 2, 2]
+    scored = SentenceModel(spark, f"{tmp_path}/m").score(posts)
+    expected = [([3], 3), ([0], 0), ([1, 4, 2], 4), ([], 2), ([2, 1], 2), ([1], 1)]
+    assert [row[2:] for row in tuples(scored)] == expected
