@@ -20,7 +20,7 @@ from quillmesh.operators.vocabulary import (
 )
 from quillmesh.scratch import materialize, store
 from quillmesh.sources import filesystem
-from quillmesh.sources.files import read_whole_files
+from quillmesh.sources.files import read_whole_files, set_aside_hidden
 from quillmesh.sources.reports import headed, write_text_report
 from quillmesh.sources.tables import read_texts
 
@@ -64,6 +64,7 @@ def run_topic_report(
     report = materialize(heaviest.select("topic", "position", "term", "weight"))
     line = headed(F.concat_ws("\t", "term", "weight"), F.lit("TOPIC:"), F.col("position") == 1)
     write_text_report(report, line, ["topic", "position"], output)
+    set_aside_hidden(spark, books, output)
     return report
 
 
@@ -75,7 +76,9 @@ def load_books(
     corpus = assign_doc_ids(files, "file_path").select(
         "file_path", "doc_id", "content", F.length("content").cast("bigint").alias("n_chars")
     )
-    return store(corpus, "books", output)
+    stored = store(corpus, "books", output)
+    set_aside_hidden(spark, books, output)
+    return stored
 
 
 def book_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

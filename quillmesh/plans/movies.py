@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quillmesh.operators.lexicon import Lexicon
 from quillmesh.operators.search import SearchIndex, best_documents_per_term, search, search_once
 from quillmesh.operators.similarity import similar_documents
 from quillmesh.scratch import scratch_path
-from quillmesh.sources.files import read_document_lines, read_query_lines, well_formed
+from quillmesh.sources.files import MALFORMED, read_document_lines, read_query_lines, well_formed
 from quillmesh.sources.tables import read_texts, spread
 
 DEFAULT_PHRASE = "rewh orre thatin"
@@ -31,9 +34,15 @@ def _as_movies(df: DataFrame) -> DataFrame:
 def run_movie_search(
     spark: SparkSession, corpus: str, query_file: str, lexicon: Lexicon, k: int = 10
 ) -> DataFrame:
-    """Answer a file of queries over files of "movie id, tab, summary" lines: ``k`` movies each."""
-    plots = spread(well_formed(read_document_lines(spark, corpus)))
-    index = SearchIndex.build(plots, lexicon.stop_words)
+    """Answer a file of queries over files of "movie id, tab, summary" lines: ``k`` movies each.
+
+    Lines that do not start with an id are left out, with a warning that counts them and shows one.
+    """
+    lines = read_document_lines(spark, corpus)
+    malformed, example = lines.agg(F.count(MALFORMED), F.max(F.left(MALFORMED, F.lit(80)))).first()
+    if malformed:
+        warnings.warn(f"{malformed} lines of {corpus} start with no movie id, such as {example!r}")
+    index = SearchIndex.build(spread(well_formed(lines)), lexicon.stop_words)
     return _as_movies(search(index, read_query_lines(spark, query_file), k))
 
 

@@ -16,9 +16,9 @@ from quillmesh.graph.ranking import DAMPING, RankFlow, converged_pagerank, inlin
 from quillmesh.graph.structure import Graph, in_links
 from quillmesh.operators.joins import Lookup
 from quillmesh.operators.ordering import by_score, number_rows, number_within_groups
-from quillmesh.scratch import scratch_path
-from quillmesh.sources import filesystem, schemas
-from quillmesh.sources.files import read_csv
+from quillmesh.scratch import scratch_path, store
+from quillmesh.sources import filesystem
+from quillmesh.sources.files import read_named_columns
 from quillmesh.sources.reports import write_text_report
 from quillmesh.sources.snapshots import latest_snapshot, save_snapshot
 from quillmesh.sources.tables import read_table, write_with_quarantine
@@ -30,8 +30,8 @@ _SAVED_RANKS = "airport string, route_rank double, iteration int"
 
 
 def read_route_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read files with the header ``ORIGIN,DEST`` and a trailing comma on every line."""
-    return read_csv(spark, path, f"{schemas.FLIGHT_ROUTES}, after_comma string").drop("after_comma")
+    """Read the columns that each file's header calls ``ORIGIN`` and ``DEST``, in any order."""
+    return read_named_columns(spark, path, ["origin", "dest"])
 
 
 def _edges(routes: DataFrame) -> DataFrame:
@@ -99,6 +99,25 @@ def load_route_pairs(spark: SparkSession, routes_csv: str, output: str) -> DataF
     return accepted
 
 
+def run_traffic_report(spark: SparkSession, routes_csv: str, output: str) -> DataFrame:
+    """Count each airport's departures and arrivals, and the different airports at their other end.
+
+    ``output`` gets the ``pairs`` of airports, with flights that lack a code set aside, and the
+    table of ``airports``. Repeated flights and loops count.
+    """
+    filesystem.require_new(spark, output)
+    ends = load_route_pairs(spark, routes_csv, f"{output}/pairs").selectExpr(
+        "stack(2, origin, n_flights, 0L, dest, 0L, n_flights) AS (airport, leaving, arriving)"
+    )
+    airports = ends.groupBy("airport").agg(
+        F.sum("leaving").alias("departures"),
+        F.sum("arriving").alias("arrivals"),
+        F.count_if(F.col("leaving") > 0).alias("n_destinations"),
+        F.count_if(F.col("arriving") > 0).alias("n_origins"),
+    )
+    return store(airports, "airports", f"{output}/airports")
+
+
 def route_out_degree_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight that has an origin, with that origin's out-degree and starting rank."""
     flights = _read_edges(spark, data_dir).toDF("origin", "dest").dropna(subset="origin")

@@ -12,21 +12,21 @@ from quillmesh.operators.metrics import confusion_counts, label_metrics, roc_are
 from quillmesh.operators.sentiment import score_posts
 from quillmesh.operators.vocabulary import index_labels
 from quillmesh.sources import schemas
-from quillmesh.sources.files import MALFORMED, read_csv
+from quillmesh.sources.files import MALFORMED, line_separator_of, read_csv
 from quillmesh.sources.tables import read_table, read_texts, write_with_quarantine
 
 CROWD_LABEL, EXPERT_LABEL = "airline_sentiment", "airline_sentiment_gold"
 HASH_BUCKETS = 1000
 
 
-def read_tweet_csv(spark: SparkSession, path: str, line_separator: str = "\n") -> DataFrame:
-    """Read the 15-column tweet CSV. Values may span lines, and all come back unchanged."""
+def read_tweet_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the 15-column tweet CSV, with LF or CR LF. Values may span lines, and stay unchanged."""
     return read_csv(
         spark,
         path,
         f"{schemas.AIRLINE_TWEETS}, {MALFORMED} string",
         multi_line=True,
-        line_separator=line_separator,
+        line_separator=line_separator_of(spark, path),
         keep_empty_strings=True,
     )
 
@@ -41,12 +41,10 @@ def labelled(tweets: DataFrame) -> DataFrame:
     return with_text(tweets).where(F.col("label").isNotNull())
 
 
-def load_tweets(
-    spark: SparkSession, tweets_csv: str, output: str, line_separator: str = "\n"
-) -> DataFrame:
+def load_tweets(spark: SparkSession, tweets_csv: str, output: str) -> DataFrame:
     """Store the tweet CSV as a typed table, setting aside rows that are malformed or lack text."""
     usable = F.col("text").isNotNull() & F.col(MALFORMED).isNull()
-    tweets = read_tweet_csv(spark, tweets_csv, line_separator)
+    tweets = read_tweet_csv(spark, tweets_csv)
     accepted, _ = write_with_quarantine(tweets, usable, output)
     return accepted.drop(MALFORMED)
 

@@ -48,3 +48,21 @@ def require_new(spark: SparkSession, path: str) -> None:
         raise ValueError("the output path is empty")
     if exists(spark, path):
         raise ValueError(f"the output path already exists: {path}")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free, in one step where the file system can."""
+    system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The folders and non-empty files below ``folder`` that Spark skips because of their names."""
+    system, _ = _resolve(spark, folder)
+    found = []
+    while system.globStatus(_resolve(spark, f"{folder}/*")[1]):
+        named = system.globStatus(_resolve(spark, f"{folder}/[_.]*")[1])
+        found += [s.getPath().toString() for s in named if s.isDirectory() or s.getLen()]
+        folder += "/[^_.]*"
+    return sorted(found)

@@ -23,6 +23,7 @@ SENTIMENT_MESSAGES = """
 """
 LEXICON = "term string, is_stop boolean, pos_tag string, weight int"
 LEMMA_FORMS = "term string, word_class string, lemma string"
+RATED_SENTENCES = "sentence_id bigint, text string, sentiment int"
 
 TABLES = {
     "flight_routes": FLIGHT_ROUTES,
@@ -38,4 +39,5 @@ TABLES = {
     "sentiment_messages": SENTIMENT_MESSAGES,
     "lexicon": LEXICON,
     "lemma_forms": LEMMA_FORMS,
+    "rated_sentences": RATED_SENTENCES,
 }

@@ -130,4 +130,8 @@ ODD_ROWS = {
         (4, 1, at(4), "long", b"\x00" + message_value(3)),
         (5, 1, at(5), "empty", b""),
     ],
+    "rated_sentences": [
+        *((n, text, n % 5) for n, text in enumerate(ODD_TEXTS)),
+        *((100 + n, "Best. Match!", rating) for n, rating in enumerate([4, 3, None, -1, 5])),
+    ],
 }

@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +33,8 @@ SMALL_GRIDS = (
 
 def data_folder(scale: str) -> str:
     """The folder of the test tables at one scale, such as "sf0.01"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

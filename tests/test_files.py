@@ -31,11 +31,31 @@ def test_tweet_csv_round_trip(spark, tmp_path, line_end):
     # Two rows are made up to be corrupt: one is cut short and one has no number as its id.
     text = csv_text([header, *rows, (1, "short"), tweet("none", "text")], line_end)
     path = write_file(tmp_path / "tweets.csv", text)
-    loaded = tweets.load_tweets(spark, path, str(tmp_path / "out"), line_end)
+    loaded = tweets.load_tweets(spark, path, str(tmp_path / "out"))
     assert tuples(loaded) == rows[1:]
     assert set_aside(spark, tmp_path / "out").count() == 3
 
 
+def test_unquoted_values_lose_their_line_end_and_mixed_line_ends_are_refused(spark, tmp_path):
+    lines = ["," * 14, "1" + "," * 14 + "Eastern", "2" + "," * 14, ""]
+    write_file(tmp_path / "windows.csv", "\r\n".join(lines))
+    zones = tweets.read_tweet_csv(spark, str(tmp_path)).select("tweet_id", "user_timezone")
+    assert tuples(zones) == [(1, "Eastern"), (2, None)]
+    write_file(tmp_path / "unix.csv", "\n".join(lines))
+    with pytest.raises(ValueError, match="CR LF"):
+        tweets.read_tweet_csv(spark, str(tmp_path))
+
+
+def test_route_columns_are_found_by_name_in_each_file(shuffling_spark, tmp_path):
+    write_file(tmp_path / "in" / "1.csv", "\ufeffORIGIN,DEST,\nA,B,\nA,A,\n,B,\n")
+    write_file(tmp_path / "in" / "2 b.csv", '"Dest","A,B",ORIGIN\r\nB,"1,2",A\r\nC,,B\r\n')
+    report = routes.run_traffic_report(shuffling_spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert tuples(report) == [("A", 3, 1, 2, 1), ("B", 1, 2, 1, 1), ("C", 0, 1, 0, 1)]
+    write_file(tmp_path / "in" / "3.csv", "ORIGIN,YEAR,\nA,2024,\n")
+    with pytest.raises(ValueError, match="3.csv"):
+        routes.read_route_csv(shuffling_spark, f"{tmp_path}/in")
+
+
 def test_route_files_become_weighted_pairs(spark, tmp_path):
     write_file(tmp_path / "in" / "1.csv", "ORIGIN,DEST,\nA,B,\nA,B,\n,,\na, B ,\n")
     write_file(tmp_path / "in" / "2.csv", 'ORIGIN,DEST,\r\nA,B,\r\n"",B,\r\nORIGIN,DEST,\r\n,,\r\n')
@@ -87,6 +107,17 @@ def test_whole_files_come_back_unchanged(spark, tmp_path):
     assert files.read_whole_files(spark, f"{tmp_path}/my books/B.txt").first().content == "🙂\n\n"
 
 
+def test_books_with_hidden_names_are_listed_as_set_aside(spark, tmp_path):
+    hidden = ["_drafts", "_preface.txt", "deep/er/.notes.txt"]
+    for name in ("a.txt", "_drafts/b.txt", *hidden[1:]):
+        write_file(tmp_path / "in" / name, "text")
+    write_file(tmp_path / "in" / "_SUCCESS", "")
+    with pytest.warns(UserWarning, match="3 paths"):
+        assert books.load_books(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 1
+    listed = report_lines(tmp_path / "out" / "_set_aside")
+    assert sorted(path.partition("/in/")[2] for path in listed) == hidden
+
+
 def test_file_names_may_be_percent_encoded(spark, tmp_path):
     write_file(tmp_path / ("%5F" + quote("é: [1]")), "text")
     found = files.read_whole_files(spark, str(tmp_path), percent_encoded=True)
