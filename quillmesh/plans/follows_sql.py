@@ -85,3 +85,15 @@ FOLLOW_COMPONENT_SUMMARY = f"""
         row_number() OVER (ORDER BY count(*) DESC, component) AS position
     FROM components JOIN degrees USING (id) GROUP BY component
 """
+
+FOLLOW_INFLUENCE_REACH = f"""
+    WITH RECURSIVE reached(influencer, id, hops) USING KEY (influencer, id) AS (
+        (SELECT id, id, 0 FROM ({FOLLOW_PAGERANK}) ORDER BY round(pagerank, 9) DESC, 1 LIMIT 5)
+        UNION ALL
+        (SELECT DISTINCT frontier.influencer, src, frontier.hops + 1
+        FROM reached AS frontier JOIN follow_edges ON dst = frontier.id AND src <> ''
+        ANTI JOIN recurring.reached AS known
+            ON known.influencer = frontier.influencer AND known.id = src)
+    )
+    SELECT * FROM reached
+"""

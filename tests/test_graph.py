@@ -12,11 +12,12 @@ from quillmesh.graph import components
 from quillmesh.graph.audience import estimate_audience
 from quillmesh.graph.components import connected_components
 from quillmesh.graph.ranking import converged_pagerank, pagerank
+from quillmesh.graph.reach import reach
 from quillmesh.graph.structure import Graph
 from quillmesh.graph.triangles import estimate_triangles, triangle_counts
 from quillmesh.operators import hashing
 from quillmesh.plans.routes import route_rank
-from tests.support import table
+from tests.support import table, tuples
 
 SMALL_GRAPH = ["12", "21", "23", "31", "34", "34", "56", "77"]
 SMALL_ROUTES = ["AB", "AB", "AC", "BA", "CA", "CD", "EA"]
@@ -191,3 +192,11 @@ def test_ids_whose_hashes_clash_get_different_numbers(spark, monkeypatch):
     graph = Graph(edge_table(spark, SMALL_GRAPH))
     found = {row.id: row.component for row in connected_components(graph).collect()}
     assert found == dict(zip("1234567", "1111557", strict=True))
+
+
+def test_reach_follows_paths_of_any_length_against_the_edges(spark):
+    chain = [(str(n + 1), str(n)) for n in range(10)]
+    graph = Graph(edge_table(spark, [*chain, ("0", "0"), ("0", "x"), ("2", "0"), ("9", "10")]))
+    found = tuples(reach(graph, table(spark, [("0",), ("9",)], "id string")))
+    from_start = [("0", str(n), n - (n > 1)) for n in range(11)]
+    assert found == sorted([*from_start, ("9", "9", 0), ("9", "10", 1)])
