@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillmesh.functions.text import clean_tokens, token_counts
@@ -13,8 +13,10 @@ from quillmesh.operators.joins import Lookup
 from quillmesh.operators.ordering import by_score, top_k_per_group
 from quillmesh.operators.tfidf import WeightedCorpus
 
-_POSTINGS = "doc_id bigint, term string, tf bigint, df bigint, tfidf double, norm double"
-_TERMS = "term string, df bigint, idf double"
+_POSTINGS = "doc_id bigint, term string, tf bigint, df bigint, tfidf double, norm double, shelf int"
+_TERMS = "term string, df bigint, idf double, shelf int"
+_POSTINGS_PER_SHELF = 5_000_000
+_MAX_SHELVES = 100_000
 
 # Up to this many query terms are handed to the scan of the postings as a filter.
 _MAX_PUSHED_TERMS = 100
@@ -26,11 +28,13 @@ class SearchIndex:
 
     ``postings`` has ``doc_id``, ``term``, ``tf``, ``df``, ``tfidf`` and the document's ``norm``.
     ``terms`` has ``term``, ``df`` and ``idf``. Queries are cleaned with the same ``stop_words``.
+    In a stored index both are partitioned by ``shelf``, a hash of the term modulo ``shelves``.
     """
 
     postings: DataFrame
     terms: DataFrame
     stop_words: Collection[str]
+    shelves: int = 1
 
     @classmethod
     def build(
@@ -57,17 +61,37 @@ class SearchIndex:
     def load(cls, spark: SparkSession, path: str, stop_words: Collection[str]) -> SearchIndex:
         """Open an index that :meth:`save` wrote."""
         postings = spark.read.schema(_POSTINGS).parquet(f"{path}/postings")
-        return cls(postings, spark.read.schema(_TERMS).parquet(f"{path}/terms"), stop_words)
+        terms = spark.read.schema(_TERMS).parquet(f"{path}/terms")
+        (shelves,) = spark.read.schema("shelves int").parquet(f"{path}/layout").first()
+        return cls(postings, terms, stop_words, shelves)
 
-    def save(self, path: str) -> SearchIndex:
+    def save(self, path: str, postings_per_shelf: int = _POSTINGS_PER_SHELF) -> SearchIndex:
         """Write the index to a new path and return the stored index.
 
-        Each file is sorted by term, so a search for a few terms skips most of its pages. Files are
-        split by document, so they are of even size however common a term is.
+        A search opens only the shelves of its terms, and skips most pages of those since each file
+        is sorted by term. A shelf with a very common term is written by several tasks.
         """
-        self.postings.sortWithinPartitions("term", "doc_id").write.parquet(f"{path}/postings")
-        self.terms.sortWithinPartitions("term").write.parquet(f"{path}/terms")
-        return self.load(self.postings.sparkSession, path, self.stop_words)
+        spark, (size,) = self.terms.sparkSession, self.terms.agg(F.sum("df")).first()
+        shelves = min(1 + (size or 0) // postings_per_shelf, _MAX_SHELVES)
+        for name, rows in (("postings", self.postings), ("terms", self.terms)):
+            shelved = rows.withColumn("shelf", _shelf(shelves)).hint("rebalance", "shelf")
+            writer = shelved.sortWithinPartitions("shelf", "term").write
+            writer.partitionBy("shelf").parquet(f"{path}/{name}")
+        spark.range(1).select(F.lit(shelves).alias("shelves")).write.parquet(f"{path}/layout")
+        return self.load(spark, path, self.stop_words)
+
+    def narrowed_to(self, queries: DataFrame) -> SearchIndex:
+        """The shelves that hold any term of some ``query_text``."""
+        if self.shelves == 1:
+            return self
+        terms = queries.select(F.explode(clean_tokens("query_text", self.stop_words)).alias("term"))
+        needed = [shelf for (shelf,) in terms.select(_shelf(self.shelves)).distinct().collect()]
+        on_them = F.col("shelf").isin(needed)
+        return replace(self, postings=self.postings.where(on_them), terms=self.terms.where(on_them))
+
+
+def _shelf(shelves: int) -> Column:
+    return F.pmod(F.xxhash64("term"), shelves).cast("int")
 
 
 def _query_terms(index: SearchIndex, queries: DataFrame) -> DataFrame:
@@ -89,6 +113,7 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     Any longer query has mode "cosine" and scores by the cosine of the two weight vectors.
     The result has ``query_text``, ``position``, ``mode``, ``doc_id`` and a positive ``score``.
     """
+    index = index.narrowed_to(queries)
     wanted = Lookup(_query_terms(index, queries), "term", "df", repeated_keys=True)
     postings = index.postings.select("term", "doc_id", "tfidf", "norm")
     if wanted.totals["rows"] <= _MAX_PUSHED_TERMS:

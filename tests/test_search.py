@@ -10,7 +10,7 @@ from quillmesh.operators.search import SearchIndex, search
 from quillmesh.operators.similarity import similar_documents
 from quillmesh.plans.movies import similar_movies
 from quillmesh.plans.movies_sql import PLOT_TFIDF_INDEX
-from tests.support import data_folder, duckdb_over, executed_plan, table
+from tests.support import data_folder, duckdb_over, executed_plan, table, tuples
 
 PLOTS = [(1, "funny action action"), (2, "funny drama"), (3, "space drama drama")]
 
@@ -32,6 +32,15 @@ def test_a_stored_index_answers_both_kinds_of_query(spark, tmp_path):
     assert "PushedFilters: [In(term" in executed_plan(answers)
 
 
+def test_a_search_opens_only_the_shelves_of_its_terms(spark, tmp_path):
+    whole = index_of(spark, [(n, f"common w{n} w{n // 2}") for n in range(60)])
+    shelved = whole.save(str(tmp_path / "index"), postings_per_shelf=20)
+    queries = table(spark, [("w7",), ("w7 w30",)], "query_text string")
+    answers = search(shelved, queries)
+    assert tuples(answers) == tuples(search(whole, queries)) and shelved.shelves == 9
+    assert "PartitionFilters: [shelf" in executed_plan(answers)
+
+
 def check_neighbours(found, weights, k):
     """Require true cosines in order, that add up to 90% of those of the exact lists."""
     places = {doc: place for place, doc in enumerate(sorted({doc for doc, _ in weights}))}
@@ -82,5 +91,12 @@ def test_the_search_deepens_when_no_term_is_rare(spark):
     check_neighbours(found, weights_of(documents), k=1)
 
 
+def test_the_audit_holds_for_all_documents_when_the_budget_bites(spark):
+    draw = np.random.default_rng(5)
+    documents = [(n, " ".join(f"w{w}" for w in draw.zipf(1.3, 20) % 400)) for n in range(2500)]
+    found = similar_documents(index_of(spark, documents), k=3, probes=20).collect()
+    check_neighbours(found, weights_of(documents), k=3)
+
+
 def test_no_documents_have_no_neighbours(spark):
     assert similar_documents(index_of(spark, [])).collect() == []
