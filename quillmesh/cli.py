@@ -10,7 +10,6 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillmesh.learning.text_classifier import TextClassifier
 from quillmesh.operators.lexicon import Lexicon
 from quillmesh.plans import (
     books,
@@ -20,13 +19,14 @@ from quillmesh.plans import (
     review_models,
     reviews,
     routes,
+    sentences,
     tweet_models,
     tweets,
 )
 from quillmesh.session import build_session
 from quillmesh.sources import filesystem, schemas
 from quillmesh.streaming import archive, kafka, messages, models, monitor, search
-from quillmesh.streaming.job import DEFAULT_INTERVAL, StreamJob, read_stream
+from quillmesh.streaming.job import DEFAULT_INTERVAL, FILES_PER_BATCH, StreamJob, read_stream
 
 _SHOWN_ROWS = 1_000
 
@@ -56,7 +56,7 @@ def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 # The inputs, which have to exist.
 _INPUTS = {
-    "routes_csv": "CSV files with the header ORIGIN,DEST",
+    "routes_csv": "CSV files whose headers name ORIGIN and DEST",
     "edge_list": "text files of 'src dst' lines",
     "corpus": "text files of 'movie id, tab, summary' lines",
     "query_file": "text file with one query per line",
@@ -66,7 +66,7 @@ _INPUTS = {
     "content_file": "tab-separated review texts",
     "data_dir": "folder that holds the Parquet tables",
     "feed": "folder in which Parquet files arrive",
-    "model": "folder of a saved text classifier",
+    "model": "the folder 'model' that train-sentence-model wrote",
 }
 
 _ARGUMENTS: dict[str, dict[str, Any]] = {
@@ -74,22 +74,27 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "output": {"type": _text, "help": "output folder"},
     "state": {"type": _text, "help": "folder of the saved ranks"},
     "iterations": {"type": _count, "help": "number of iterations"},
-    "keyword": {"type": _text, "help": "the word to follow"},
+    "keyword": {"type": _text, "help": "the word, hashtag or phrase to follow"},
+    "--topics": {"nargs": "+", "required": True, "help": "words, hashtags and phrases to follow"},
     "servers": {"type": _text, "help": "Kafka bootstrap servers, as host:port"},
     "topic": {"type": _text, "help": "Kafka topic"},
     "query": {"type": _query, "help": "for example plans.follows.follow_pagerank"},
     "lexicon": {"type": _text, "help": "folder that holds lexicon.parquet"},
     "--lexicon": {"help": "folder that holds lexicon.parquet (default: English stop words only)"},
     "--output": {"help": f"store the result here instead of showing up to {_SHOWN_ROWS} rows"},
-    "--crlf": {
-        "dest": "line_separator",
-        "action": "store_const",
-        "const": "\r\n",
-        "default": "\n",
-        "help": "the lines of the CSV end in CR LF",
+    "--features": {
+        "dest": "feature_sets",
+        "nargs": "+",
+        "choices": list(review_models.FEATURE_SETS),
+        "default": ["extended"],
+        "help": "TF-IDF alone, or extended by clusters and topics; models are tuned on the first",
     },
     "--echo": {"action": "store_true", "help": "show some of each batch on the console"},
-    "--fixed-dates": {"action": "store_true", "help": "a post's creation time never changes"},
+    "--files-per-batch": {
+        "type": _count,
+        "default": FILES_PER_BATCH,
+        "help": "the most files that one batch reads (%(default)s)",
+    },
     "--interval": {"default": DEFAULT_INTERVAL, "help": "time between batches (%(default)s)"},
     "--once": {
         "dest": "interval",
@@ -118,10 +123,12 @@ def _job(job: Callable[..., object], *arguments: str) -> _Command:
 def _stream(start: Callable[..., None], feed_schema: str, *arguments: str) -> _Command:
     def run(spark: SparkSession, feed: str, output: str, interval: str | None, **rest: Any) -> None:
         job = StreamJob(spark, output, interval)
-        start(job, read_stream(spark, feed, feed_schema), **rest)
+        arriving = read_stream(spark, feed, feed_schema, rest.pop("files_per_batch"))
+        start(job, arriving, **rest)
         job.wait()
 
-    return _Command(_summary(start), run, ["feed", *arguments, *_STREAM_ARGUMENTS])
+    options = [*_STREAM_ARGUMENTS, "--files-per-batch"]
+    return _Command(_summary(start), run, ["feed", *arguments, *options])
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -171,8 +178,8 @@ def _publish_to_kafka(
     job: StreamJob, feed: DataFrame, keyword: str, lexicon: Lexicon, servers: str, topic: str
 ) -> None:
     """Score the English posts on a keyword and publish them to a Kafka topic."""
-    scored = monitor.sentiment_messages(feed, keyword, lexicon)
-    kafka.start_topic_writer(job, scored, servers, topic)
+    scored = monitor.scored_stream(job, posts.on_keyword(feed, keyword), lexicon)
+    kafka.start_topic_writer(job, monitor.sentiment_messages(scored), servers, topic)
 
 
 def _dashboard_from_kafka(
@@ -192,15 +199,16 @@ _COMMANDS = {
     "network-report": _job(follows.run_network_report, "edge_list", "output"),
     "movie-search": _job(_search_movies, "corpus", "query_file", "--output", "--lexicon"),
     "topic-report": _job(books.run_topic_report, "books", "output", "--lexicon"),
-    "tweet-report": _job(
-        tweet_models.run_sentiment_report, "tweets_csv", "output", "--lexicon", "--crlf"
-    ),
+    "tweet-report": _job(tweet_models.run_sentiment_report, "tweets_csv", "output", "--lexicon"),
     "fake-review-report": _job(
-        review_models.run_fake_review_report, "meta_file", "content_file", "output", "--lexicon"
+        review_models.run_fake_review_report,
+        *("meta_file", "content_file", "output", "--lexicon", "--features"),
     ),
+    "traffic-report": _job(routes.run_traffic_report, "routes_csv", "output"),
+    "train-sentence-model": _job(sentences.sentence_model_training, "data_dir", "output"),
     "load-routes": _job(routes.load_route_pairs, "routes_csv", "output"),
     "load-edges": _job(follows.load_follow_graph, "edge_list", "output"),
-    "load-tweets": _job(tweets.load_tweets, "tweets_csv", "output", "--crlf"),
+    "load-tweets": _job(tweets.load_tweets, "tweets_csv", "output"),
     "load-reviews": _job(reviews.load_review_tables, "meta_file", "content_file", "output"),
     "load-books": _job(books.load_books, "books", "output"),
     "backfill": _job(_backfill, "feed", "lexicon", "output"),
@@ -211,7 +219,8 @@ _COMMANDS = {
     "monitor": _stream(monitor.start_monitor, _POSTS, "keyword", "lexicon"),
     "closed-windows": _stream(monitor.start_closed_windows, _POSTS, "keyword", "lexicon"),
     "hashtags": _stream(monitor.start_hashtag_counts, _POSTS, "lexicon"),
-    "archive": _stream(archive.start_archive, _POSTS, "--fixed-dates"),
+    "track-topics": _stream(monitor.start_topic_tracking, _POSTS, "lexicon", "--topics"),
+    "archive": _stream(archive.start_archive, _POSTS),
     "classify-posts": _stream(_classify_posts, _POSTS, "data_dir", "--lexicon"),
     "score-with-model": _stream(models.start_sentence_model_scores, _POSTS, "keyword", "model"),
     "index-messages": _stream(messages.start_message_index, _MESSAGES),
@@ -246,8 +255,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "lexicon" in values:
         folder = values["lexicon"]
         values["lexicon"] = Lexicon.load(spark, folder) if folder else Lexicon.english(spark)
-    if "model" in values:
-        values["model"] = TextClassifier.load(values["model"])
     try:
         _COMMANDS[name].run(spark, **values)
     except ValueError as problem:

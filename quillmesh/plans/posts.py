@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmesh.functions.messages import NEUTRAL
-from quillmesh.functions.text import has_word
+from quillmesh.functions.text import mentions
 from quillmesh.functions.times import HALF_HOUR, window_start
 from quillmesh.operators.lexicon import Lexicon
 from quillmesh.operators.ordering import top_k_per_group
@@ -26,10 +24,8 @@ def in_language(posts: DataFrame, lang: str = "en") -> DataFrame:
 
 
 def on_keyword(posts: DataFrame, keyword: str, lang: str = "en") -> DataFrame:
-    """The posts of one language that have ``keyword`` as a whole word, in any case."""
-    if not re.fullmatch(r"\w+", keyword):
-        raise ValueError(f"the keyword must be a single word, not {keyword!r}")
-    return in_language(posts, lang).where(has_word("text", keyword))
+    """The posts of one language that mention a word, a hashtag, or all terms of a phrase."""
+    return in_language(posts, lang).where(mentions("text", keyword))
 
 
 def first_deliveries(posts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillmesh.session import is_local, session_like
+from quillmesh.session import is_local, with_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -66,14 +66,9 @@ def store_and_release(df: DataFrame, purpose: str) -> DataFrame:
     They otherwise stay until the next garbage collection, so that the large shuffles of a job
     with several steps would all be on the executors' disks at once.
     """
-    spark, view = df.sparkSession, f"handover_{uuid.uuid4().hex}"
-    path, views = scratch_path(spark, purpose), spark.conf.get("spark.sql.globalTempDatabase")
-    df.createGlobalTempView(view)
-    try:
-        session_like(spark, _RELEASE_SHUFFLES).table(f"{views}.{view}").write.parquet(path)
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-    return spark.read.schema(df.schema).parquet(path)
+    path = scratch_path(df.sparkSession, purpose)
+    with_settings(df, _RELEASE_SHUFFLES).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def refresh_statistics(df: DataFrame, iteration: int) -> DataFrame:

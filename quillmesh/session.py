@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,7 +24,7 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _CONCURRENT_JOBS = 8
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
@@ -46,28 +46,22 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a join or grouping starts out with."""
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-@contextmanager
-def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Change the session's shuffle partitions for a moment. A stream started in it keeps them."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
-
-def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session of its own, equal to ``spark`` but for ``settings``, which ``spark`` never sees."""
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in a session of its own, so that no other query sees ``settings``."""
+    spark, view = df.sparkSession, f"handover_{uuid.uuid4().hex}"
     own = spark.newSession()
     inherited = own.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(key) != value:
             own.conf.set(key, value)
-    return own
+    df.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def is_local(spark: SparkSession) -> bool:

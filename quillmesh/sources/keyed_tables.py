@@ -6,8 +6,11 @@ their cost follows the size of the batch rather than that of the table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +18,13 @@ from pyspark.sql.types import StructType
 
 from quillmesh.operators.ordering import top_k_per_group
 from quillmesh.sources import filesystem
-from quillmesh.sources.tables import empty_table, read_if_present
+from quillmesh.sources.snapshots import build_once, latest_snapshot
+from quillmesh.sources.tables import empty_table
 
 VERSION = "row_version"
 
 _MAX_LISTED_PARTITIONS = 32
+_COMPACTED_TOGETHER = 8
 
 # By default files are published when the whole write ends, together with any that a crashed write
 # left behind, which would double rows on a replay. This makes each task publish its own.
@@ -71,56 +76,92 @@ def append_new_rows(
 class UpsertTable:
     """A table in which a row replaces any older version with the same key.
 
-    Rows are appended with a version number, and :meth:`read` shows the newest of each key.
-    The ``partition_by`` columns must be part of the key, so filters on them skip whole folders.
+    Versions are numbered from 0 without gaps, like the batches of a stream, and each is stored as a
+    snapshot. Whenever eight snapshots of one size are complete they are compacted into one, sorted
+    by key and without the replaced rows. A reader thus opens a logarithmic number of snapshots, and
+    a lookup only those files of the compacted ones whose range of the first key column it touches.
     One job writes the table at a time.
     """
 
     path: str
     schema: str
     key: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
+
+    def has_version(self, spark: SparkSession, version: int) -> bool:
+        """Whether a version has been stored completely."""
+        return self._snapshots(spark, version + 1)[1] > version
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store ``rows``, one per key. Storing them again as the same version changes nothing."""
-        versioned = rows.select(*self._columns(), F.lit(version).cast("bigint").alias(VERSION))
-        append_rows(versioned, self.path, self.partition_by)
+        """Store ``rows``, one per key. Storing a version again changes nothing."""
+        spark = rows.sparkSession
+        _, stored = self._snapshots(spark, version + 1)
+        if stored < version:
+            raise ValueError(f"version {stored} of {self.path} must be stored before {version}")
+        if stored == version:
+            versioned = rows.select(*self._columns(), F.lit(version).cast("bigint").alias(VERSION))
+            writer, folder = versioned.hint("rebalance").write, f"{self.path}/1/{version}"
+            build_once(spark, folder, lambda path: writer.parquet(f"{path}/rows"))
+        span = _COMPACTED_TOGETHER
+        while (version + 1) % span == 0:
+            first = version + 1 - span
+            compact = partial(self._compact, spark, range(first, version + 1))
+            build_once(spark, f"{self.path}/{span}/{first}", compact)
+            span *= _COMPACTED_TOGETHER
 
     def upsert_changes(self, rows: DataFrame) -> None:
         """Store, as the next version, only those ``rows`` that the table does not show already."""
         spark = rows.sparkSession
-        (newest,) = self._history(spark).agg(F.max(VERSION)).first()
-        if newest is None:
-            self.upsert(rows, 0)
-        else:
-            self.upsert(rows.select(*self._columns()).subtract(self.read(spark)), newest + 1)
+        changed = rows.select(*self._columns()).subtract(self.read(spark))
+        self.upsert(changed, self._snapshots(spark)[1])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        return self._newest(self._history(spark)).select(*self._columns())
+        paths = [f"{path}/rows" for path in self._snapshots(spark)[0].values()]
+        return self._newest(self._rows(spark, paths)).drop(VERSION)
 
     def look_up(self, keys: DataFrame, before_version: int) -> DataFrame:
         """The rows of some distinct ``keys`` as they were before a version was stored."""
-        column = [*self.partition_by, *self.key][0]
-        nearby = read_near(keys, self.path, self._stored_schema(), column)
-        earlier = nearby.where(F.col(VERSION) < before_version)
-        wanted = earlier.join(keys, list(self.key), "left_semi")
-        return self._newest(wanted).select(*self._columns())
-
-    def compact_to(self, spark: SparkSession, path: str) -> UpsertTable:
-        """Copy the table to a new path without the rows that were replaced."""
-        current = self._newest(self._history(spark)).hint("rebalance", *self.partition_by)
-        current.write.partitionBy(*self.partition_by).parquet(path)
-        return replace(self, path=path)
+        spark, column = keys.sparkSession, F.col(self.key[0])
+        snapshots, _ = self._snapshots(spark, before_version)
+        if not snapshots:
+            return empty_table(spark, self.schema)
+        lowest, highest = keys.agg(F.min(column), F.max(column)).first()
+        paths = [f"{path}/rows" for versions, path in snapshots.items() if len(versions) == 1]
+        if lists := [f"{path}/files" for versions, path in snapshots.items() if len(versions) > 1]:
+            overlaps = (F.col("lowest") <= highest) & (F.col("highest") >= lowest)
+            paths += [unquote(row.file) for row in spark.read.parquet(*lists).where(overlaps).collect()]
+        nearby = self._rows(spark, paths).where(column.between(lowest, highest))
+        return self._newest(nearby.join(keys, list(self.key), "left_semi")).select(*self._columns())
+
+    def _snapshots(self, spark: SparkSession, before: float = math.inf) -> tuple[dict[range, str], int]:
+        """The fewest snapshots that cover the stored versions ``before`` one, and the next version.
+
+        They are found by name, so the ones that were compacted are not even listed.
+        """
+        spans = [int(folder.rpartition("/")[2]) for folder in filesystem.glob(spark, f"{self.path}/*")]
+        found, first = {}, 0
+        for span in sorted(spans, reverse=True):
+            while first + span <= before and (
+                snapshot := latest_snapshot(spark, f"{self.path}/{span}/{first}")
+            ):
+                found[range(first, first + span)] = snapshot.path
+                first += span
+        return found, first
+
+    def _compact(self, spark: SparkSession, versions: range, path: str) -> None:
+        snapshots, _ = self._snapshots(spark, versions.stop)
+        parts = [f"{part}/rows" for covered, part in snapshots.items() if covered.start in versions]
+        self._newest(self._rows(spark, parts)).orderBy(*self.key).write.parquet(f"{path}/rows")
+        files = self._rows(spark, [f"{path}/rows"]).groupBy(F.col("_metadata.file_path").alias("file"))
+        bounds = files.agg(F.min(self.key[0]).alias("lowest"), F.max(self.key[0]).alias("highest"))
+        bounds.write.parquet(f"{path}/files")
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, {VERSION} bigint"
-
-    def _history(self, spark: SparkSession) -> DataFrame:
-        return read_if_present(spark, self.path, self._stored_schema())
+    def _rows(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, {VERSION} bigint"
+        return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
     def _newest(self, history: DataFrame) -> DataFrame:
         return top_k_per_group(history, self.key, [F.desc(VERSION)], 1, "_age").drop("_age")

@@ -7,6 +7,8 @@ delivery of a stored post turns up, it is appended too, and the stored one is li
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,44 +16,45 @@ from quillmesh.functions.times import utc_date
 from quillmesh.plans.posts import first_deliveries
 from quillmesh.scratch import measure
 from quillmesh.sources import schemas
-from quillmesh.sources.keyed_tables import append_rows, read_near
+from quillmesh.sources.keyed_tables import UpsertTable, append_new_rows, append_rows
 from quillmesh.streaming.job import StreamJob, stream_table
 
-POSTS, SUPERSEDED = "posts", "superseded"
+POSTS, IDS, SUPERSEDED = "posts", "ids", "superseded"
 
 _POST = f"{schemas.LIVE_POSTS}, post_date date"
 _DELIVERY = "post_id bigint, received_at timestamp"
 
 
-def _merge(job: StreamJob, deliveries: DataFrame, search_by: str) -> None:
-    """Merge deliveries into the archive by ``post_id``. Merging them again changes nothing."""
-    batch = deliveries.withColumn("post_date", utc_date("created_at"))
-    known = (
-        read_near(batch, job.path(POSTS), _POST, search_by)
-        .join(batch.select("post_id").distinct(), "post_id", "left_semi")
-        .groupBy("post_id")
-        .agg(F.min("received_at").alias("stored_at"))
-    )
+def archived_ids(job: StreamJob) -> UpsertTable:
+    """When each archived ``post_id`` was received. A batch reads only its own range of ids."""
+    return UpsertTable(job.path(IDS), _DELIVERY, key=("post_id",))
+
+
+def _merge(job: StreamJob, deliveries: DataFrame, batch_id: int) -> None:
+    """Merge a batch into the archive by ``post_id``. Merging it again changes nothing."""
+    ids, batch = archived_ids(job), deliveries.withColumn("post_date", utc_date("created_at"))
+    known = ids.look_up(batch.select("post_id").distinct(), batch_id).toDF("post_id", "stored_at")
     is_earliest = F.col("stored_at").isNull() | (F.col("received_at") < F.col("stored_at"))
     winners, totals = measure(
         first_deliveries(batch).join(known, "post_id", "left").where(is_earliest),
         replacing=F.count("stored_at"),
     )
-    # Once the winners are stored a replay no longer sees what they replace, so that goes first.
+    # The ids go first, so only a batch that finds its own ids can have stored any posts before.
+    is_replay = ids.has_version(job.spark, batch_id)
+    ids.upsert(winners, batch_id)
     if totals["replacing"]:
         replaced = winners.select("post_id", F.col("stored_at").alias("received_at")).dropna()
         append_rows(replaced, job.path(SUPERSEDED))
-    append_rows(winners.drop("stored_at"), job.path(POSTS), ["post_date"])
-
+    posts = winners.drop("stored_at")
+    if is_replay:
+        append_new_rows(posts, job.path(POSTS), ["post_id", "received_at"], ["post_date"])
+    else:
+        append_rows(posts, job.path(POSTS), ["post_date"])
 
-def start_archive(job: StreamJob, posts: DataFrame, fixed_dates: bool = False) -> None:
-    """Archive a stream of posts, each once. No post is dropped for being late.
 
-    A batch is checked against the stored posts in its range of ids. If the feed is known never to
-    change a post's ``created_at``, set ``fixed_dates`` and only the batch's own days are read.
-    """
-    search_by = "post_date" if fixed_dates else "post_id"
-    job.for_each_batch(posts, POSTS, lambda batch, _: _merge(job, batch, search_by))
+def start_archive(job: StreamJob, posts: DataFrame) -> None:
+    """Archive a stream of posts, each once. No post is dropped for being late."""
+    job.for_each_batch(posts, POSTS, partial(_merge, job))
 
 
 def read_archive(job: StreamJob) -> DataFrame:

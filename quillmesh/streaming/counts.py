@@ -41,7 +41,6 @@ class RunningCounts:
             job.path(_COUNTS),
             f"window_start timestamp, {by}, n bigint, hour int",
             key=("hour", "window_start", *self._by),
-            partition_by=("hour",),
         )
 
     def start(self, rows: DataFrame, time: str) -> None:

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import nullcontext
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from quillmesh.scratch import scratch_path
-from quillmesh.session import shuffling_into
+from quillmesh.session import SHUFFLE_PARTITIONS, with_settings
 from quillmesh.sources import filesystem
 from quillmesh.sources.schemas import TABLES
-from quillmesh.sources.tables import read_if_present
+from quillmesh.sources.tables import empty_table, read_if_present
 
 DEFAULT_INTERVAL = "5 seconds"
+FILES_PER_BATCH = 1_000
+
+# By default Spark ignores a file that was modified over a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files that are in a folder or arrive there later."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The rows of the Parquet files that are in a folder or arrive there later, however old.
+
+    A backlog is worked off in batches of at most ``files_per_batch`` files.
+    """
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
+    )
     return reader.parquet(path)
 
 
@@ -61,10 +68,44 @@ class StreamJob:
         """Where a stage keeps its table."""
         return f"{self._output}/{stage}"
 
-    def append(self, rows: DataFrame, stage: str, state_partitions: int | None = None) -> None:
-        """Start a stage that appends ``rows`` to its table exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", self.path(stage))
-        self.start(writer, stage, state_partitions)
+    def append(
+        self,
+        rows: DataFrame,
+        stage: str,
+        state_partitions: int | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Start a stage that appends ``rows`` to its table exactly once.
+
+        A stage with state commits one store per shuffle partition in every batch. Give it a few
+        ``state_partitions`` if the state is small, rather than the thousands of a large cluster.
+        """
+        if state_partitions:
+            rows = with_settings(rows, {SHUFFLE_PARTITIONS: str(state_partitions)})
+        writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+        self.start(writer.option("path", self.path(stage)), stage)
+
+    def mapped(
+        self, rows: DataFrame, stage: str, work: Callable[[DataFrame], DataFrame], in_row: bool
+    ) -> DataFrame:
+        """The stream of ``work(rows)``.
+
+        Unless the work is done ``in_row``, it runs batch by batch as a stage of its own, where it
+        may join and group. Each batch's result appears in one step, so a replay adds nothing twice.
+        """
+        if in_row:
+            return work(rows)
+
+        def publish(batch: DataFrame, number: int) -> None:
+            path = f"{self.path(stage)}/batch-{number}"
+            if not filesystem.exists(self.spark, path):
+                unfinished = f"{self._output}/unfinished/{uuid.uuid4().hex}"
+                work(batch).write.parquet(unfinished)
+                filesystem.rename(self.spark, unfinished, path)
+
+        results = self.follow(stage, work(empty_table(self.spark, rows.schema)).schema)
+        self.for_each_batch(rows, stage, publish)
+        return results
 
     def for_each_batch(
         self, rows: DataFrame, stage: str, write: Callable[[DataFrame, int], None]
@@ -75,18 +116,11 @@ class StreamJob:
         """
         self.start(rows.writeStream.foreachBatch(write), stage)
 
-    def start(
-        self, writer: DataStreamWriter, stage: str, state_partitions: int | None = None
-    ) -> None:
-        """Start a stage with any other sink.
-
-        A stage with state commits one store per shuffle partition in every batch. Give it a few
-        ``state_partitions`` if the state is small, rather than the thousands of a large cluster.
-        """
+    def start(self, writer: DataStreamWriter, stage: str) -> None:
+        """Start a stage with any other sink."""
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self._output}/checkpoints/{stage}")
-        with shuffling_into(self.spark, state_partitions) if state_partitions else nullcontext():
-            query = writer.trigger(**trigger).start()
+        query = writer.trigger(**trigger).start()
         if self._interval:
             self._running.append(query)
         else:

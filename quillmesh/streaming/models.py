@@ -6,15 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillmesh.functions.times import epoch_hour
-from quillmesh.learning.sentence_model import score_posts_with_model, train_sentence_model
+from quillmesh.learning.sentence_model import SentenceModel
 from quillmesh.learning.text_classifier import TextClassifier
 from quillmesh.operators.lexicon import Lexicon
+from quillmesh.plans import sentences
 from quillmesh.plans.posts import DEFAULT_KEYWORD, in_language, on_keyword
 from quillmesh.plans.tweet_models import train_basic_model
 from quillmesh.plans.tweets import labelled
-from quillmesh.scratch import materialize
-from quillmesh.sources.keyed_tables import append_new_rows
+from quillmesh.scratch import scratch_path
 from quillmesh.sources.snapshots import build_once
 from quillmesh.sources.tables import read_texts
 from quillmesh.streaming.job import StreamJob, stream_table
@@ -24,7 +23,10 @@ MODEL, PREDICTIONS, SCORES = "model", "predictions", "scores"
 _PREDICTION = """
     post_id bigint, received_at timestamp, text string, prediction string, probability double
 """
-_SCORE = "post_id bigint, created_at timestamp, received_at timestamp, sentiment int, hour int"
+_SCORE = """
+    post_id bigint, created_at timestamp, received_at timestamp, text string,
+    sentence_scores array<int>, sentiment int
+"""
 
 
 def job_model(job: StreamJob, train: Callable[[], TextClassifier]) -> TextClassifier:
@@ -53,22 +55,23 @@ def read_predictions(job: StreamJob) -> DataFrame:
     return job.read(PREDICTIONS, _PREDICTION)
 
 
-def start_sentence_model_scores(
-    job: StreamJob, posts: DataFrame, keyword: str, model: TextClassifier
-) -> None:
-    """Store the highest sentence score of each distinct delivery of a post on a keyword."""
+def start_sentence_model_scores(job: StreamJob, posts: DataFrame, keyword: str, model: str) -> None:
+    """Append every delivery of an English post on a keyword, scored by a saved sentence model.
+
+    The job's first start takes a copy of the folder ``model``, so a restart scores as before.
+    """
 
-    def score(batch: DataFrame, _: int) -> None:
-        scores = score_posts_with_model(batch, ["post_id", "created_at", "received_at"], model)
-        hourly = materialize(scores.withColumn("hour", epoch_hour("received_at")))
-        append_new_rows(hourly, job.path(SCORES), ["post_id", "received_at"], ["hour"])
+    def copy(path: str) -> None:
+        job.spark.read.parquet(model).write.parquet(path)
 
-    job.for_each_batch(on_keyword(posts, keyword), SCORES, score)
+    saved = SentenceModel(job.spark, build_once(job.spark, job.path(MODEL), copy))
+    wanted = on_keyword(posts, keyword).drop("lang")
+    job.append(job.mapped(wanted, "scored", saved.score, saved.weights.is_broadcast), SCORES)
 
 
 def read_sentence_model_scores(job: StreamJob) -> DataFrame:
     """What :func:`start_sentence_model_scores` has stored."""
-    return job.read(SCORES, _SCORE).drop("hour")
+    return job.read(SCORES, _SCORE)
 
 
 def stream_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +83,16 @@ def stream_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_pretrained_sentiment(
-    spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD
+    spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD, model: str | None = None
 ) -> DataFrame:
-    """The whole feed's English posts on a keyword, scored 0 to 4 by a saved sentence model.
+    """The whole feed's English posts on a keyword, each with its highest sentence score, 0 to 4.
 
-    The library ships no model. This one is trained beforehand on the labelled ``airline_tweets``.
+    With a saved ``model`` only the feed is read. Without one, the training job runs first.
     """
+    if model is None:
+        training = scratch_path(spark, "sentence-model")
+        sentences.sentence_model_training(spark, data_dir, training)
+        model = f"{training}/{sentences.MODEL}"
     job = StreamJob.catch_up_once(spark, "sentence-model-scores")
-    tweets = labelled(read_texts(spark, data_dir, "airline_tweets"))
-    model = job_model(job, lambda: train_sentence_model(tweets))
     start_sentence_model_scores(job, stream_table(spark, data_dir, "live_posts"), keyword, model)
     return read_sentence_model_scores(job)

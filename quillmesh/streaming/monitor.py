@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmesh.functions.messages import decode_sentiment, encode_sentiment
-from quillmesh.functions.text import hashtags
+from quillmesh.functions.text import hashtags, mentions
+from quillmesh.functions.times import utc_date
 from quillmesh.operators.lexicon import Lexicon
 from quillmesh.operators.sentiment import score_posts, score_sentences
 from quillmesh.plans.posts import DEFAULT_KEYWORD, in_language, on_keyword
@@ -20,13 +24,22 @@ MATCH = "post_id bigint, created_at timestamp, received_at timestamp, text strin
 SENTENCE = "post_id bigint, received_at timestamp, sentence_no int, n_words int, sentiment int"
 MESSAGE = "post_id bigint, created_at timestamp, msg_key string, msg_value binary"
 RECORD = "post_id bigint, created_at timestamp, text string, sentiment int"
+TOPIC_MESSAGE = f"topic string, {MESSAGE}"
 
 LATENESS = "10 minutes"
+DEFAULT_TOPICS = ("cricket", "#Cricket", "good cricket", "bad #cricket")
 
 # Posts are counted before the shuffle, and the open windows hold about ten counts in all.
 _OPEN_WINDOW_PARTITIONS = 4
 
 
+def scored_stream(
+    job: StreamJob, posts: DataFrame, lexicon: Lexicon, score: Callable[..., DataFrame] = score_posts
+) -> DataFrame:
+    """Apply ``score`` to a stream, with a join per batch if the lexicon is too large to broadcast."""
+    return job.mapped(posts, "scored", partial(score, lexicon=lexicon), lexicon.weights.is_broadcast)
+
+
 def start_keyword_filter(job: StreamJob, posts: DataFrame, keyword: str) -> None:
     """Append every delivery of an English post on a keyword."""
     job.append(on_keyword(posts, keyword).drop("lang"), MATCHES)
@@ -35,13 +48,14 @@ def start_keyword_filter(job: StreamJob, posts: DataFrame, keyword: str) -> None
 def start_sentence_scores(job: StreamJob, posts: DataFrame, lexicon: Lexicon) -> None:
     """Append every sentence of English posts, scored 0 (very negative) to 4 (very positive)."""
     numbered = F.transform("sentences", lambda it, place: it.withField("sentence_no", place + 1))
-    scored = score_sentences(in_language(posts), lexicon)
+    scored = scored_stream(job, in_language(posts), lexicon, score_sentences)
     job.append(scored.select("post_id", "received_at", F.inline(numbered)), SENTENCES)
 
 
-def sentiment_messages(posts: DataFrame, keyword: str, lexicon: Lexicon) -> DataFrame:
-    """One message per English post on a keyword: its text as key, its sentiment as value."""
-    return score_posts(on_keyword(posts, keyword), lexicon).select(
+def sentiment_messages(scored: DataFrame, *carried: str) -> DataFrame:
+    """One message per scored post: its text as key, its sentiment as value."""
+    return scored.select(
+        *carried,
         "post_id",
         "created_at",
         F.col("text").alias("msg_key"),
@@ -62,7 +76,7 @@ def start_publisher(
 
     The folder ``messages`` stands in for a topic. ``echo`` also shows the start of each batch.
     """
-    job.append(sentiment_messages(posts, keyword, lexicon), MESSAGES)
+    job.append(sentiment_messages(scored_stream(job, on_keyword(posts, keyword), lexicon)), MESSAGES)
     if echo:
         published = decode_messages(job.follow(MESSAGES, MESSAGE)).select("sentiment", "text")
         job.start(published.writeStream.foreachBatch(lambda rows, _: rows.show(20, 100)), "echo")
@@ -71,10 +85,13 @@ def start_publisher(
 def start_monitor(job: StreamJob, posts: DataFrame, keyword: str, lexicon: Lexicon) -> None:
     """Follow the sentiment on a keyword from the feed to its counts per half hour.
 
-    Three stages publish ``messages``, store them decoded as ``records``, and keep their ``counts``.
+    Three stages publish ``messages``, store them decoded as ``records`` by ``post_date``, and
+    keep their ``counts``.
     """
     start_publisher(job, posts, keyword, lexicon)
-    job.append(decode_messages(job.follow(MESSAGES, MESSAGE)), RECORDS)
+    records = decode_messages(job.follow(MESSAGES, MESSAGE))
+    dated = records.withColumn("post_date", utc_date("created_at"))
+    job.append(dated, RECORDS, partition_by=["post_date"])
     sentiment_counts(job).start(job.follow(RECORDS, RECORD), "created_at")
 
 
@@ -82,7 +99,7 @@ def start_closed_windows(
     job: StreamJob, posts: DataFrame, keyword: str, lexicon: Lexicon, lateness: str = LATENESS
 ) -> None:
     """Append each half hour's final sentiment counts, after waiting for late posts."""
-    scored = score_posts(on_keyword(posts, keyword), lexicon)
+    scored = scored_stream(job, on_keyword(posts, keyword), lexicon)
     counts = closed_window_counts(scored, "created_at", ["sentiment"], lateness)
     job.append(counts, CLOSED_WINDOWS, _OPEN_WINDOW_PARTITIONS)
 
@@ -99,9 +116,33 @@ def hashtag_counts(job: StreamJob) -> RunningCounts:
 
 def start_hashtag_counts(job: StreamJob, posts: DataFrame, lexicon: Lexicon) -> None:
     """Count every English post once for each distinct hashtag in it."""
-    scored = score_posts(in_language(posts).where(F.col("text").contains("#")), lexicon)
-    mentions = scored.withColumn("hashtag", F.explode(hashtags("text")))
-    hashtag_counts(job).start(mentions, "created_at")
+    scored = scored_stream(job, in_language(posts).where(F.col("text").contains("#")), lexicon)
+    tagged = scored.withColumn("hashtag", F.explode(hashtags("text")))
+    hashtag_counts(job).start(tagged, "created_at")
+
+
+def topic_counts(job: StreamJob) -> RunningCounts:
+    """A job's table of posts per half hour, topic and sentiment."""
+    return RunningCounts(job, "topic string, sentiment int")
+
+
+def start_topic_tracking(
+    job: StreamJob, posts: DataFrame, topics: Sequence[str], lexicon: Lexicon
+) -> None:
+    """Follow a watch list of words, hashtags and phrases, with messages and counts for each.
+
+    The feed is read once, and a post is scored once however many ``topics`` it mentions. It is then
+    published in ``messages`` and counted in ``counts`` under each of them.
+    """
+    if not topics:
+        raise ValueError("the watch list is empty")
+    matches = (F.when(mentions("text", topic), F.lit(topic)) for topic in dict.fromkeys(topics))
+    watched = in_language(posts).withColumn("topics", F.array_compact(F.array(*matches)))
+    scored = scored_stream(job, watched.where(F.size("topics") > 0), lexicon)
+    job.append(sentiment_messages(scored.withColumn("topic", F.explode("topics")), "topic"), MESSAGES)
+    published = job.follow(MESSAGES, TOPIC_MESSAGE)
+    decoded = published.withColumn("sentiment", decode_sentiment("msg_value"))
+    topic_counts(job).start(decoded, "created_at")
 
 
 def stream_keyword_filter(
@@ -147,3 +188,13 @@ def stream_hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = stream_table(spark, data_dir, "live_posts")
     start_hashtag_counts(job, posts, Lexicon.load(spark, data_dir))
     return hashtag_counts(job).read().select("hashtag", "window_start", "sentiment", "n")
+
+
+def stream_topic_tracking(
+    spark: SparkSession, data_dir: str, topics: Sequence[str] = DEFAULT_TOPICS
+) -> DataFrame:
+    """The posts per watched topic, half hour and sentiment, after the whole feed has been read."""
+    job = StreamJob.catch_up_once(spark, "topics")
+    posts = stream_table(spark, data_dir, "live_posts")
+    start_topic_tracking(job, posts, topics, Lexicon.load(spark, data_dir))
+    return topic_counts(job).read().select("topic", "window_start", "sentiment", "n")

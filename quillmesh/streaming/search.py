@@ -68,9 +68,9 @@ def start_query_answers(
     path = build_once(
         job.spark, job.path(INDEX), lambda new: SearchIndex.build(plots, stop_words).save(new)
     )
+    index = SearchIndex.load(job.spark, path, stop_words)
 
     def answer(batch: DataFrame, _: int) -> None:
-        index = SearchIndex.load(batch.sparkSession, path, stop_words)
         hits = materialize(search(index, batch, k)).withColumnRenamed("doc_id", "movie_id")
         answers = batch.join(hits, "query_text").select("line_no", "position", "movie_id", "score")
         append_new_rows(answers, job.path(ANSWERS), ["line_no", "position"])

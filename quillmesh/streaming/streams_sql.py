@@ -4,6 +4,7 @@ from quillmesh.functions.messages import SENTIMENT_NAMES
 from quillmesh.plans.movies_sql import PLOT_INDEX, answers_to
 from quillmesh.plans.posts_sql import ENGLISH_POSTS, FIRST_DELIVERIES, KEYWORD_POSTS
 from quillmesh.plans.text_sql import WORD, half_hour, sentiment_of
+from quillmesh.streaming.monitor import DEFAULT_TOPICS
 
 STREAM_MESSAGE_INDEX = """
     SELECT DISTINCT partition_no, msg_offset, appended_at, msg_key AS text,
@@ -56,3 +57,13 @@ STREAM_SEARCH_QUERIES = f"""
     WITH {PLOT_INDEX}, {answers_to("SELECT query_text FROM search_queries", "movie_id")}
     SELECT line_no, position, movie_id, score FROM search_queries JOIN answers USING (query_text)
 """
+
+STREAM_TOPIC_TRACKING = f"""
+    WITH {sentiment_of(ENGLISH_POSTS)}
+    SELECT topic, {half_hour("created_at")} AS window_start, sentiment, count(*) AS n
+    FROM (SELECT *, unnest({list(DEFAULT_TOPICS)}) AS topic FROM scored)
+    WHERE list_has_all(
+        regexp_extract_all(lower(text), '{WORD}') || regexp_extract_all(lower(text), '#{WORD}'),
+        string_split(lower(topic), ' '))
+    GROUP BY ALL
+"""

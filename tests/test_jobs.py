@@ -29,7 +29,9 @@ ROUTE_CSV = "ORIGIN,DEST,\nA,B,\nA,B,\nA,C,\nB,A,\nC,A,\nC,D,\nE,A,\n"
         ["tweet-report", "{here}"],
         ["fake-review-report", "{here}", "{new}"],
         ["publish", "{here}", "{tables}", "{new}"],
-        ["publish", "{here}", "two words", "{tables}", "{new}"],
+        ["publish", "{here}", "no word!", "{tables}", "{new}"],
+        ["track-topics", "{here}", "{tables}", "{new}"],
+        ["fake-review-report", "{here}", "{here}", "{new}", "--features", "other"],
         ["query", "plans.routes.nothing", "{tables}"],
         ["query", "plans.routes.route_rank", "{tables}"],
     ],
@@ -125,3 +127,10 @@ def test_a_stream_can_be_run_once(spark, odd_tables, tmp_path, capsys):
     main(["publish", feed, "cricket", odd_tables, str(tmp_path), "--once", "--echo"])
     assert spark.read.parquet(str(tmp_path / "messages")).count() == 6
     assert "CRICKET! not good" in capsys.readouterr().out
+
+
+def test_a_model_that_one_command_saves_is_used_by_another(spark, odd_tables, tmp_path):
+    main(["train-sentence-model", odd_tables, f"{tmp_path}/trained"])
+    feed, model = f"{odd_tables}/live_posts.*", f"{tmp_path}/trained/model"
+    main(["score-with-model", feed, "cricket", model, f"{tmp_path}/out", "--once"])
+    assert spark.read.parquet(f"{tmp_path}/out/scores").count() == 6

@@ -1,17 +1,25 @@
 """The queries that sample or learn: what must hold of their results, and held-out quality."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from quillmesh.learning.binary import MODEL_KINDS
 from quillmesh.operators.lexicon import Lexicon
-from quillmesh.plans import review_models, reviews, tweet_models, tweets
+from quillmesh.operators.sampling import split_role
+from quillmesh.plans import review_models, reviews, sentences, tweet_models, tweets
 from quillmesh.plans.reviews_sql import REVIEW_LABEL_JOIN, REVIEW_LEMMAS
 from quillmesh.plans.tweets_sql import TWEET_TOKENS
 from quillmesh.streaming import models
-from quillmesh.streaming.streams_sql import STREAM_SENTIMENT_PUBLISH
+from quillmesh.streaming.streams_sql import (
+    STREAM_KEYWORD_FILTER,
+    STREAM_SENTENCE_SENTIMENT,
+    STREAM_SENTIMENT_PUBLISH,
+)
 from tests.support import (
     SMALL_GRIDS,
     data_folder,
@@ -19,6 +27,7 @@ from tests.support import (
     pairwise_roc_area,
     report_lines,
     started,
+    tuples,
     write_file,
 )
 
@@ -39,6 +48,7 @@ BATCH_QUERIES = (
     review_models.fake_review_naive_bayes,
     review_models.fake_review_screening,
     review_models.review_roc_curve_estimate,
+    sentences.sentence_model_training,
 )
 STREAM_QUERIES = (models.stream_model_sentiment, models.stream_pretrained_sentiment)
 QUERIES = BATCH_QUERIES + STREAM_QUERIES
@@ -164,7 +174,11 @@ def test_review_features(result, labelled):
     counts = np.stack(found.counts)
     assert list(counts.sum(1)) == list(found.n_bigrams)
     weights = np.log((len(found) + 1) / ((counts > 0).sum(0) + 1))
-    assert np.allclose(np.stack(found.tfidf), counts * weights)
+    vectors, mixtures = np.stack(found.tfidf), np.stack(found.mixture)
+    assert np.allclose(vectors, counts * weights)
+    means = np.stack([vectors[found.cluster == number].mean(0) for number in range(6)])
+    assert (np.linalg.norm(vectors[:, None] - means, axis=2).argmin(1) == found.cluster).mean() >= 0.9
+    assert mixtures.shape[1] == 10 and mixtures.sum(1) == pytest.approx(vectors.any(1).astype(float))
 
 
 def test_a_tuned_review_classifier_works_on_held_out_reviews(result, labelled):
@@ -210,23 +224,96 @@ def test_saved_models_agree_with_the_word_weights_on_the_feed(result, sql):
     classified = result(models.stream_model_sentiment).merge(weighed)
     is_positive = classified.prediction == "positive"
     assert is_positive[classified.mood > 2].mean() > is_positive[classified.mood < 2].mean()
-    scored = result(models.stream_pretrained_sentiment).merge(weighed, how="outer")
-    assert scored.sentiment.between(0, 4).all() and scored.sentiment.corr(scored.mood) > 0.3
 
 
-def test_fake_review_report(spark, sql, tmp_path):
+def test_the_sentence_model_works_on_held_out_sentences(result, sql):
+    found = result(sentences.sentence_model_training).merge(sql("FROM rated_sentences"))
+    usable = r"FROM rated_sentences WHERE sentiment BETWEEN 0 AND 4 AND text ~ '(?s).*[\pL\pN_].*'"
+    assert sorted(found.sentence_id) == sorted(sql(usable).sentence_id)
+    words = found.text.map(lambda text: tuple(re.findall(r"\w+", text.lower())))
+    roles = found.groupby(words).role
+    assert roles.nunique().max() == 1 and (roles.first() == "train").mean() == pytest.approx(0.7, abs=0.03)
+    held_out = found[found.role == "test"]
+    negated = held_out[held_out.text.str.contains(" not ")]
+    assert gain_over_commonest(held_out) >= 0.05 and held_out.prediction.corr(held_out.label) >= 0.5
+    assert negated.prediction.corr(negated.label) >= 0.5
+
+
+def test_the_sentence_model_scores_every_delivery(result, sql):
+    found, delivery = result(models.stream_pretrained_sentiment), ["post_id", "received_at"]
+    assert bag(found, [*delivery, "text"]) == bag(sql(STREAM_KEYWORD_FILTER), [*delivery, "text"])
+    assert list(found.sentiment) == [max(scores) for scores in found.sentence_scores]
+    by_lexicon = sql(
+        f"""SELECT post_id, list(sentiment ORDER BY sentence_no) AS moods
+        FROM (SELECT DISTINCT * EXCLUDE received_at FROM ({STREAM_SENTENCE_SENTIMENT})) GROUP BY ALL"""
+    )
+    both = found.merge(by_lexicon)
+    assert np.corrcoef(np.concatenate(both.sentence_scores), np.concatenate(both.moods))[0, 1] >= 0.5
+
+
+@pytest.fixture(scope="module")
+def whole_grids(spark, sql, tmp_path_factory):
+    """The three jobs that tune all 61 settings, run side by side."""
+    folder = tmp_path_factory.mktemp("reviews")
+
     def tab_separated(name):
         rows = sql(f"SELECT * FROM {name}").fillna("").itertuples(index=False)
-        return write_file(tmp_path / name, "".join("\t".join(row) + "\n" for row in rows))
+        return write_file(folder / name, "".join("\t".join(row) + "\n" for row in rows))
+
+    paths = tab_separated("review_meta"), tab_separated("review_content"), str(folder / "out")
+
+    def report(spark, data_dir):
+        return review_models.run_fake_review_report(spark, *paths, Lexicon.load(spark, data_dir))
+
+    jobs = report, review_models.fake_review_grid_search, review_models.fake_review_feature_comparison
+    with started(jobs, spark, data_folder("sf0.01")) as running:
+        return *(running[job].result().to_pandas() for job in jobs), folder
+
+
+def test_fake_review_grid_search(whole_grids):
+    found = whole_grids[1]
+    settings = found.groupby(["model", "setting"])
+    assert settings.fold.apply(sorted).tolist() == [list(range(5))] * 61
+    assert settings.n_rows.sum().nunique() == 1 and "depth=2 rounds=20 step=1" in set(found.setting)
+    assert list(found.mean_roc_area) == pytest.approx(list(settings.roc_area.transform("mean")))
+    for _, rows in found.groupby("model"):
+        assert list(rows[rows.is_best].mean_roc_area) == [rows.mean_roc_area.max()] * 5
+        assert rows.mean_roc_area.max() >= 0.65
+
+
+def test_fake_review_feature_comparison(whole_grids):
+    _, grid, found, _ = whole_grids
+    assert bag(found, ["feature_set"]) == {("tfidf",): 5, ("extended",): 5}
+    assert set(bag(found, ["model", "setting"])) == set(bag(grid[grid.is_best], ["model", "setting"]))
+    assert set(found.n_train) == {grid.n_rows.sum() // 61} and (found.tp + found.fn).nunique() == 1
+    assert found.score_roc_area.min() >= 0.65
+
+
+def test_held_out_reviews_shape_no_model(spark):
+    prepared = reviews.prepare_reviews(spark, data_folder("sf0.001"))
+    held_out = split_role(KEYS, reviews.SEED) == "test"
+    altered = held_out & (F.col("position") % 2 == 0)
+    tampered = prepared.withColumns(
+        {
+            "label": F.when(altered, 1 - F.col("label")).otherwise(F.col("label")),
+            "lemmas": F.when(altered, F.array_repeat(F.lit("x"), 99)).otherwise(F.col("lemmas")),
+        }
+    )
+
+    def unaltered_predictions(rows):
+        predicted = review_models.held_out_predictions(rows, SMALL_GRIDS)
+        return tuples(predicted.join(prepared.where(altered), KEYS, "left_anti"))
+
+    assert unaltered_predictions(tampered) == unaltered_predictions(prepared)
+
 
-    paths = tab_separated("review_meta"), tab_separated("review_content"), str(tmp_path / "out")
-    lexicon = Lexicon.load(spark, data_folder("sf0.01"))
-    found = review_models.run_fake_review_report(spark, *paths, lexicon, SMALL_GRIDS).toPandas()
-    assert sorted(found.model) == sorted(kind.name for kind in SMALL_GRIDS)
+def test_fake_review_report(whole_grids):
+    found, *_, folder = whole_grids
+    assert sorted(found.model) == sorted(kind.name for kind in MODEL_KINDS)
     assert found.n_train.nunique() == found.n_test.nunique() == 1
     assert found.n_train[0] / (found.n_train[0] + found.n_test[0]) == pytest.approx(0.7, abs=0.06)
     assert found.score_roc_area.min() >= 0.65 and found[["roc_area", "pr_area"]].min().min() > 0.5
-    lines = report_lines(tmp_path / "out" / "report")
+    lines = report_lines(folder / "out" / "report")
     assert len(lines) == 20
     assert sorted(line.split()[0] for line in lines[::4]) == sorted(found.model)
 

@@ -1,5 +1,7 @@
 """Streams give the same result however their input is cut up, and whenever they are stopped."""
 
+import os
+import time
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -7,7 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from quillmesh.operators.dictionary import Dictionary
+from quillmesh.operators.lexicon import Lexicon
 from quillmesh.operators.search import search as search_index
+from quillmesh.operators.sentiment import score_posts
 from quillmesh.plans.movies import read_plots
 from quillmesh.sources import schemas
 from quillmesh.streaming import archive, kafka, messages, models, monitor, search, streams_sql
@@ -86,6 +91,38 @@ def test_the_monitor_survives_a_crash_in_every_stage(feed, lexicon, assert_match
     assert_matches(series, streams_sql.SENTIMENT_MONITOR)
     assert job.read(monitor.MESSAGES, monitor.MESSAGE).count() == 6
     assert job.read(monitor.RECORDS, monitor.RECORD).count() == 6
+    records = job.read(monitor.RECORDS, monitor.RECORD)
+    assert all("/post_date=2025-03-0" in file for file in records.inputFiles())
+
+
+def test_a_lexicon_too_large_to_broadcast_is_joined_batch_by_batch(feed, lexicon, assert_matches):
+    large = Lexicon(lexicon.entries)
+    large.weights = Dictionary(lexicon.entries.withColumnRenamed("weight", "value"), 0)
+    job = feed("live_posts").run_roughly(
+        lambda job, posts: monitor.start_sentence_scores(job, posts, large)
+    )
+    scores = job.read(monitor.SENTENCES, monitor.SENTENCE)
+    assert_matches(scores, streams_sql.STREAM_SENTENCE_SENTIMENT)
+
+
+def test_words_hashtags_and_phrases_are_tracked_across_a_crash(feed, lexicon):
+    posts, topics = feed("live_posts"), ["Cup", "#cup", "world cup", "world #CUP", "Cup"]
+    for texts in (["a cup", "#Cup of the WORLD", "#cups, world"], ["world_cup", "cup #world"]):
+        posts.deliver([post(1, 0, text) for text in texts])
+        monitor.start_topic_tracking(posts.job(), posts.stream(), topics, lexicon)
+        posts.forget_last_commits()
+    counts = monitor.topic_counts(posts.job()).read().select("topic", "n")
+    assert dict(tuples(counts)) == {"Cup": 3, "#cup": 1, "world cup": 2, "world #CUP": 1}
+    assert posts.job().read(monitor.MESSAGES, monitor.TOPIC_MESSAGE).count() == 7
+
+
+def test_a_file_is_read_however_old_it_is(feed):
+    posts, eight_days_ago = feed("live_posts"), time.time() - 8 * 86_400
+    for post_id, modified in enumerate([time.time(), eight_days_ago]):
+        posts.deliver([post(post_id, 0)])
+        os.utime(posts.inbox / f"{post_id}.parquet", (modified, modified))
+        archive.start_archive(posts.job(), posts.stream())
+    assert archive.read_archive(posts.job()).count() == 2
 
 
 def test_the_dashboard_counts_each_record_once(feed, assert_matches):
@@ -121,11 +158,11 @@ def test_an_earlier_delivery_replaces_a_post_on_another_day(feed):
     assert "PartitionFilters: [isnotnull(post_date" in executed_plan(one_day)
 
 
-def test_an_archive_with_fixed_dates(feed):
+def test_the_earliest_delivery_wins_whenever_it_comes(feed):
     posts = feed("live_posts")
     for received in (300, 200, 400):
         posts.deliver([post(1, 0, f"at {received}", received), post(received, 70)])
-        archive.start_archive(posts.job(), posts.stream(), fixed_dates=True)
+        archive.start_archive(posts.job(), posts.stream())
     stored = tuples(archive.read_archive(posts.job()).select("post_id", "text"))
     assert stored == [(1, "at 200"), (200, "cricket"), (300, "cricket"), (400, "cricket")]
 
@@ -217,7 +254,7 @@ def test_a_failing_stage_stops_the_job(spark, feed):
 
 def test_messages_keep_their_meaning_as_kafka_records(spark, lexicon):
     posts = table(spark, [post(1, 0, "best cricket 🙂")], schemas.LIVE_POSTS)
-    records = kafka.to_kafka_records(monitor.sentiment_messages(posts, "cricket", lexicon))
+    records = kafka.to_kafka_records(monitor.sentiment_messages(score_posts(posts, lexicon)))
     logged = {"offset": F.lit(7), "partition": F.lit(1), "timestamp": F.lit(at(0))}
     consumed = kafka.from_kafka_records(records.withColumns(logged))
     assert consumed.drop("appended_at").first() == (7, 1, "best cricket 🙂", message_value(3))
