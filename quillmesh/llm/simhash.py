@@ -44,7 +44,8 @@ def _majority_bits(hashes: pa.ListArray) -> pa.Array:
 def _fold_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in (batch[part] for part in slices(batch["hashes"], max_rows=1000)):
-            yield pa.record_batch({"key": rows["key"], "fingerprint": _majority_bits(rows["hashes"])})
+            bits = _majority_bits(rows["hashes"])
+            yield pa.record_batch({"key": rows["key"], "fingerprint": bits})
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -65,14 +66,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 def _leaders(prints: DataFrame, max_distance: int, page_size: int) -> DataFrame:
     """Per ``fingerprint``: its ``copies``, their ``first`` key and its component's ``leader``."""
-    distinct = store(
-        prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("copies")),
-        "distinct-fingerprints",
-    )
+    totals = F.min("key").alias("first"), F.count("*").alias("copies")
+    distinct = store(prints.groupBy("fingerprint").agg(*totals), "distinct-fingerprints")
     links = store(GrayIndex(distinct, max_distance, page_size).links(), "fingerprint-links")
     labels = component_labels(links).withColumnRenamed("vertex", "fingerprint")
     linked = store(distinct.join(labels, "fingerprint"), "linked-fingerprints")
-    components = linked.groupBy("label").agg(F.min("first").alias("leader"), F.count("*").alias("n"))
+    leader = F.min("first").alias("leader")
+    components = linked.groupBy("label").agg(leader, F.count("*").alias("n"))
     led = Lookup(components, "label", "n").attach(linked, "label", "leader")
     everyone = distinct.join(led.select("fingerprint", "leader"), "fingerprint", "left")
     return everyone.withColumn("leader", F.coalesce("leader", "first"))
@@ -104,4 +104,4 @@ def drop_near_duplicates(
     leaders = _leaders(fingerprints(docs, shingle_words), max_distance, page_size)
     staying = leaders.where(F.col("first") == F.col("leader")).select(F.col("first").alias("key"))
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.join(staying, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return keyed.dropDuplicates(["key"]).join(staying, "key", "left_semi").select("row.*")
