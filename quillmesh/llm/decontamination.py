@@ -72,7 +72,8 @@ def _occurrences(
     sets = passages.withColumn("words", F.split("passage", " ")).withColumns(
         {"width": width, "length": length, "needed": needed, "prefix": size - needed + 1}
     )
-    tokens = materialize(_shingles(sets, "offset", "passage", "width", "length", "needed", "prefix"))
+    of_window = ("passage", "width", "length", "needed", "prefix")
+    tokens = materialize(_shingles(sets, "offset", *of_window))
     sightings = _sightings(docs, tokens, broadcast_bytes)
 
     frequencies = sightings.groupBy("shingle").agg(F.count("*").alias("frequency"))
@@ -92,7 +93,8 @@ def _occurrences(
         .distinct()
     )
 
-    members = tokens.groupBy("passage").agg(F.collect_list(F.struct("offset", "shingle")).alias("set"))
+    member = F.struct("offset", "shingle")
+    members = tokens.groupBy("passage").agg(F.collect_list(member).alias("set"))
     expected = (
         Lookup(candidates.groupBy("passage").count().join(members, "passage"), "passage", "count")
         .attach(candidates, "passage", "set")
@@ -100,7 +102,7 @@ def _occurrences(
         .withColumn("at", F.col("start") + F.col("offset"))
     )
     overlaps = expected.join(sightings, ["key", "at", "shingle"], "left_semi")
-    verified = overlaps.groupBy(*candidates.columns).count().where(F.col("count") >= F.col("needed"))
+    verified = overlaps.groupBy(*candidates.columns).count().where("count >= needed")
     return materialize(verified.select("key", "passage", "start", "length"))
 
 
@@ -111,11 +113,11 @@ def find_passages(
     containment: float = 1.0,
     broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """Every ``passage`` of the benchmark in a document ``key``, by ``start`` and ``length`` in words.
+    """Each ``passage`` of the benchmark in a document ``key``, with its ``start`` and ``length``.
 
     Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. A passage
     is ``window`` consecutive words of an item, or the whole of a shorter one; null texts have no
-    words. It is found where a ``containment`` share of its shingles stands in place, by default all.
+    words. It is found where a ``containment`` share of its shingles is in place, by default all.
 
     The benchmark's shingles are broadcast if they measure up to ``broadcast_bytes``, so that only
     matches are shuffled. Otherwise they are joined by a shuffle with the frequent ones salted.

@@ -49,7 +49,7 @@ def _rotate_left(bits: Column, by: Column) -> Column:
 
 
 def gray_rank(bits: Column) -> Column:
-    """The position of a bit pattern in the reflected Gray code, as a signed number that sorts so."""
+    """The position of a bit pattern in the reflected Gray code, as a number to sort by."""
     for shift in (1, 2, 4, 8, 16, 32):
         bits = bits.bitwiseXOR(F.shiftrightunsigned(bits, shift))
     return bits.bitwiseXOR(F.lit(-1 << (_BITS - 1)))

@@ -78,7 +78,7 @@ def _maximise(
         seen = np.stack([table.reshape(voters, 2, 2) for table in seen], axis=1)
         firing = (seen[..., 1] + overall[:, None, None]) / (seen.sum(axis=-1) + 1)
         prior = (masses[1].sum() + _PSEUDO_COUNT) / (rows + 2)
-        negative, positive = (table.ravel()[cells].sum(axis=1) for table in _log_likelihoods(firing))
+        negative, positive = (of.ravel()[cells].sum(axis=1) for of in _log_likelihoods(firing))
         either = np.logaddexp(np.log(1 - prior) + negative, np.log(prior) + positive)
         # A text on which all voters are silent anchors the negative class.
         posterior = votes.any(axis=1) * np.exp(np.log(prior) + positive - either)
@@ -87,7 +87,7 @@ def _maximise(
 
 
 def _covariance(votes: np.ndarray, *classes: np.ndarray) -> np.ndarray:
-    """The scatter of the votes within classes, each given by its mass per pattern; never singular."""
+    """The scatter of the votes within classes, given by their mass per pattern; never singular."""
     covariance = np.eye(votes.shape[1])
     for mass in classes:
         centred = votes - mass @ votes / max(mass.sum(), 1e-12)
@@ -111,7 +111,9 @@ def _forest(strength: np.ndarray, threshold: float) -> np.ndarray:
     return parents
 
 
-def fit_label_model(voted: DataFrame, voters: int, negatives: DataFrame | None = None) -> LabelModel:
+def fit_label_model(
+    voted: DataFrame, voters: int, negatives: DataFrame | None = None
+) -> LabelModel:
     """Fit the model to all rows of a table whose ``votes`` has a bit for each of the ``voters``.
 
     ``negatives`` are the votes on any rows that are known to lack the label. They fix the rates of
@@ -126,7 +128,7 @@ def fit_label_model(voted: DataFrame, voters: int, negatives: DataFrame | None =
     masks, counts, known = (column.to_numpy() for column in patterns.sort_by("votes").columns)
     votes = masks[:, None] >> np.arange(voters) & 1
 
-    # The label is unknown, so ties come from partial correlations: the other voters stand in for it.
+    # Ties come from partial correlations, in which the other voters stand in for the unknown label.
     partial = np.abs(_normalised(np.linalg.inv(_covariance(votes, counts))))
     fits = (_maximise(votes, counts, known, _forest(partial, limit)) for limit in _THRESHOLDS)
     best = max(fits, key=lambda fit: fit.merit)

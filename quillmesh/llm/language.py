@@ -2,7 +2,7 @@
 
 Telling Germanic from Romance is easy, and telling Spanish from Portuguese needs other evidence. So
 one-versus-one linear support vector machines vote on the family, and machines that have seen only
-that family's languages vote on the language. The features are hashed byte n-grams of the whole text.
+that family's languages vote on the language. The features are hashed byte n-grams of whole texts.
 """
 
 from __future__ import annotations

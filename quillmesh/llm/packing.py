@@ -1,8 +1,8 @@
 """Tables with a record for every word of a corpus, held as blocks of many records per row.
 
 A Spark row for each n-gram would take several times the space of the text, and most of a job's
-time. So tasks pack the records of one hash bucket into a compressed block, Spark shuffles and groups
-the blocks, and the task that gets a bucket unpacks it.
+time. So tasks pack the records of one hash bucket into a compressed block, Spark shuffles and
+groups the blocks, and the task that gets a bucket unpacks it.
 """
 
 from __future__ import annotations

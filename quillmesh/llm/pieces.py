@@ -171,7 +171,10 @@ def _codec(content: bytes) -> _Codec:
 
 
 class PieceTokenizer:
-    """Column functions for the merge-type model in the file at ``path``, which Spark distributes."""
+    """Column functions for the merge-type model in a local file, whose content goes to the tasks.
+
+    Every row is coded by itself, so repeated rows and other columns play no part.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._content = spark, Path(path).read_bytes()

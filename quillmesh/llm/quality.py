@@ -1,8 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 What is a long word or a lot of symbols differs between German news and English forums, so no cutoff
-is fixed. Each signal is sketched per language and source, and a document goes if it lies far outside
-the quartiles of its peers. Unlike a percentile cut, that removes nothing from a clean source.
+is fixed. Each signal is sketched per language and source, and a document goes if it lies far
+outside the quartiles of its peers. Unlike a percentile cut, that spares a clean source.
 """
 
 from __future__ import annotations
@@ -148,10 +148,10 @@ def judge_quality(
     tolerance: float = 3.0,
     min_peers: int = 50,
 ) -> DataFrame:
-    """Per row: its :func:`text_counts`, ``base_failed``, its ``outliers`` and whether it's ``kept``.
+    """Per row: its :func:`text_counts`, ``base_failed``, ``kept`` and its ``outliers``.
 
-    ``base_failed`` marks what is unusable in any source: under 50 words, as in null and empty texts,
-    or over half of them repeated. ``outliers`` names the signals beyond their :func:`thresholds`; a
+    ``base_failed`` marks what no source can use: under 50 words, as in null and empty texts, or
+    over half of them repeated. ``outliers`` names the signals beyond their :func:`thresholds`; a
     value on a threshold passes. A row is kept if it has neither fault. Null is a language or source
     like any other, and repeated rows each count in the sketches.
     """

@@ -59,7 +59,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint in hexadecimal, and its group of near duplicates within 4 bits."""
+    """Each document's fingerprint in hexadecimal, and its near-duplicate group within 4 bits."""
     groups = near_duplicate_groups(spread(read_corpus_table(spark, data_dir)), 4, max_distance=4)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
@@ -100,7 +100,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the fixed kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of pattern hits."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -125,7 +125,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of pieces, with digests of their ids and of the text they decode to."""
+    """Each document's number of pieces, with digests of their ids and of the decoded text."""
     tokenizer, docs = piece_tokenizer(spark), spread(read_corpus_table(spark, data_dir))
     return docs.select("doc_id", tokenizer.round_trip("text").alias("coded")).select(
         "doc_id",

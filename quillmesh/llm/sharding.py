@@ -1,8 +1,8 @@
 """Shards of bounded size by extendible hashing (Fagin et al., 1979).
 
 A document's address is a hash of its id, and a shard holds the addresses that start with the same
-bits. Only a bucket over the byte limit is split, on its next bit. So the shard of an id can be looked
-up in a small directory, and a corpus that grows changes no shard but those that overflow.
+bits. Only a bucket over the byte limit is split, on its next bit. So an id's shard can be looked up
+in a small directory, and as a corpus grows only the buckets that overflow are divided anew.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def _split_further(sizes: DataFrame, depth: int, max_bytes: int) -> DataFrame:
 def build_directory(sizes: DataFrame, max_bytes: int) -> DataFrame:
     """The non-empty buckets for a table of ``address``, ``n_docs`` and ``n_bytes``.
 
-    Each has a ``shard`` number, a ``prefix`` of ``depth`` bits and its totals. One aggregation tries
+    Each has a ``shard`` number, a ``prefix`` of ``depth`` bits and its totals. One pass tries
     nine more bits at once, and only the addresses of buckets that are still too large go on.
     """
     finished = []

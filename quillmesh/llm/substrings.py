@@ -3,7 +3,7 @@
 Every window of k words is an edge from its first k - 1 words to its last k - 1, and a document is a
 walk over such edges. A repeated passage is a chain of edges that are walked more than once.
 
-1. Edges are grouped by hash. Each repeated one is named after one place where it occurs, its origin.
+1. Edges are grouped by hash. A repeated one is named after one place where it occurs, its origin.
 2. Along a chain that does not branch, the origins are consecutive. So a stretch of a document over
    consecutive origins is one row, and the graph branches just where such a stretch begins or ends.
 3. Joining the stretches to those junctions compacts them into the graph's nonbranching paths, with
@@ -62,7 +62,7 @@ def _repeated_edges(corpus: HashedCorpus, window: int) -> DataFrame:
 
 
 def _stretches(corpus: HashedCorpus, window: int) -> DataFrame:
-    """Rows that say: from word ``start``, document ``key`` walks ``edges`` edges from ``origin``."""
+    """From word ``start`` on, the document ``key`` walks so many ``edges`` from ``origin`` on."""
 
     def follow(chunk: Chunk, repeats: np.ndarray) -> pa.Table:
         at, hashes = chunk.ngrams(window)
@@ -84,7 +84,8 @@ def _stretches(corpus: HashedCorpus, window: int) -> DataFrame:
         )
 
     schema = f"key {KEY}, start int, edges int, origin bigint"
-    found = corpus.receive(_repeated_edges(corpus, window), corpus.by_chunk(_REPEAT), follow, schema)
+    repeated = _repeated_edges(corpus, window)
+    found = corpus.receive(repeated, corpus.by_chunk(_REPEAT), follow, schema)
     return store_and_release(found, "stretches")
 
 

@@ -64,7 +64,7 @@ _LARGEST_FEATURE = 3.0
 
 
 class _Terms:
-    """The lower-cased words of some texts. Each stands for itself and for its stems, like ``idio*``."""
+    """The lower-cased words of some texts. Each stands for itself and its stems, like ``idio*``."""
 
     def __init__(self, texts: pa.Array) -> None:
         raw = Words.of(texts)
@@ -76,7 +76,7 @@ class _Terms:
         self._forms = {0: parts.vocabulary}
 
     def form(self, length: int) -> pa.Array:
-        """The vocabulary's stems of one length, null for shorter words; the words themselves for 0."""
+        """The vocabulary's stems of one length, null for shorter words; whole words for 0."""
         if length not in self._forms:
             stems = pc.utf8_replace_slice(self.words.vocabulary, length, 1 << 30, _STEM)
             long_enough = pc.greater(pc.utf8_length(stems), length)
@@ -98,7 +98,8 @@ class _Terms:
             term = pc.index_in(self.form(length), pa.array(terms)).fill_null(-1).to_numpy()
             at = np.flatnonzero((term >= 0)[words.codes])
             np.add.at(counts, (words.owners[at], term[words.codes[at]]), 1)
-        return np.minimum(100 * counts / (words.lengths[:, None] + _LENGTH_OFFSET), _LARGEST_FEATURE)
+        percentages = 100 * counts / (words.lengths[:, None] + _LENGTH_OFFSET)
+        return np.minimum(percentages, _LARGEST_FEATURE)
 
 
 def _stem_length(term: str) -> int:
@@ -120,7 +121,8 @@ def _term_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for form in (everything, *map(terms.form, (0, *_STEM_LENGTHS))):
                 by_word = pa.table({"term": form, "uses": uses, "toxic": toxic})
                 by_word = by_word if form is everything else by_word.drop_null()
-                totals = by_word.group_by("term", False).aggregate([("uses", "sum"), ("toxic", "sum")])
+                groups = by_word.group_by("term", use_threads=False)
+                totals = groups.aggregate([("uses", "sum"), ("toxic", "sum")])
                 yield from totals.rename_columns(by_word.column_names).to_batches()
 
 
@@ -164,7 +166,7 @@ def learn_lexicons(examples: DataFrame) -> dict[str, list[str]]:
 
 @dataclass(frozen=True)
 class Voters:
-    """Named ``lexicons`` of lower-case words and stems, and named regular expression ``patterns``."""
+    """Named ``lexicons`` of lower-case words and stems, and named regular ``patterns``."""
 
     lexicons: Mapping[str, Sequence[str]]
     patterns: Mapping[str, str]

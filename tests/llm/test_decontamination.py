@@ -54,7 +54,7 @@ def test_hits_match_brute_force(shuffling_spark, broadcast_bytes):
     docs, items = corpus(shuffling_spark, rows), benchmark(shuffling_spark)
     found = contamination(docs, items, broadcast_bytes=broadcast_bytes).collect()
     expected = Counter((doc_id, *by_brute_force(text)) for doc_id, text in rows)
-    assert Counter((*row[:2], tuple(row.hit_words), tuple(row["items"])) for row in found) == expected
+    assert Counter((*counts, tuple(hit), tuple(ids)) for *counts, hit, ids in found) == expected
 
 
 def test_a_lower_containment_tolerates_an_edit(spark):

@@ -27,7 +27,8 @@ def test_round_trips_match_the_library(spark, library):
     texts += [f"{fill * n}{end}" for fill in " =a-." for n in range(70) for end in ("", "the")]
     texts += ["ab" * 100_000, " " * 50_001 + "x", "".join(draw.choices("etaoin", k=200_000))]
     rows = [*ODD_ROWS, *enumerate(texts)]
-    found = corpus(spark, rows).select("doc_id", piece_tokenizer(spark).round_trip("text")).collect()
+    round_trip = piece_tokenizer(spark).round_trip("text")
+    found = corpus(spark, rows).select("doc_id", round_trip).collect()
     encoded = [(doc_id, library.encode(text or "")) for doc_id, text in rows]
     expected = Counter((doc_id, tuple(ids), library.decode(ids)) for doc_id, ids in encoded)
     assert Counter((doc_id, tuple(ids), decoded) for doc_id, (ids, decoded) in found) == expected

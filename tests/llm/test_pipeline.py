@@ -14,7 +14,8 @@ ITEM = prose(500, 14)
 
 def data_folder(path, rows):
     pq.write_table(arrow_table(rows, DOCUMENTS), path / "documents.parquet")
-    pq.write_table(arrow_table([(1, ITEM)], "item_id bigint, text string"), path / "benchmark.parquet")
+    items = arrow_table([(1, ITEM)], "item_id bigint, text string")
+    pq.write_table(items, path / "benchmark.parquet")
     return str(path)
 
 
@@ -23,14 +24,17 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     clean |= {i: prose(i, 400, "eau qui ç oux tré ieu") for i in range(10, 20)}
     planted = {20: "12345", 21: None, 22: clean[3], 23: clean[4] + " more"}
     planted |= {24: f"{prose(24, 99)} {ITEM}", 25: prose(25, 300) + " password=hunter2hunter2"}
-    rows = [(i, text, "fr" if 10 <= i < 20 else "fi", None, 0) for i, text in (clean | planted).items()]
+    texts = (clean | planted).items()
+    rows = [(i, text, "fr" if 10 <= i < 20 else "fi", None, 0) for i, text in texts]
     result = corpus_pipeline.run(spark, data_folder(tmp_path, rows))
     decoded = result.where("lossless").select("doc_id", piece_tokenizer(spark).decode("token_ids"))
     assert dict(tuples(decoded)) == clean | {25: prose(25, 300) + " password=[SECRET]"}
 
 
 @pytest.mark.parametrize(
-    ("stage", "kept"), list(zip(corpus_pipeline.STAGES, (7, 9, 13, 13, 13))), ids=lambda v: str(v)[:20]
+    ("stage", "kept"),
+    list(zip(corpus_pipeline.STAGES, (7, 9, 13, 13, 13))),
+    ids=[name for name, _ in corpus_pipeline.STAGES],
 )
 def test_odd_rows_and_extra_columns(spark, tmp_path, stage, kept):
     name, apply = stage

@@ -52,7 +52,8 @@ def test_a_text_is_judged_by_its_own_source_or_else_its_language(spark):
 def test_merged_sketches_are_within_their_relative_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 4000), np.zeros(500))
     rows = [(i % 7, "all", value) for i, value in enumerate([*values.tolist(), None])]
-    parts = sketches.sketch(table(spark, rows, "part int, of string, v double"), ["of", "part"], "v")
+    rows = table(spark, rows, "part int, of string, v double")
+    parts = sketches.sketch(rows, ["of", "part"], "v")
     shares = {"low": 0.05, "median": 0.5, "high": 0.99}
     found = sketches.quantiles(sketches.merge(parts, ["of"]), ["of"], shares).first()
     assert found.n == len(values)

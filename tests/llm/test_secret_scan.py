@@ -14,8 +14,12 @@ from tests.llm.corpus import ODD_ROWS, corpus, prose
 from tests.support import executed_plan, table, tuples
 
 HEX = "0b96a8c8d79c4a5085c919698889f59b72ab7bb6"
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-RULES = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+NAMES = "password|passwd|secret|token|api_?key"
+RULES = [
+    ("assign", rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 
 
 def plain_spans(text):
@@ -48,7 +52,7 @@ def test_pattern_spans_match_plain_python(spark, model):
 
 def test_held_out_keys_are_found_and_names_are_not(spark, model):
     draw, letters, digits = random.Random(1), string.ascii_letters, string.digits
-    alphabets = [letters + digits, letters + digits + "+/", digits + "ABCDEF", letters[:26] + digits]
+    alphabets = [digits + others for others in (letters, letters + "+/", "ABCDEF", letters[:26])]
     keys = ["".join(draw.choices(a, k=draw.randint(24, 48))) for a in alphabets * 50]
     names = """getElementsByTagName AbstractSingletonProxyFactoryBean MAXIMUM_RETRY_ATTEMPTS_2
         internationalization Donaudampfschifffahrt user_profile_picture_2024 state-of-the-art
@@ -62,7 +66,8 @@ def test_held_out_keys_are_found_and_names_are_not(spark, model):
 
 
 def test_the_chains_follow_their_labelled_samples(spark):
-    rows = [("abababab", True), ("aabbaabb", False)] * 50 + [(None, True), ("é", False), ("a", None)]
+    rows = [("abababab", True), ("aabbaabb", False)] * 50
+    rows += [(None, True), ("é", False), ("a", None)]
     trained = train_randomness_model(table(spark, rows, "token string, is_random boolean"))
     ratios = [trained.log_likelihood_ratio(F.lit(token)) for token in ("ababab", "aaabbb")]
     alternating, doubled = spark.range(1).select(*ratios).first()

@@ -26,7 +26,7 @@ def test_only_oversized_buckets_split(shuffling_spark):
     rows = table(shuffling_spark, rows, "address bigint, n_docs bigint, n_bytes bigint")
     directory, expected = build_directory(rows, 100), list(enumerate(split(sizes, 100)))
     assert tuples(directory.select("shard", "depth", "prefix", "n_docs", "n_bytes")) == [
-        (shard, depth, prefix, len(own), sum(own.values())) for shard, (depth, prefix, own) in expected
+        (shard, *bucket, len(own), sum(own.values())) for shard, (*bucket, own) in expected
     ]
     found = tuples(look_up(rows.select("address"), directory))
     assert found == sorted((address, shard) for shard, (*_, own) in expected for address in own)

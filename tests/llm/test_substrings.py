@@ -1,4 +1,4 @@
-"""Passage removal against a scan of all windows, and the compacted paths against their definition."""
+"""Passage removal against a scan of all windows, and compacted paths against their definition."""
 
 import random
 from collections import Counter, defaultdict
@@ -34,7 +34,8 @@ def by_brute_force(rows, window):
 def by_spark(spark, rows, window, **memory):
     found = remove_repeated_passages(corpus(spark, rows), window, **memory).collect()
     return Counter(
-        (*row[:3], tuple(i for span in row.removed for i in range(*span)), row.text) for row in found
+        (*row[:3], tuple(i for span in row.removed for i in range(*span)), row.text)
+        for row in found
     )
 
 
@@ -66,7 +67,7 @@ def test_paths_are_the_maximal_nonbranching_ones(spark):
     walks, before, after = {}, defaultdict(list), defaultdict(list)
     for doc_id, text in rows:
         words = words_of(text)
-        walk = walks[doc_id] = [tuple(words[i : i + window]) for i in range(len(words) - window + 1)]
+        walk = walks[doc_id] = list(zip(*(words[offset:] for offset in range(window))))
         for previous, edge, following in zip([None, *walk], walk, [*walk[1:], None]):
             before[edge].append(previous)
             after[edge].append(following)

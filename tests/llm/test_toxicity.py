@@ -1,4 +1,4 @@
-"""The label model on simulated voters, and held-out accuracy. The abuse is made up for the tests."""
+"""The label model on simulated voters, and held-out accuracy. All abuse here is made up."""
 
 import random
 
@@ -47,7 +47,8 @@ def test_the_label_model_finds_accuracies_and_voters_that_copy(spark):
 
 def test_labels_bring_in_words_that_no_lexicon_lists(spark):
     docs = corpus(spark, [*made_up_rows(range(400), LISTED + UNLISTED), *ODD_ROWS])
-    labels = [(i, int(i % 5 == 0)) for i in range(150)] + [(151, None), (None, 1), (5000, 1), (0, 1)]
+    labels = [(i, int(i % 5 == 0)) for i in range(150)]
+    labels += [(151, None), (None, 1), (5000, 1), (0, 1)]
     model = train_toxicity_model(docs, table(spark, labels, "doc_id bigint, toxic int"))
 
     unseen = scores(spark, model, made_up_rows(range(1000, 1200), [*UNLISTED, "grubzonk"]))
