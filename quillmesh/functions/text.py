@@ -128,7 +128,7 @@ def hashtags(text: Column | str) -> Column:
 def mentions(text: Column | str, topic: str) -> Column:
     """Whether a text has every space-separated term of ``topic``, in any case and order.
 
-    A plain term must be a whole word, with or without a "#" before it. A term like "#rain" needs it.
+    A plain term must be a whole word, with or without a "#" before it. "#rain" needs that sign.
     """
     terms = topic.split()
     if not terms or not all(re.fullmatch(r"#?\w+", term) for term in terms):

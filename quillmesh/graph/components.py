@@ -28,7 +28,7 @@ _BATCHES_IN_MEMORY = 200
 
 
 def merge_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Given each vertex's smallest connected vertex, the same after linking ``one`` to ``other``."""
+    """Each vertex's smallest connected vertex, so far ``root``, once some pairs are linked."""
     root, one, other = root.copy(), root[one], root[other]
     while (one != other).any():
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))

@@ -15,7 +15,7 @@ _FRONTIERS_PER_TABLE = 8
 
 
 def reach(graph: Graph, origins: DataFrame) -> DataFrame:
-    """For each ``id`` of ``origins``, as ``origin``: every ``id`` with a path to it, by fewest ``hops``.
+    """Per ``origin``, an ``id`` of ``origins``: every ``id`` with a path to it, and its ``hops``.
 
     An origin reaches itself in 0 hops. All searches advance together, one join per hop for as long
     as any finds new vertices. A small frontier is broadcast, so the edges are then only scanned;

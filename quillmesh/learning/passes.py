@@ -1,8 +1,9 @@
 """Training rows on which many models are fitted at once, sharing every pass over the data.
 
-A grid search fits hundreds of models to nearly the same rows, and each step of each fit needs one sum
-over them. Here the executors hold the rows as blocks of arrays, and one Spark job adds up the sums of
-all folds and settings. Only those sums, whose size does not depend on the rows, leave the cluster.
+A grid search fits hundreds of models to nearly the same rows, and each step of each fit needs one
+sum over them. Here the executors hold the rows as blocks of arrays, and one Spark job adds up the
+sums of all folds and settings. Only those sums, whose size is that of the models, are collected.
+The blocks are an RDD because they stay cached between passes in the form that NumPy works on.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ _Sum = TypeVar("_Sum")
 
 @dataclass(frozen=True)
 class Block:
-    """Some rows: features ``x``, label ``y``, ``fold``, a random ``draw``, and a fit's ``state``."""
+    """Some rows: features ``x``, label ``y``, ``fold``, a random ``draw`` and a fit's ``state``."""
 
     x: np.ndarray
     y: np.ndarray
@@ -95,7 +96,8 @@ def shared_passes(rows: DataFrame) -> Iterator[Passes]:
     """Hold rows of ``features``, ``label`` and, optionally, ``fold`` ready for many passes."""
     share_package(rows.sparkSession)
     fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
-    columns = rows.select(vector_to_array(F.col("features")).alias("x"), "label", fold.alias("fold"))
+    x = vector_to_array(F.col("features"))
+    columns = rows.select(x.alias("x"), "label", fold.alias("fold"))
     with training_set(columns, _ROWS_PER_TASK, keep_draw=True) as laid_out:
         blocks = laid_out.select("x", "label", "fold", DRAW).rdd.mapPartitions(_in_blocks).cache()
         try:

@@ -111,9 +111,10 @@ def train_sentence_model(rated: DataFrame, path: str) -> None:
             )
             weights = regression.fit(vectors).coefficients.toArray()
     used = np.flatnonzero(weights)
-    by_bucket = rated.sparkSession.createDataFrame(pa.table({"bucket": used, "value": weights[used]}))
+    by_bucket = pa.table({"bucket": used, "value": weights[used]})
     terms = rated.select(F.explode("words").alias("term")).withColumn("bucket", _bucket("term"))
-    terms.join(F.broadcast(by_bucket), "bucket").select("term", "value").distinct().write.parquet(path)
+    weighted = terms.join(F.broadcast(rated.sparkSession.createDataFrame(by_bucket)), "bucket")
+    weighted.select("term", "value").distinct().write.parquet(path)
 
 
 class SentenceModel:

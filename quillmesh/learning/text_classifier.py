@@ -112,8 +112,8 @@ def _weighted_f1(confusion: Counter[tuple[float, float]]) -> float:
     for (label, prediction), rows in confusion.items():
         actual[label] += rows
         predicted[prediction] += rows
-    f1 = {label: 2 * confusion[label, label] / (n + predicted[label]) for label, n in actual.items()}
-    return sum(actual[label] * f1[label] for label in sorted(f1)) / actual.total()
+    parts = (2 * n * confusion[it, it] / (n + predicted[it]) for it, n in sorted(actual.items()))
+    return sum(parts) / actual.total()
 
 
 def _cross_validate(rows: DataFrame, settings: Sequence[Setting]) -> Tuning:

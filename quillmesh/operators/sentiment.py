@@ -39,7 +39,7 @@ def weigh_sentences(
 ) -> DataFrame:
     """Add ``sentences``: the ``n_words`` and ``sentiment`` of each sentence that has words.
 
-    A sentence scores 2 plus the weights of its words, rounded and clamped to the scale after summing.
+    A sentence scores 2 plus the weights of its words; the sum is rounded and clamped to the scale.
     ``factors`` maps the words of one sentence to a number for each, by which its weight is scaled.
     """
     closed_text = F.concat(F.lower(text), F.lit("."))

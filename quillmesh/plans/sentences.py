@@ -19,7 +19,7 @@ SEED = 100
 
 
 def run_sentence_training(rated: DataFrame, output: str, seed: int = SEED) -> DataFrame:
-    """Train the sentence model on 70% of the rated word sequences, save it, and test it on the rest.
+    """Train the sentence model on 70% of the rated word sequences, save it and test it on the rest.
 
     ``output`` gets the ``sentences``, with those that lack words or a rating from 0 to 4 set aside,
     the ``model``, its ``predictions`` for all others, and a text ``report`` on the test rows.
@@ -30,14 +30,14 @@ def run_sentence_training(rated: DataFrame, output: str, seed: int = SEED) -> Da
     usable = F.col("sentiment").between(VERY_NEGATIVE, VERY_POSITIVE) & (F.size(words("text")) > 0)
     accepted, _ = write_with_quarantine(rated, usable, f"{output}/sentences")
     sentences = (
-        accepted.select("sentence_id", F.col("sentiment").alias("label"), words("text").alias("words"))
+        accepted.withColumns({"label": F.col("sentiment"), "words": words("text")})
         .withColumn("text", F.array_join("words", " "))
         .withColumn("role", split_role(["text"], seed))
     )
     train_sentence_model(sentences.where(F.col("role") == TRAIN), f"{output}/{MODEL}")
 
     scored = SentenceModel(spark, f"{output}/{MODEL}").score(sentences)
-    predicted = scored.select("sentence_id", "label", "role", F.col("sentiment").alias("prediction"))
+    predicted = scored.selectExpr("sentence_id", "label", "role", "sentiment AS prediction")
     predictions = store(predicted, "predictions", f"{output}/predictions")
     write_metric_report(predictions.where(F.col("role") == TEST), f"{output}/report")
     return predictions

@@ -50,7 +50,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same table or stream in a session of its own, so that no other query sees ``settings``."""
+    """The same table or stream in a session of its own, so no other query sees ``settings``."""
     spark, view = df.sparkSession, f"handover_{uuid.uuid4().hex}"
     own = spark.newSession()
     inherited = own.conf.getAll

@@ -129,16 +129,20 @@ class UpsertTable:
         paths = [f"{path}/rows" for versions, path in snapshots.items() if len(versions) == 1]
         if lists := [f"{path}/files" for versions, path in snapshots.items() if len(versions) > 1]:
             overlaps = (F.col("lowest") <= highest) & (F.col("highest") >= lowest)
-            paths += [unquote(row.file) for row in spark.read.parquet(*lists).where(overlaps).collect()]
+            touched = spark.read.parquet(*lists).where(overlaps)
+            paths += [unquote(row.file) for row in touched.collect()]
         nearby = self._rows(spark, paths).where(column.between(lowest, highest))
         return self._newest(nearby.join(keys, list(self.key), "left_semi")).select(*self._columns())
 
-    def _snapshots(self, spark: SparkSession, before: float = math.inf) -> tuple[dict[range, str], int]:
+    def _snapshots(
+        self, spark: SparkSession, before: float = math.inf
+    ) -> tuple[dict[range, str], int]:
         """The fewest snapshots that cover the stored versions ``before`` one, and the next version.
 
         They are found by name, so the ones that were compacted are not even listed.
         """
-        spans = [int(folder.rpartition("/")[2]) for folder in filesystem.glob(spark, f"{self.path}/*")]
+        folders = filesystem.glob(spark, f"{self.path}/[0-9]*")
+        spans = [int(folder.rpartition("/")[2]) for folder in folders]
         found, first = {}, 0
         for span in sorted(spans, reverse=True):
             while first + span <= before and (
@@ -152,7 +156,8 @@ class UpsertTable:
         snapshots, _ = self._snapshots(spark, versions.stop)
         parts = [f"{part}/rows" for covered, part in snapshots.items() if covered.start in versions]
         self._newest(self._rows(spark, parts)).orderBy(*self.key).write.parquet(f"{path}/rows")
-        files = self._rows(spark, [f"{path}/rows"]).groupBy(F.col("_metadata.file_path").alias("file"))
+        file = F.col("_metadata.file_path").alias("file")
+        files = self._rows(spark, [f"{path}/rows"]).groupBy(file)
         bounds = files.agg(F.min(self.key[0]).alias("lowest"), F.max(self.key[0]).alias("highest"))
         bounds.write.parquet(f"{path}/files")
 

@@ -34,10 +34,11 @@ _OPEN_WINDOW_PARTITIONS = 4
 
 
 def scored_stream(
-    job: StreamJob, posts: DataFrame, lexicon: Lexicon, score: Callable[..., DataFrame] = score_posts
+    job: StreamJob, posts: DataFrame, lexicon: Lexicon, score: Callable = score_posts
 ) -> DataFrame:
-    """Apply ``score`` to a stream, with a join per batch if the lexicon is too large to broadcast."""
-    return job.mapped(posts, "scored", partial(score, lexicon=lexicon), lexicon.weights.is_broadcast)
+    """Apply ``score`` to a stream, by a join per batch if the lexicon is too large to broadcast."""
+    in_row = lexicon.weights.is_broadcast
+    return job.mapped(posts, "scored", partial(score, lexicon=lexicon), in_row)
 
 
 def start_keyword_filter(job: StreamJob, posts: DataFrame, keyword: str) -> None:
@@ -76,7 +77,8 @@ def start_publisher(
 
     The folder ``messages`` stands in for a topic. ``echo`` also shows the start of each batch.
     """
-    job.append(sentiment_messages(scored_stream(job, on_keyword(posts, keyword), lexicon)), MESSAGES)
+    scored = scored_stream(job, on_keyword(posts, keyword), lexicon)
+    job.append(sentiment_messages(scored), MESSAGES)
     if echo:
         published = decode_messages(job.follow(MESSAGES, MESSAGE)).select("sentiment", "text")
         job.start(published.writeStream.foreachBatch(lambda rows, _: rows.show(20, 100)), "echo")
@@ -139,7 +141,8 @@ def start_topic_tracking(
     matches = (F.when(mentions("text", topic), F.lit(topic)) for topic in dict.fromkeys(topics))
     watched = in_language(posts).withColumn("topics", F.array_compact(F.array(*matches)))
     scored = scored_stream(job, watched.where(F.size("topics") > 0), lexicon)
-    job.append(sentiment_messages(scored.withColumn("topic", F.explode("topics")), "topic"), MESSAGES)
+    by_topic = scored.withColumn("topic", F.explode("topics"))
+    job.append(sentiment_messages(by_topic, "topic"), MESSAGES)
     published = job.follow(MESSAGES, TOPIC_MESSAGE)
     decoded = published.withColumn("sentiment", decode_sentiment("msg_value"))
     topic_counts(job).start(decoded, "created_at")

@@ -84,10 +84,15 @@ def test_every_kind_learns_and_is_judged_on_every_fold(spark, data, kind):
 @pytest.mark.parametrize(("kind", "estimator", "tolerance"), COUNTERPARTS)
 def test_scores_and_fold_means_equal_those_of_spark_ml(training, data, kind, estimator, tolerance):
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
-    theirs = CrossValidator(
-        estimator=estimator(), estimatorParamMaps=[{}], evaluator=evaluator, numFolds=2, foldCol="fold"
-    ).fit(training.coalesce(1))
-    expected = theirs.transform(training).withColumn("score", vector_to_array(F.col("probability"))[1])
+    validator = CrossValidator(
+        estimator=estimator(),
+        estimatorParamMaps=[{}],
+        evaluator=evaluator,
+        numFolds=2,
+        foldCol="fold",
+    )
+    theirs, positive = validator.fit(training.coalesce(1)), vector_to_array(F.col("probability"))[1]
+    expected = theirs.transform(training).withColumn("score", positive)
     tuned = binary.tune(kind, data)
     assert scores(tuned.predict(training)) == pytest.approx(scores(expected), abs=tolerance)
     assert tuned.tuning.mean_score(0) == pytest.approx(theirs.avgMetrics[0], abs=tolerance / 10)
@@ -96,7 +101,8 @@ def test_scores_and_fold_means_equal_those_of_spark_ml(training, data, kind, est
 def test_a_support_vector_machine_reaches_the_optimum_of_spark_ml(training, data):
     # The hinge loss is flat around its optimum, so objectives are compared rather than scores.
     rows = training.collect()
-    x, signs = np.array([row.features for row in rows]), np.array([2 * row.label - 1 for row in rows])
+    x = np.array([row.features for row in rows])
+    signs = np.array([2 * row.label - 1 for row in rows])
 
     def objective(weights, intercept):
         losses = np.maximum(0, 1 - signs * (x @ weights + intercept))
@@ -111,7 +117,8 @@ def test_a_support_vector_machine_reaches_the_optimum_of_spark_ml(training, data
 def test_a_forest_is_as_good_as_that_of_spark_ml(spark, training, data):
     kind, unseen = binary.RandomForest(), points(spark, 1000, seed=11)
     ours = binary.predict(kind, binary.fit(kind, {"trees": 50, "depth": 5}, data), unseen)
-    theirs = ml.RandomForestClassifier(numTrees=50, maxDepth=5, seed=1).fit(training).transform(unseen)
+    forest = ml.RandomForestClassifier(numTrees=50, maxDepth=5, seed=1)
+    theirs = forest.fit(training).transform(unseen)
     area = pairwise_roc_area([row.label for row in unseen.collect()], scores(ours))
     assert area == pytest.approx(BinaryClassificationEvaluator().evaluate(theirs), abs=0.01)
 
@@ -128,13 +135,14 @@ def test_shared_passes_give_exactly_the_models_of_separate_fits(data, kind):
         assert shared(x) == pytest.approx(kind.fit_all(data, [fit])[0](x), abs=1e-12)
 
 
-def test_a_forest_depends_neither_on_row_order_nor_on_the_nodes_per_pass(training, data, monkeypatch):
+def test_a_forest_depends_neither_on_row_order_nor_on_nodes_per_pass(training, data, monkeypatch):
     kind, setting = binary.RandomForest(), {"trees": 3, "depth": 4}
     one = binary.fit(kind, setting, data)
     monkeypatch.setattr(trees, "_CELLS_PER_PASS", 400)
     with shared_passes(training.orderBy(F.rand(1)).repartition(3)) as reordered:
         other = binary.fit(kind, setting, reordered)
-    assert scores(binary.predict(kind, one, training)) == scores(binary.predict(kind, other, training))
+    first, second = (scores(binary.predict(kind, model, training)) for model in (one, other))
+    assert first == second
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -214,7 +222,8 @@ def test_grammar_factors_follow_negation_emphasis_and_contrast(spark):
 def test_the_sentence_model_carries_grammar_over_to_words_it_only_saw_plain(spark, tmp_path):
     examples = [(["good"], 3), (["bad"], 1), (["the", "pitch"], 2)] * 30
     train_sentence_model(table(spark, examples, "words array<string>, label int"), f"{tmp_path}/m")
-    texts = ["Never bad", "not very good", "Bad. Very GOOD! The pitch", "?", "not. bad", "good but bad"]
+    texts = ["Never bad", "not very good", "Bad. Very GOOD! The pitch"]
+    texts += ["?", "not. bad", "good but bad"]
     posts = table(spark, enumerate(texts), "n int, text string")
     scored = SentenceModel(spark, f"{tmp_path}/m").score(posts)
     expected = [([3], 3), ([0], 0), ([1, 4, 2], 4), ([], 2), ([2, 1], 2), ([1], 1)]

@@ -177,8 +177,9 @@ def test_review_features(result, labelled):
     vectors, mixtures = np.stack(found.tfidf), np.stack(found.mixture)
     assert np.allclose(vectors, counts * weights)
     means = np.stack([vectors[found.cluster == number].mean(0) for number in range(6)])
-    assert (np.linalg.norm(vectors[:, None] - means, axis=2).argmin(1) == found.cluster).mean() >= 0.9
-    assert mixtures.shape[1] == 10 and mixtures.sum(1) == pytest.approx(vectors.any(1).astype(float))
+    nearest = np.linalg.norm(vectors[:, None] - means, axis=2).argmin(1)
+    assert (nearest == found.cluster).mean() >= 0.9
+    assert mixtures.shape[1] == 10 and mixtures.sum(1) == pytest.approx(1.0 * vectors.any(1))
 
 
 def test_a_tuned_review_classifier_works_on_held_out_reviews(result, labelled):
@@ -232,7 +233,8 @@ def test_the_sentence_model_works_on_held_out_sentences(result, sql):
     assert sorted(found.sentence_id) == sorted(sql(usable).sentence_id)
     words = found.text.map(lambda text: tuple(re.findall(r"\w+", text.lower())))
     roles = found.groupby(words).role
-    assert roles.nunique().max() == 1 and (roles.first() == "train").mean() == pytest.approx(0.7, abs=0.03)
+    assert roles.nunique().max() == 1
+    assert (roles.first() == "train").mean() == pytest.approx(0.7, abs=0.03)
     held_out = found[found.role == "test"]
     negated = held_out[held_out.text.str.contains(" not ")]
     assert gain_over_commonest(held_out) >= 0.05 and held_out.prediction.corr(held_out.label) >= 0.5
@@ -245,10 +247,12 @@ def test_the_sentence_model_scores_every_delivery(result, sql):
     assert list(found.sentiment) == [max(scores) for scores in found.sentence_scores]
     by_lexicon = sql(
         f"""SELECT post_id, list(sentiment ORDER BY sentence_no) AS moods
-        FROM (SELECT DISTINCT * EXCLUDE received_at FROM ({STREAM_SENTENCE_SENTIMENT})) GROUP BY ALL"""
+        FROM (SELECT DISTINCT * EXCLUDE received_at FROM ({STREAM_SENTENCE_SENTIMENT}))
+        GROUP BY ALL"""
     )
     both = found.merge(by_lexicon)
-    assert np.corrcoef(np.concatenate(both.sentence_scores), np.concatenate(both.moods))[0, 1] >= 0.5
+    scores, moods = np.concatenate(both.sentence_scores), np.concatenate(both.moods)
+    assert np.corrcoef(scores, moods)[0, 1] >= 0.5
 
 
 @pytest.fixture(scope="module")
@@ -265,7 +269,11 @@ def whole_grids(spark, sql, tmp_path_factory):
     def report(spark, data_dir):
         return review_models.run_fake_review_report(spark, *paths, Lexicon.load(spark, data_dir))
 
-    jobs = report, review_models.fake_review_grid_search, review_models.fake_review_feature_comparison
+    jobs = (
+        report,
+        review_models.fake_review_grid_search,
+        review_models.fake_review_feature_comparison,
+    )
     with started(jobs, spark, data_folder("sf0.01")) as running:
         return *(running[job].result().to_pandas() for job in jobs), folder
 
@@ -284,13 +292,15 @@ def test_fake_review_grid_search(whole_grids):
 def test_fake_review_feature_comparison(whole_grids):
     _, grid, found, _ = whole_grids
     assert bag(found, ["feature_set"]) == {("tfidf",): 5, ("extended",): 5}
-    assert set(bag(found, ["model", "setting"])) == set(bag(grid[grid.is_best], ["model", "setting"]))
+    winners = ["model", "setting"]
+    assert set(bag(found, winners)) == set(bag(grid[grid.is_best], winners))
     assert set(found.n_train) == {grid.n_rows.sum() // 61} and (found.tp + found.fn).nunique() == 1
     assert found.score_roc_area.min() >= 0.65
 
 
 def test_held_out_reviews_shape_no_model(spark):
-    prepared = reviews.prepare_reviews(spark, data_folder("sf0.001"))
+    folder = data_folder("sf0.001")
+    prepared = reviews.prepare(reviews.read_labelled(spark, folder), Lexicon.load(spark, folder))
     held_out = split_role(KEYS, reviews.SEED) == "test"
     altered = held_out & (F.col("position") % 2 == 0)
     tampered = prepared.withColumns(
