@@ -6,6 +6,8 @@ frequency, a label) to the many rows that have the key. :class:`Lookup` is the p
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillmesh.scratch import measure
-from quillmesh.session import broadcast_limit, task_slots
+from quillmesh.session import broadcast_limit, shuffle_partitions, task_slots
 
 SLICE = "_slice"
 _SLICES = "_slices"
@@ -132,3 +134,27 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(values), on, how)
         return salted_join(facts, values, on, self.hot_keys, how)
+
+    @contextmanager
+    def repeatedly(self, facts: DataFrame, on: str) -> Iterator[Callable[..., DataFrame]]:
+        """For a loop: a function that attaches columns of any lookup with these keys to ``facts``.
+
+        If this table is too large to broadcast, the facts are shuffled once and cached that way.
+        """
+        if self.is_small:
+            yield lambda lookup, *columns: lookup.attach(facts, on, *columns)
+            return
+        hot, partitions = self.hot_keys, shuffle_partitions(facts.sparkSession)
+        keys, scattered = ([on, SLICE], hot.scatter(facts, on)) if hot else ([on], facts)
+        arranged = scattered.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+        def attach(lookup: Lookup, *columns: Column | str) -> DataFrame:
+            values = lookup.table.select(F.col(self._key).alias(on), *columns)
+            values = hot.replicate(values, on) if hot else values
+            return arranged.join(values.hint("merge"), keys).drop(SLICE)
+
+        try:
+            arranged.persist().count()
+            yield attach
+        finally:
+            arranged.unpersist()

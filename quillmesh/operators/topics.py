@@ -8,7 +8,7 @@ document, how many of its occurrences each topic is expected to account for.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -61,11 +61,13 @@ def _expected_counts(affinities: DataFrame, topics: Sequence[str], iteration: in
     return Lookup(refresh_statistics(expected, iteration), "node", "cells", terms=terms, **sizes)
 
 
-def _affinities(cells: DataFrame, expected: Lookup, topics: Sequence[str]) -> DataFrame:
+def _affinities(
+    with_terms: Callable[..., DataFrame], expected: Lookup, topics: Sequence[str]
+) -> DataFrame:
     """Per cell and topic: the term's weight in the topic times the topic's in the document."""
     # Documents come last: their cells then sit together, and add up before the next shuffle.
-    for node in ("term_id", "document"):
-        cells = expected.attach(cells, node, *(F.expr(f"{it} AS {node}_{it}") for it in topics))
+    cells = with_terms(expected, *(F.expr(f"{it} AS term_id_{it}") for it in topics))
+    cells = expected.attach(cells, "document", *(F.expr(f"{it} AS document_{it}") for it in topics))
 
     def affinity(topic: str) -> str:
         topic_size = expected.totals[topic] + expected.totals["terms"] * TERM_PRIOR
@@ -88,8 +90,10 @@ def fit_topics(counts: DataFrame, k: int = 5, iterations: int = 10, seed: int =
     leanings = {topic: _MIN_LEANING + random_fraction(seed, topic, "term_id") for topic in topics}
     expected = _expected_counts(cells.withColumns(leanings), topics, iteration=1)
     if expected.totals["rows"]:
-        for done in range(iterations):
-            expected = _expected_counts(_affinities(cells, expected, topics), topics, done + 2)
+        with expected.repeatedly(cells, "term_id") as with_terms:
+            for done in range(iterations):
+                affinities = _affinities(with_terms, expected, topics)
+                expected = _expected_counts(affinities, topics, done + 2)
 
     weights = F.array(*(F.col(topic) / F.lit(expected.totals[topic]) for topic in topics))
     shares = F.array(*(F.col(topic) / F.col("n") for topic in topics))

@@ -17,8 +17,9 @@ _DISTINCT_PRECISION = 14
 
 
 def assign_doc_ids(documents: DataFrame, key: str) -> DataFrame:
-    """Add ``doc_id``, counting from 0 in the order of a unique ``key``."""
-    return number_rows(documents, [key], "doc_id", start=0)
+    """Add ``doc_id``, counting from 0 in the order of a unique ``key``. Only keys are sorted."""
+    numbered = number_rows(documents.select(key, F.lit(1).alias("rows")), [key], "doc_id", start=0)
+    return Lookup(numbered, key, "rows").attach(documents, key, "doc_id")
 
 
 def index_labels(df: DataFrame, label: str, output: str = "label_index") -> DataFrame:
