@@ -91,7 +91,8 @@ def stream_pretrained_sentiment(
     """
     if model is None:
         training = scratch_path(spark, "sentence-model")
-        sentences.sentence_model_training(spark, data_dir, training)
+        if sentences.sentence_model_training(spark, data_dir, training).isEmpty():
+            raise ValueError("there were no labelled texts to learn from")
         model = f"{training}/{sentences.MODEL}"
     job = StreamJob.catch_up_once(spark, "sentence-model-scores")
     start_sentence_model_scores(job, stream_table(spark, data_dir, "live_posts"), keyword, model)

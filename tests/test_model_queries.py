@@ -338,6 +338,15 @@ def test_empty_tables_give_no_rows(spark, empty_tables):
         assert not any(outcome.result().num_rows for outcome in running.values())
 
 
+@pytest.mark.parametrize("tables", ["odd_tables", "empty_tables"])
+def test_every_model_is_reported_however_few_reviews_there_are(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    prepared = reviews.prepare(reviews.read_labelled(spark, folder), Lexicon.load(spark, folder))
+    found = review_models.compare_models(prepared, SMALL_GRIDS, ["tfidf", "extended"]).collect()
+    assert len({(row.model, row.feature_set) for row in found}) == len(found) == 10
+    assert {row.n_train + row.n_test for row in found} == {prepared.count()}
+
+
 @pytest.mark.parametrize("query", STREAM_QUERIES)
 def test_a_stream_does_not_start_with_a_model_that_learned_nothing(spark, empty_tables, query):
     with pytest.raises(ValueError, match="no labelled texts"):
