@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +30,6 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once per row, even where array lambdas refer to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct rows to fit a model to, about equally many of each ``label``.
 

@@ -10,15 +10,17 @@ import math
 import string
 from collections import Counter
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillmesh.llm.documents import once
+from quillmesh.functions.text import let
 
 _START = "^"
 _CLASSES = (_START, string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/=", "_-")
 _STATES = "".join(_CLASSES)
+_STATE_NUMBERS = "".join(chr(1 + number) for number in range(len(_STATES)))
 _CLASS_OF = {character: members for members in _CLASSES for character in members}
 TOKEN_CHARACTER = "[A-Za-z0-9+/=_-]"
 
@@ -28,41 +30,37 @@ _CLASS_WEIGHT = 0.3
 
 def _transitions(token: Column) -> Column:
     """For each character, its index in a table of all pairs of previous and next state."""
-    numbered = F.translate(F.concat(F.lit(_START), token), _STATES, _numbers())
+    numbered = F.translate(F.concat(F.lit(_START), token), _STATES, _STATE_NUMBERS)
 
     def pairs(states: Column) -> Column:
         ahead = F.transform(states, lambda state, i: state * len(_STATES) + F.get(states, i + 1))
         return F.array_compact(ahead)
 
-    return once(F.transform(F.split(numbered, ""), lambda state: F.ascii(state) - 1), pairs)
+    return let(F.transform(F.split(numbered, ""), lambda state: F.ascii(state) - 1), pairs)
 
 
-def _numbers() -> str:
-    return "".join(chr(1 + number) for number in range(len(_STATES)))
-
-
-def _log_probabilities(counts: Counter[int]) -> list[float]:
-    pairs = [(previous, following) for previous in _STATES for following in _STATES]
+def _log_probabilities(counts: Counter[str]) -> list[float]:
+    """The smoothed chain for some counts of character pairs, by previous and then next state."""
     leaving, between_classes, leaving_class = Counter(), Counter(), Counter()
-    for index, count in counts.items():
-        previous, following = pairs[index]
+    for (previous, following), count in counts.items():
         leaving[previous] += count
         leaving_class[_CLASS_OF[previous]] += count
         between_classes[_CLASS_OF[previous], _CLASS_OF[following]] += count
 
-    def probability(index: int, previous: str, following: str) -> float:
+    def probability(previous: str, following: str) -> float:
         source, target = _CLASS_OF[previous], _CLASS_OF[following]
         to_class = (between_classes[source, target] + 1) / (leaving_class[source] + len(_CLASSES))
         coarse = to_class / len(target)
-        fine = (counts[index] + coarse * len(_STATES)) / (leaving[previous] + len(_STATES))
+        seen = counts[previous + following]
+        fine = (seen + coarse * len(_STATES)) / (leaving[previous] + len(_STATES))
         return _CLASS_WEIGHT * coarse + (1 - _CLASS_WEIGHT) * fine
 
-    return [math.log(probability(index, *pair)) for index, pair in enumerate(pairs)]
+    return [math.log(probability(*pair)) for pair in product(_STATES, repeat=2)]
 
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """Per transition: how much likelier the random chain makes it than the ordinary one, in nats."""
+    """Per transition: how much likelier the random chain makes it than the other, in nats."""
 
     log_ratios: list[float]
 
@@ -78,7 +76,9 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     Rows with a null, or with other than token characters, are ignored.
     """
     usable = samples.where(F.col("token").rlike(rf"\A{TOKEN_CHARACTER}+\z"))
-    steps = usable.select("is_random", F.explode(_transitions(F.col("token"))).alias("pair"))
+    places = usable.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("token"))))
+    pair = F.substring(F.concat(F.lit(_START), "token"), F.col("place"), 2)
+    steps = places.select("is_random", pair.alias("pair"))
     counts = {True: Counter(), False: Counter()}
     for is_random, pair, count in steps.dropna().groupBy("is_random", "pair").count().collect():
         counts[is_random][pair] = count
