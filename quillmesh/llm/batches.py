@@ -42,9 +42,11 @@ def sliced_udf(
     """A column function that gives ``work`` Arrow arrays, cut by the size of the first of them."""
     share_package(spark)
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = slices(columns[0], max_size, max_rows)
-        return pa.concat_arrays([work(*(column[part] for column in columns)) for part in parts])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(columns[0], max_size, max_rows):
+                yield work(*(column[part] for column in columns))
 
     return F.arrow_udf(in_slices, return_type)
 
