@@ -16,6 +16,7 @@ from operator import add
 from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
@@ -50,6 +51,11 @@ class Block:
         return (self.fold[:, None] != np.asarray(held_out)).astype(np.float64)
 
 
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """An Arrow column of equally long arrays, with one row for each."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def _in_blocks(rows: Iterator[Row]) -> Iterator[Block]:
     for some in batched(rows, _ROWS_PER_BLOCK):
         x, y, fold, draw = map(np.array, zip(*some))
@@ -93,11 +99,10 @@ class Passes:
 
 @contextmanager
 def shared_passes(rows: DataFrame) -> Iterator[Passes]:
-    """Hold rows of ``features``, ``label`` and, optionally, ``fold`` ready for many passes."""
+    """Hold rows of ``features`` and, optionally, ``label`` and ``fold`` ready for many passes."""
     share_package(rows.sparkSession)
-    fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
-    x = vector_to_array(F.col("features"))
-    columns = rows.select(x.alias("x"), "label", fold.alias("fold"))
+    given = [name if name in rows.columns else F.lit(0).alias(name) for name in ("label", "fold")]
+    columns = rows.select(vector_to_array(F.col("features")).alias("x"), *given)
     with training_set(columns, _ROWS_PER_TASK, keep_draw=True) as laid_out:
         blocks = laid_out.select("x", "label", "fold", DRAW).rdd.mapPartitions(_in_blocks).cache()
         try:

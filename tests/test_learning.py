@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quillmesh.learning import bigram_features, binary, trees
 from quillmesh.learning.bigram_features import BigramFeatures, count_bigrams, main_topic
+from quillmesh.learning.mixtures import fit_mixture_topics, topic_mixtures
 from quillmesh.learning.passes import shared_passes
 from quillmesh.learning.sentence_model import SentenceModel, grammar_factors, train_sentence_model
 from quillmesh.learning.text_classifier import TextClassifier
@@ -159,11 +160,19 @@ def vector_table(spark, vectors):
     return rows.select(array_to_vector(F.col("x")).alias("tfidf")).coalesce(1)
 
 
-def test_every_row_shapes_the_topics(spark):
-    used_once_or_never = 50 * np.eye(200, 201)
-    model = bigram_features._fit_topics(vector_table(spark, used_once_or_never), topics=2)
-    *used, unused = model.topicsMatrix().toArray().sum(axis=1)
-    assert min(used) > 2 * unused
+def test_every_row_counts_exactly_once_in_the_topics(spark):
+    own_column_each = vector_table(spark, 50 * np.eye(200, 201)).toDF("features")
+    with shared_passes(own_column_each) as rows:
+        beyond_the_prior = fit_mixture_topics(rows, k=2, iterations=3, seed=1).sum(axis=0) - 1
+    assert beyond_the_prior == pytest.approx([50] * 200 + [0])
+
+
+def test_planted_topics_are_found(spark):
+    themes = np.kron(np.eye(3), np.ones(4))
+    vectors = np.random.default_rng(2).poisson(6 * themes[np.arange(300) % 3]).astype(float)
+    with shared_passes(vector_table(spark, vectors).toDF("features")) as rows:
+        shares = topic_mixtures(fit_mixture_topics(rows, k=3, iterations=10, seed=1), 6 * themes)
+    assert sorted(shares.argmax(axis=1)) == [0, 1, 2] and shares.max(axis=1).min() > 0.9
 
 
 @pytest.mark.parametrize("different", [1, 2, 40])
