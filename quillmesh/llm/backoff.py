@@ -24,7 +24,7 @@ from quillmesh.llm.packing import BLOCKS, Packing
 from quillmesh.scratch import store_and_release
 
 _COUNT = np.dtype([("hash", "u8"), ("count", "i8")])
-# A slot is the rank of an n-gram among the distinct hashes of its length in its chunk.
+# A slot is the rank of an n-gram among the distinct ones of its length in its chunk.
 _NGRAM = np.dtype([("hash", "u8"), ("chunk", "u4"), ("slot", "i4")])
 _MATCH = np.dtype([("chunk", "u4"), ("slot", "i4"), ("size", "u1"), ("count", "i8")])
 
@@ -63,16 +63,28 @@ def count_ngrams(corpus: HashedCorpus, order: int = 3, min_count: int = 1) -> Ng
     return NgramCounts(tables, packing, corpus.n_words)
 
 
+def _ngram_packing(corpus: HashedCorpus, model: NgramCounts) -> Packing:
+    """Enough buckets, a power of two, for the larger side of the join."""
+    return Packing(_NGRAM, max(model.packing.buckets, corpus.by_hash(_NGRAM).buckets))
+
+
+def _slot_order(hashes: np.ndarray, ngrams: Packing, undo: bool = False) -> np.ndarray:
+    """Rotate the bucket's bits to the front, so a block has consecutive slots, which pack well."""
+    bits = ngrams.buckets.bit_length() - 1
+    bits = 64 - bits if undo else bits
+    return hashes >> bits | hashes << (64 - bits)
+
+
 def _join_counts(corpus: HashedCorpus, model: NgramCounts, size: int) -> DataFrame:
     """For each chunk, packed: the counts of those of its n-grams of one length that are known."""
-    counts, matches = model.packing, corpus.by_chunk(_MATCH)
-    ngrams = Packing(_NGRAM, max(counts.buckets, corpus.by_hash(_NGRAM).buckets))
+    ngrams, matches = _ngram_packing(corpus, model), corpus.by_chunk(_MATCH)
     alike, table = Packing(_COUNT, ngrams.buckets), model.tables[size]
-    if alike != counts:
+    if alike != model.packing:
         table = alike.repacked(table)
 
     def explode(chunk: Chunk) -> pa.RecordBatch:
-        hashes, _ = np.unique(chunk.ngrams(size)[1], return_counts=True)
+        in_order, _ = np.unique(_slot_order(chunk.ngrams(size)[1], ngrams), return_counts=True)
+        hashes = _slot_order(in_order, ngrams, undo=True)
         return ngrams.pack(hash=hashes, chunk=chunk.number, slot=np.arange(len(hashes)))
 
     def join(exploded: pa.Table, counted: pa.Table) -> pa.Table:
@@ -101,10 +113,11 @@ def score_corpus(
     score 0 and a null perplexity.
     """
     order, model_words, penalty = len(model.tables), model.n_words, math.log10(backoff)
+    ngrams = _ngram_packing(corpus, model)
 
     def counts_by_last_word(chunk: Chunk, matches: np.ndarray, size: int) -> np.ndarray:
         at, hashes = chunk.ngrams(size)
-        slot = dense_codes(hashes)
+        slot = dense_codes(_slot_order(hashes, ngrams))
         by_slot, of_size = np.zeros(len(at), np.int64), matches["size"] == size
         by_slot[matches["slot"][of_size]] = matches["count"][of_size]
         found = by_slot[slot]
@@ -136,7 +149,9 @@ def score_corpus(
             }
         )
 
-    joined = reduce(DataFrame.unionByName, [_join_counts(corpus, model, n) for n in model.tables])
+    # The longest n-grams make the largest shuffle, so they go first, while little else is stored.
+    matches = [_join_counts(corpus, model, size) for size in range(order, 0, -1)]
+    joined = reduce(DataFrame.unionByName, matches)
     schema = "doc_id bigint, n_words bigint, n_unknown bigint, log10_score double"
     scored = corpus.receive(joined, corpus.by_chunk(_MATCH), sum_scores, schema)
     return scored.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
