@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops run the same plans again and again, some in cloned sessions: compile each only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -26,6 +30,7 @@ SESSION_SETTINGS = {
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _CONCURRENT_JOBS = 8
+_SHARING = threading.Lock()
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 _Item = TypeVar("_Item")
@@ -75,8 +80,9 @@ def share_package(spark: SparkSession) -> None:
     On a cluster it is installed on the executors or given to ``spark-submit --py-files``.
     """
     package, context = Path(__file__).resolve().parent, spark.sparkContext
-    if is_local(spark) and not any(Path(added).name == package.name for added in context.listFiles):
-        context.addFile(str(package), recursive=True)
+    with _SHARING:
+        if is_local(spark) and package.name not in {Path(file).name for file in context.listFiles}:
+            context.addFile(str(package), recursive=True)
 
 
 def task_slots(spark: SparkSession) -> int:
