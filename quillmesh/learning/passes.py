@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import batched, chain
 from operator import add
 from typing import TypeVar
 
@@ -36,14 +36,43 @@ _UPDATES_PER_CHECKPOINT = 10
 _Sum = TypeVar("_Sum")
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix given by the ``row``, ``column`` and ``value`` of its entries other than 0."""
+
+    shape: tuple[int, int]
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+    def squared(self) -> SparseRows:
+        """The square of every entry."""
+        return replace(self, value=self.value**2)
+
+    def dot_rows(self, vectors: np.ndarray) -> np.ndarray:
+        """The product of every row with each of the vectors along the last axis."""
+        return self._products(vectors, self.column, self.row, self.shape[0])
+
+    def dot_columns(self, vectors: np.ndarray) -> np.ndarray:
+        """The product of every column with each of the vectors along the last axis."""
+        return self._products(vectors, self.row, self.column, self.shape[1])
+
+    def _products(
+        self, vectors: np.ndarray, read_at: np.ndarray, add_at: np.ndarray, size: int
+    ) -> np.ndarray:
+        flat = vectors.reshape(-1, vectors.shape[-1])
+        sums = [np.bincount(add_at, self.value * vector[read_at], size) for vector in flat]
+        return np.reshape(sums, (*vectors.shape[:-1], size))
+
+
 @dataclass(frozen=True)
 class Block:
     """Some rows: features ``x``, label ``y``, ``fold``, a random ``draw`` and a fit's ``state``."""
 
-    x: np.ndarray
+    x: np.ndarray | SparseRows
     y: np.ndarray
     fold: np.ndarray
-    draw: np.ndarray
+    draw: np.ndarray | None = None
     state: np.ndarray | float = 0.0
 
     def weights(self, held_out: Sequence[int]) -> np.ndarray:
@@ -62,6 +91,18 @@ def _in_blocks(rows: Iterator[Row]) -> Iterator[Block]:
         yield Block(x, y.astype(np.float64), fold, draw.view(np.uint64))
 
 
+def _in_sparse_blocks(rows: Iterator[Row]) -> Iterator[Block]:
+    for some in batched(rows, _ROWS_PER_BLOCK):
+        widths, indices, values, y, fold = zip(*some)
+        x = SparseRows(
+            shape=(len(some), widths[0]),
+            row=np.repeat(np.arange(len(some)), list(map(len, indices))),
+            column=np.fromiter(chain.from_iterable(indices), np.int64),
+            value=np.fromiter(chain.from_iterable(values), np.float64),
+        )
+        yield Block(x, np.array(y), np.array(fold))
+
+
 class Passes:
     """The ``rows`` of a training set, and sums over their blocks."""
 
@@ -109,3 +150,15 @@ def shared_passes(rows: DataFrame) -> Iterator[Passes]:
             yield Passes(laid_out, blocks)
         finally:
             blocks.unpersist()
+
+
+@contextmanager
+def sparse_passes(rows: DataFrame, features: str, label: str) -> Iterator[Passes]:
+    """Hold the sparse vectors of a :func:`training_set` with folds ready for many passes."""
+    share_package(rows.sparkSession)
+    entries = [F.unwrap_udt(features)[part] for part in ("size", "indices", "values")]
+    blocks = rows.select(*entries, label, "fold").rdd.mapPartitions(_in_sparse_blocks).cache()
+    try:
+        yield Passes(rows, blocks)
+    finally:
+        blocks.unpersist()

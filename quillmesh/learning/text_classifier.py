@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import product
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
@@ -20,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillmesh.learning.multinomial import fit_multinomial, held_out_confusion
+from quillmesh.learning.passes import sparse_passes
 from quillmesh.learning.tuning import Grid, Setting, Tuning, settings_of, training_set
 from quillmesh.session import in_parallel
 
@@ -89,8 +92,12 @@ class TextClassifier:
         )
 
 
+def _counts_column(buckets: int) -> str:
+    return f"_counts_{buckets}"
+
+
 def _hashing(buckets: int) -> HashingTF:
-    return HashingTF(inputCol="_tokens", outputCol=f"_counts_{buckets}", numFeatures=buckets)
+    return HashingTF(inputCol="_tokens", outputCol=_counts_column(buckets), numFeatures=buckets)
 
 
 def _regression(setting: Setting) -> LogisticRegression:
@@ -98,7 +105,7 @@ def _regression(setting: Setting) -> LogisticRegression:
         family="multinomial",
         maxIter=ITERATIONS,
         regParam=setting["regularisation"],
-        featuresCol=f"_counts_{setting['buckets']}",
+        featuresCol=_counts_column(setting["buckets"]),
         labelCol="_label",
         rawPredictionCol="_margins",
         probabilityCol="_probabilities",
@@ -106,31 +113,31 @@ def _regression(setting: Setting) -> LogisticRegression:
     )
 
 
-def _weighted_f1(confusion: Counter[tuple[float, float]]) -> float:
-    """The F1 of each label, weighted by its frequency, from counts of label and prediction."""
-    actual, predicted = Counter(), Counter()
-    for (label, prediction), rows in confusion.items():
-        actual[label] += rows
-        predicted[prediction] += rows
-    parts = (2 * n * confusion[it, it] / (n + predicted[it]) for it, n in sorted(actual.items()))
-    return sum(parts) / actual.total()
+def _weighted_f1(confusion: np.ndarray) -> float:
+    """The F1 of each label, weighted by its frequency, from counts by label and prediction."""
+    actual, predicted = confusion.sum(axis=1), confusion.sum(axis=0)
+    f1 = 2 * confusion.diagonal() / np.maximum(actual + predicted, 1)
+    return float(np.average(f1, weights=actual))
 
 
-def _cross_validate(rows: DataFrame, settings: Sequence[Setting]) -> Tuning:
-    """Fit all settings on all folds side by side, and keep only each fit's confusion counts."""
+def _cross_validate(rows: DataFrame, settings: Sequence[Setting], classes: int) -> Tuning:
+    """Fit all settings on all folds. The fits that read the same counts share every pass."""
     sizes = dict(rows.groupBy("fold").count().collect())
+    trials = defaultdict(list)
+    for number, fold in product(range(len(settings)), sorted(sizes) if len(sizes) > 1 else []):
+        trials[_counts_column(settings[number]["buckets"])].append((number, fold))
 
-    def judge(trial: tuple[int, int]) -> float:
-        setting, held_out = settings[trial[0]], F.col("fold") == trial[1]
-        model = _regression(setting).fit(rows.where(~held_out))
-        model = model.setRawPredictionCol("").setProbabilityCol("")
-        cells = model.transform(rows.where(held_out)).groupBy("_label", "_predicted").count()
-        return _weighted_f1(Counter({(label, said): n for label, said, n in cells.collect()}))
+    def judge(counts: str) -> np.ndarray:
+        numbers, held_out = zip(*trials[counts])
+        penalties = [settings[number]["regularisation"] for number in numbers]
+        with sparse_passes(rows, counts, "_label") as data:
+            fits = fit_multinomial(data, classes, held_out, penalties, ITERATIONS)
+            return held_out_confusion(data, held_out, fits)
 
-    trials = list(product(range(len(settings)), sorted(sizes))) if len(sizes) > 1 else []
     scores: dict[int, dict[int, float]] = defaultdict(dict)
-    for (number, fold), f1 in zip(trials, in_parallel(rows.sparkSession, judge, trials)):
-        scores[number][fold] = f1
+    for counts, confusions in zip(trials, in_parallel(rows.sparkSession, judge, trials)):
+        for (number, fold), confusion in zip(trials[counts], confusions):
+            scores[number][fold] = _weighted_f1(confusion)
     return Tuning(settings, dict(scores), sizes)
 
 
@@ -153,7 +160,7 @@ def train_text_classifier(
         if not indexer.labels:
             return TextClassifier(PipelineModel([])), tuning
         if len(settings) > 1:
-            tuning = _cross_validate(indexed, settings)
+            tuning = _cross_validate(indexed, settings, len(indexer.labels))
         regression = _regression(tuning.best).fit(indexed)
     names = IndexToString(inputCol="_predicted", outputCol="prediction", labels=indexer.labels)
     stages = [*tokenizer, _hashing(tuning.best["buckets"]), regression, names]
