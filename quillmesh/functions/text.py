@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ WORD = r"[\p{L}\p{N}_]+"
 # The ASCII classes come first because they are the quickest to test and match most characters.
 _ALL_BUT_PUNCTUATION = r"[\w\s\p{L}\p{N}]+"
 
+# Every literal takes time to plan, so longer stop lists stay out of the plan.
+_MAX_WORDS_IN_PLAN = 10_000
+
 
 def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row rather than at every mention."""
@@ -47,8 +51,20 @@ def drop_blank_tokens(tokens: Column | str) -> Column:
 
 
 def remove_stop_words(tokens: Column | str, stop_words: Collection[str]) -> Column:
-    """Drop the stop words, keeping the order and the repeats of all other tokens."""
-    return F.filter(tokens, lambda token: ~token.isin(sorted(stop_words)))
+    """Drop the stop words, keeping the order and the repeats of all other tokens.
+
+    A usual stop list becomes part of the plan. A very long one is sent to the tasks as a hash set.
+    """
+    if len(stop_words) <= _MAX_WORDS_IN_PLAN:
+        return F.filter(tokens, lambda token: ~token.isin(sorted(stop_words)))
+    unwanted = frozenset([None, *stop_words])
+
+    @F.arrow_udf("array<string>")
+    def without_stop_words(lists: pa.Array) -> pa.Array:
+        kept = [row and [word for word in row if word not in unwanted] for row in lists.to_pylist()]
+        return pa.array(kept, pa.list_(pa.string()))
+
+    return without_stop_words(tokens)
 
 
 def clean_tokens(text: Column | str, stop_words: Collection[str]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmesh.functions.text import clean_tokens
-from quillmesh.operators.dictionary import Dictionary
+from quillmesh.operators.dictionary import MAX_BROADCAST_TERMS, Dictionary
 from quillmesh.sources import schemas
 from quillmesh.sources.tables import empty_table, read_table
 
@@ -17,8 +17,8 @@ from quillmesh.sources.tables import empty_table, read_table
 WORD_CLASSES = {"N": "noun", "V": "verb", "J": "adjective", "R": "adverb"}
 DEFAULT_WORD_CLASS = "noun"
 
-# Stop words become part of the query plan. Real stop lists have a few hundred entries.
-MAX_STOP_WORDS = 10_000
+# Every task and every saved classifier holds all stop words. Real lists have a few hundred.
+MAX_STOP_WORDS = MAX_BROADCAST_TERMS
 
 
 def word_class(pos_tag: Column | str) -> Column:

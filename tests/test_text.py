@@ -13,6 +13,7 @@ from quillmesh.functions.times import utc_date, window_start
 from quillmesh.operators import lexicon as lexicon_module
 from quillmesh.operators.dictionary import Dictionary
 from quillmesh.operators.lexicon import Lexicon, lemmatize_text, tag_word_classes
+from quillmesh.operators.search import search_once
 from quillmesh.operators.sentiment import score_posts, score_sentences
 from tests.odd_rows import at, message_value
 from tests.support import executed_plan, table, tuples
@@ -122,6 +123,23 @@ def test_the_built_in_lexicon_only_removes_stop_words(spark):
     assert lemmatize_text(texts, "text", english).first().lemmas == ["leaves"]
 
 
+def test_a_very_long_stop_list_acts_like_a_short_one(spark):
+    entries = spark.range(30_000).selectExpr("concat('w', id) AS term", "true AS is_stop")
+    long_list = Lexicon(entries).stop_words
+    rows = [(0, ["b", "w7", None, "é", "b", "w29999"]), (1, ["w7"]), (2, []), (3, None)]
+    lists = table(spark, rows, "n int, tokens array<string>")
+    for stop_words in (long_list, ["w7", "w29999"]):
+        kept = text.remove_stop_words("tokens", stop_words)
+        assert tuples(lists.select("n", kept, text.token_counts(kept))) == [
+            (0, ["b", "é", "b"], [("b", 2), ("é", 1)]),
+            (1, [], []),
+            (2, [], []),
+            (3, None, None),
+        ]
+    documents = table(spark, [(1, "w7 rain"), (2, "w8 sun")], "doc_id bigint, text string")
+    assert tuples(search_once(documents, "W8 rain", long_list).select("doc_id")) == [(1,)]
+
+
 def test_an_oversized_stop_list_is_refused(lexicon, monkeypatch):
     monkeypatch.setattr(lexicon_module, "MAX_STOP_WORDS", 3)
     with pytest.raises(ValueError, match="stop words"):
