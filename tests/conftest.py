@@ -39,12 +39,12 @@ def _write_tables(folder, rows_by_table) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_tables(tmp_path_factory) -> str:
+def odd_tables(spark, tmp_path_factory) -> str:
     return _write_tables(tmp_path_factory.mktemp("odd"), ODD_ROWS)
 
 
 @pytest.fixture(scope="session")
-def empty_tables(tmp_path_factory) -> str:
+def empty_tables(spark, tmp_path_factory) -> str:
     return _write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
