@@ -24,7 +24,7 @@ RULES = [
 
 def plain_spans(text):
     spans = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, shortest) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -50,6 +50,12 @@ def test_pattern_spans_match_plain_python(spark, model):
     assert Counter(spans) == Counter((doc_id, plain_spans(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, model):
+    docs = corpus(spark, [(1, f'😀 token = "{HEX}" password = "1234567"')])
+    spans = [span[:] for span in scan_secrets(docs, model).first().secrets if span.kind != "random"]
+    assert spans == [("assign", 2, 51), ("hex", 11, 51)]
+
+
 def test_held_out_keys_are_found_and_names_are_not(spark, model):
     draw, letters, digits = random.Random(1), string.ascii_letters, string.digits
     alphabets = [digits + others for others in (letters, letters + "+/", "ABCDEF", letters[:26])]
