@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quillmesh.learning import bigram_features, binary, trees
 from quillmesh.learning.bigram_features import BigramFeatures, count_bigrams, main_topic
 from quillmesh.learning.mixtures import fit_mixture_topics, topic_mixtures
-from quillmesh.learning.passes import shared_passes
+from quillmesh.learning.passes import Passes, shared_passes
 from quillmesh.learning.sentence_model import SentenceModel, grammar_factors, train_sentence_model
 from quillmesh.learning.text_classifier import TextClassifier
 from quillmesh.learning.tuning import Tuning, settings_of
@@ -57,6 +57,19 @@ def data(training):
         yield passes
 
 
+@pytest.fixture
+def passes_made(monkeypatch):
+    """The sums of every pass since the test began."""
+    made, total = [], Passes.total
+
+    def recorded(self, work):
+        made.append(total(self, work))
+        return made[-1]
+
+    monkeypatch.setattr(Passes, "total", recorded)
+    return made
+
+
 def scores(df):
     return [row.score for row in df.collect()]
 
@@ -146,6 +159,12 @@ def test_a_forest_depends_neither_on_row_order_nor_on_nodes_per_pass(training, d
     assert first == second
 
 
+def test_boosting_sums_only_the_smaller_of_two_siblings(data, passes_made):
+    binary.fit(binary.BoostedTrees(), {"depth": 3, "rounds": 1, "step": 0.1}, data)
+    at_the_root, *below = (found.sums[0].sum() for found in passes_made)
+    assert at_the_root == 1500 * 3 and len(below) == 2 and max(below) <= at_the_root / 2
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_is_predicted_for_everything(training, label):
     with shared_passes(training.where(F.col("label") == label)) as one_class:
