@@ -165,6 +165,16 @@ def test_boosting_sums_only_the_smaller_of_two_siblings(data, passes_made):
     assert at_the_root == 1500 * 3 and len(below) == 2 and max(below) <= at_the_root / 2
 
 
+def test_small_nodes_of_a_forest_take_no_passes_and_split_alike(data, passes_made, monkeypatch):
+    kind, setting = binary.RandomForest(), {"trees": 4, "depth": 8}
+    x = np.random.default_rng(0).poisson(2.5, (500, 3)).astype(float)
+    expected = binary.fit(kind, setting, data)(x)
+    assert len(passes_made) == 1
+    for rows in (200, 0):
+        monkeypatch.setattr(trees, "_ROWS_PER_SUBTREE", rows)
+        assert list(binary.fit(kind, setting, data)(x)) == list(expected)
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_is_predicted_for_everything(training, label):
     with shared_passes(training.where(F.col("label") == label)) as one_class:
