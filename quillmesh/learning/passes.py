@@ -184,7 +184,12 @@ def shared_passes(rows: DataFrame) -> Iterator[Passes]:
     given = [name if name in rows.columns else F.lit(0).alias(name) for name in ("label", "fold")]
     columns = rows.select(vector_to_array(F.col("features")).alias("x"), *given)
     with training_set(columns, _ROWS_PER_TASK, keep_draw=True) as laid_out:
-        blocks = laid_out.select("x", "label", "fold", DRAW).rdd.mapPartitions(_in_blocks).cache()
+        # Each task of each pass sends back sums as large as the models, so tasks are kept few.
+        dealt = laid_out.select("x", "label", "fold", DRAW)
+        tasks = _whole_waves(rows, laid_out.count() / _MOST_ROWS_PER_TASK)
+        if dealt.rdd.getNumPartitions() > tasks:
+            dealt = dealt.repartition(tasks, DRAW).sortWithinPartitions(DRAW)
+        blocks = dealt.rdd.mapPartitions(_in_blocks).cache()
         try:
             yield Passes(laid_out, blocks)
         finally:

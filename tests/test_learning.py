@@ -165,6 +165,14 @@ def test_boosting_sums_only_the_smaller_of_two_siblings(data, passes_made):
     assert at_the_root == 1500 * 3 and len(below) == 2 and max(below) <= at_the_root / 2
 
 
+def test_a_pass_takes_one_task_per_core_however_wide_the_shuffles(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 2 * cores)
+    with shared_passes(points(session, 2000 * cores, seed=3)) as rows:
+        blocks, seen = rows.total(lambda block: np.array([1, len(block.y)]))
+    assert (blocks, seen) == (cores, 2000 * cores)
+
+
 def test_small_nodes_of_a_forest_take_no_passes_and_split_alike(data, passes_made, monkeypatch):
     kind, setting = binary.RandomForest(), {"trees": 4, "depth": 8}
     x = np.random.default_rng(0).poisson(2.5, (500, 3)).astype(float)
