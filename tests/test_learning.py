@@ -173,6 +173,18 @@ def test_a_pass_takes_one_task_per_core_however_wide_the_shuffles(spark):
     assert (blocks, seen) == (cores, 2000 * cores)
 
 
+def test_a_task_that_scores_a_fold_gets_only_its_models(data):
+    def model(x):
+        if not len(x):
+            raise ValueError("this task has no rows for the model")
+        return x[:, 0]
+
+    one_fold_of_two = Passes(data.rows.where("fold = 0"), data._blocks)
+    areas = binary._held_out_areas(one_fold_of_two, {0: [model], 1: [model]})
+    labels, values = zip(*one_fold_of_two.rows.selectExpr("label", "x[0]").collect())
+    assert areas == {0: {0: pytest.approx(pairwise_roc_area(labels, values))}}
+
+
 def test_small_nodes_of_a_forest_take_no_passes_and_split_alike(data, passes_made, monkeypatch):
     kind, setting = binary.RandomForest(), {"trees": 4, "depth": 8}
     x = np.random.default_rng(0).poisson(2.5, (500, 3)).astype(float)
