@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from quillmesh.learning import bigram_features, binary, trees
+from quillmesh.learning import bigram_features, binary, linear, trees
 from quillmesh.learning.bigram_features import BigramFeatures, count_bigrams, main_topic
 from quillmesh.learning.mixtures import fit_mixture_topics, topic_mixtures
 from quillmesh.learning.passes import Passes, shared_passes
@@ -185,6 +185,13 @@ def test_a_task_that_scores_a_fold_gets_only_its_models(data):
     assert areas == {0: {0: pytest.approx(pairwise_roc_area(labels, values))}}
 
 
+def test_the_log_loss_stays_exact_without_the_slow_logaddexp(monkeypatch):
+    margins = np.array([-800, -30, -1, 0, 1e-9, 2, 40, 800])
+    expected = np.stack([np.logaddexp(0, -margins), -linear.sigmoid(-margins)])
+    monkeypatch.delattr(np, "logaddexp")
+    assert np.stack(linear.log_loss(margins)) == pytest.approx(expected, rel=1e-12, abs=0)
+
+
 def test_small_nodes_of_a_forest_take_no_passes_and_split_alike(data, passes_made, monkeypatch):
     kind, setting = binary.RandomForest(), {"trees": 4, "depth": 8}
     x = np.random.default_rng(0).poisson(2.5, (500, 3)).astype(float)
