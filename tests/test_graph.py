@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +104,22 @@ def test_components_when_a_task_sees_only_a_few_links(spark, edges, neighbours,
     check_components(Graph(edge_table(session, edges)), neighbours)
 
 
+def test_the_memory_of_a_task_does_not_grow_with_its_links():
+    def peak(n_batches):
+        draw = np.random.default_rng(0)
+        ends = (draw.integers(1 << 40, size=(2, 10_000)) for _ in range(n_batches))
+        batches = (pa.record_batch({"a": a, "b": b, "hash_a": -a, "hash_b": -b}) for a, b in ends)
+        tracemalloc.start()
+        try:
+            merges = components._local_merges(components._BATCHES_IN_MEMORY, batches)
+            assert sum(found["links"].to_numpy().sum() for found in merges) == 20_000 * n_batches
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(160) < 1.2 * peak(40)
+
+
 def test_triangles(graph, neighbours, triangles):
     found = {row.id: row for row in triangle_counts(graph).collect()}
     assert {vertex: row.triangles for vertex, row in found.items()} == triangles
