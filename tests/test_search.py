@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from quillmesh.operators import similarity
 from quillmesh.operators.search import SearchIndex, search
 from quillmesh.operators.similarity import similar_documents
 from quillmesh.plans.movies import similar_movies
@@ -98,5 +99,14 @@ def test_the_audit_holds_for_all_documents_when_the_budget_bites(spark):
     check_neighbours(found, weights_of(documents), k=3)
 
 
+def test_more_pairs_get_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_ROWS_PER_TASK", 100)
+    space = similarity._VectorSpace(index_of(spark, [(n, f"w{n % 2}") for n in range(60)]))
+    effort = similarity._Effort(probes=30, shortlist=29)
+    listed = space.shortlist(space.documents, space.heads(effort), effort)
+    for pairs in (listed, space.cosines(listed), space.all_cosines(space.documents)):
+        assert (pairs.rdd.getNumPartitions() >= 18, pairs.count()) == (True, 60 * 29)
+
+
 def test_no_documents_have_no_neighbours(spark):
     assert similar_documents(index_of(spark, [])).collect() == []
