@@ -9,29 +9,63 @@ from pyspark.sql import functions as F
 
 from quillmesh.graph.structure import Graph
 from quillmesh.operators.joins import Lookup
+from quillmesh.operators.ordering import number_rows
 from quillmesh.scratch import store
 
 _FRONTIERS_PER_TABLE = 8
 
+# The searches of one ``team`` share a row per vertex, in which each is one bit of ``searches``.
+_TEAM_SIZE = 64
+
+
+def _first_arrivals(arriving: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per ``id`` and ``team``, the ``searches`` that are arriving and have not been there."""
+    known = reached.select("id", "team", F.col("searches").alias("known"))
+    new = F.expr("bit_or(searches) & ~coalesce(bit_or(known), 0)").alias("searches")
+    both = arriving.unionByName(known, allowMissingColumns=True)
+    return both.groupBy("id", "team").agg(new).where("searches != 0")
+
+
+def _search(graph: Graph, starts: DataFrame) -> DataFrame:
+    """Per ``id``, ``team`` and number of ``hops``, the ``searches`` that first get there."""
+    reached = found = store(starts.withColumn("hops", F.lit(0)), "frontier")
+    in_degrees = graph.vertices.where("in_degree > 0").select("id", "in_degree")
+    followed = Lookup(in_degrees, "id", "in_degree")
+    with followed.repeatedly(graph.pairs.select("src", "dst"), "dst") as along_edges:
+        for hops in count(1):
+            # A frontier that joins edges which are already laid out needs no loads of its own.
+            if followed.is_small:
+                loaded = followed.attach(found, "id", "in_degree")
+            else:
+                loaded = found.withColumn("in_degree", F.lit(1))
+            frontier = Lookup(loaded.drop("hops"), "id", "in_degree", repeated_keys=True)
+            if not frontier.totals["rows"]:
+                return reached
+            further = along_edges(frontier, "team", "searches")
+            new = _first_arrivals(further.selectExpr("src AS id", "team", "searches"), reached)
+            found = store(new.withColumn("hops", F.lit(hops)), "frontier")
+            reached = reached.unionByName(found)
+            if hops % _FRONTIERS_PER_TABLE == 0:
+                reached = store(reached, "reached")
+
 
 def reach(graph: Graph, origins: DataFrame) -> DataFrame:
     """Per ``origin``, an ``id`` of ``origins``: every ``id`` with a path to it, and its ``hops``.
 
     An origin reaches itself in 0 hops. All searches advance together, one join per hop for as long
-    as any finds new vertices. A small frontier is broadcast, so the edges are then only scanned;
-    a large one is joined with its hubs salted.
+    as any finds new vertices. The edges are shuffled at most once, with their hubs salted, and up
+    to 64 searches cross an edge as one row.
     """
-    edges = graph.pairs.select("src", "dst")
-    found = origins.select(F.col("id").alias("origin"), "id", F.lit(0).alias("hops")).distinct()
-    reached = found = store(found, "frontier")
-    for hops in count(1):
-        followed = found.join(graph.vertices.where("in_degree > 0").select("id", "in_degree"), "id")
-        frontier = Lookup(followed, "id", "in_degree", repeated_keys=True)
-        if not frontier.totals["rows"]:
-            return reached
-        further = frontier.attach(edges, "dst", "origin").select("origin", F.col("src").alias("id"))
-        new = further.distinct().join(reached, ["origin", "id"], "left_anti")
-        found = store(new.withColumn("hops", F.lit(hops)), "frontier")
-        reached = reached.unionByName(found)
-        if hops % _FRONTIERS_PER_TABLE == 0:
-            reached = store(reached, "reached")
+    numbered = number_rows(origins.select("id").distinct(), [], "number", start=0)
+    team, own_bit = f"number div {_TEAM_SIZE}", f"shiftleft(1L, int(number % {_TEAM_SIZE}))"
+    reached = _search(graph, numbered.selectExpr("id", f"{team} AS team", f"{own_bit} AS searches"))
+
+    names = Lookup(numbered.withColumn("reach", F.lit(graph.vertex_count)), "number", "reach")
+    last_bit = min(_TEAM_SIZE, max(1, names.totals["rows"])) - 1
+    visits = (
+        reached.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(last_bit))))
+        .where("bit_get(searches, bit) = 1")
+        .selectExpr(f"team * {_TEAM_SIZE} + bit AS number", "id", "hops")
+    )
+    named = names.attach(visits, "number", F.col("id").alias("origin"))
+    return named.select("origin", "id", "hops")

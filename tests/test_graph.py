@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillmesh.graph import components
+from quillmesh.graph import reach as searching
 from quillmesh.graph.audience import estimate_audience
 from quillmesh.graph.components import connected_components
 from quillmesh.graph.ranking import converged_pagerank, pagerank
@@ -218,3 +219,21 @@ def test_reach_follows_paths_of_any_length_against_the_edges(spark):
     found = tuples(reach(graph, table(spark, [("0",), ("9",)], "id string")))
     from_start = [("0", str(n), n - (n > 1)) for n in range(11)]
     assert found == sorted([*from_start, ("9", "9", 0), ("9", "10", 1)])
+
+
+def test_searches_share_the_rows_of_a_frontier(shuffling_spark, monkeypatch):
+    origins, fans = [f"o{n}" for n in range(70)], [f"f{n}" for n in range(1_100)]
+    follows = [*(("hub", origin) for origin in origins), *((fan, "hub") for fan in fans)]
+    stored, store = [], searching.store
+
+    def recorded(*arguments):
+        stored.append(store(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(searching, "store", recorded)
+    starts = table(shuffling_spark, [(start,) for start in [*origins, "o1", "absent"]], "id string")
+    found = tuples(reach(Graph(edge_table(shuffling_spark, follows)), starts))
+    beyond = [("hub", 1), *((fan, 2) for fan in fans)]
+    expected = [(origin, *visit) for origin in origins for visit in [(origin, 0), *beyond]]
+    assert found == sorted([*expected, ("absent", "absent", 0)])
+    assert max(frontier.count() for frontier in stored) == 2 * len(fans)
