@@ -1,23 +1,32 @@
 """Latent Dirichlet allocation over a vocabulary of any size.
 
 Spark ML keeps the topic-term matrix on one machine, which limits the vocabulary. Here the model is
-a table, and an iteration of expectation maximisation is two joins and a grouping (Asuncion et al.,
-"On smoothing and inference for topic models", 2009). The table holds, for every term and for every
-document, how many of its occurrences each topic is expected to account for.
+a table, fitted by expectation maximisation (Asuncion et al., "On smoothing and inference for topic
+models", 2009). The table holds, for every term and for every document, how many of its occurrences
+each topic is expected to account for.
+
+The counts are packed once into blocks of bounded size. An iteration joins each block to the rows of
+its own terms and documents, and adds up what the blocks expect of them. A term thus travels once
+per block rather than once for every document that holds it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmesh.functions.draws import random_fraction
 from quillmesh.operators.joins import Lookup
 from quillmesh.operators.ordering import top_k_per_group
 from quillmesh.scratch import materialize, refresh_statistics
+from quillmesh.session import share_package
 
 # The usual priors as pseudo-counts: per term and topic, and per document over all topics.
 TERM_PRIOR = 0.1
@@ -29,6 +38,12 @@ _MIN_LEANING = 0.1
 # Terms and documents share the column "node": terms count up from 0, documents down from -1.
 _IS_TERM = "node >= 0"
 
+# A block lists its nodes, and for each cell the places of two of them and a count.
+_BLOCK = "nodes array<bigint>, term array<int>, document array<int>, n array<double>"
+
+# A block holds this many Arrow batches of cells: half a million cells by default.
+_BATCHES_PER_BLOCK = 50
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -47,34 +62,66 @@ class TopicModel:
         return top_k_per_group(self.term_weights, ["topic"], [F.desc("weight"), "term_id"], k)
 
 
-def _expected_counts(affinities: DataFrame, topics: Sequence[str], iteration: int) -> Lookup:
+def _pack(at_a_time: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(batches, at_a_time)):
+        term, document, n = (column.to_numpy() for column in pa.Table.from_batches(some))
+        nodes, places = np.unique(np.append(term, document), return_inverse=True)
+        parts = nodes, *places.astype(np.int32).reshape(2, -1), n
+        lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
+        yield pa.record_batch(lists, ["nodes", "term", "document", "n"])
+
+
+def _in_blocks(counts: DataFrame) -> DataFrame:
+    """One row for each ``block`` of cells. Those of a document lie together."""
+    share_package(counts.sparkSession)
+    cells = counts.selectExpr("bigint(term_id)", "-1L - doc_id AS document", "double(n)")
+    ordered = cells.repartition("document").sortWithinPartitions("document", "term_id")
+    packed = ordered.mapInArrow(partial(_pack, _BATCHES_PER_BLOCK), _BLOCK)
+    return materialize(packed.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _block_counts(block: pa.Table, factors: pa.Table) -> pa.Table:
     """Share each cell's ``n`` among the topics by affinity, and add up by term and by document."""
-    shares = [f"n * {topic} / ({' + '.join(topics)}) AS {topic}" for topic in topics]
+    nodes, term, document, n = (column[0].values.to_numpy() for column in block.columns[:4])
+    by_node = factors.sort_by("node").drop_columns(["block", "node"])
+    by_topic = [column.to_numpy() for column in by_node]
+    term, document = term.astype(np.intp), document.astype(np.intp)
+
+    def added_up(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(term, amounts, len(nodes)) + np.bincount(document, amounts, len(nodes))
+
+    scale = n / sum(factor[term] * factor[document] for factor in by_topic)
+    shares = [added_up(scale * factor[term] * factor[document]) for factor in by_topic]
+    return pa.table([nodes, added_up(n), *shares], ["node", "n", *by_node.column_names])
+
+
+def _expected_counts(
+    blocks: DataFrame, factors: DataFrame, topics: Sequence[str], iteration: int
+) -> Lookup:
+    """The model in which a cell's affinity to a topic is the product of its nodes' ``factors``."""
+    sums = ["n", *topics]
     expected = (
-        affinities.selectExpr("term_id", "document", "n", *shares)
-        .selectExpr("explode(array(term_id, document)) AS node", "n", *topics)
+        blocks.groupBy("block")
+        .cogroup(factors.select("block", "node", *topics).groupBy("block"))
+        .applyInArrow(_block_counts, ", ".join(["node bigint", *(f"{it} double" for it in sums)]))
         .groupBy("node")
-        .agg(F.expr("count(*) AS cells"), *(F.expr(f"sum({it}) AS {it}") for it in ["n", *topics]))
+        .agg(F.expr("count(*) AS blocks"), *(F.expr(f"sum({it}) AS {it}") for it in sums))
     )
     sizes = {topic: F.expr(f"sum({topic}) FILTER (WHERE {_IS_TERM})") for topic in topics}
     terms = F.expr(f"count_if({_IS_TERM})")
-    return Lookup(refresh_statistics(expected, iteration), "node", "cells", terms=terms, **sizes)
+    return Lookup(refresh_statistics(expected, iteration), "node", "blocks", terms=terms, **sizes)
 
 
-def _affinities(
-    with_terms: Callable[..., DataFrame], expected: Lookup, topics: Sequence[str]
-) -> DataFrame:
-    """Per cell and topic: the term's weight in the topic times the topic's in the document."""
-    # Documents come last: their cells then sit together, and add up before the next shuffle.
-    cells = with_terms(expected, *(F.expr(f"{it} AS term_id_{it}") for it in topics))
-    cells = expected.attach(cells, "document", *(F.expr(f"{it} AS document_{it}") for it in topics))
+def _first_factor(topic: str, seed: int) -> Column:
+    leaning = _MIN_LEANING + random_fraction(seed, topic, "term_id")
+    return F.when(F.expr(_IS_TERM), leaning).otherwise(1.0)
 
-    def affinity(topic: str) -> str:
-        topic_size = expected.totals[topic] + expected.totals["terms"] * TERM_PRIOR
-        term_weight = f"(term_id_{topic} + {TERM_PRIOR}D) / {topic_size}D"
-        return f"{term_weight} * (document_{topic} + {DOCUMENT_PRIOR / len(topics)}D) AS {topic}"
 
-    return cells.selectExpr("term_id", "document", "n", *map(affinity, topics))
+def _factor(expected: Lookup, topic: str, k: int) -> Column:
+    """For a term its weight in the topic, and for a document the topic's weight in it."""
+    topic_size = expected.totals[topic] + expected.totals["terms"] * TERM_PRIOR
+    term_weight = f"({topic} + {TERM_PRIOR}D) / {topic_size}D"
+    return F.expr(f"if({_IS_TERM}, {term_weight}, {topic} + {DOCUMENT_PRIOR / k}D) AS {topic}")
 
 
 def fit_topics(counts: DataFrame, k: int = 5, iterations: int = 10, seed: int = 0) -> TopicModel:
@@ -86,15 +133,16 @@ def fit_topics(counts: DataFrame, k: int = 5, iterations: int = 10, seed: int =
     if k < 1 or iterations < 0:
         raise ValueError("a topic model needs at least one topic and no negative iterations")
     topics = [f"topic_{number}" for number in range(k)]
-    cells = materialize(counts.select((-1 - F.col("doc_id")).alias("document"), "term_id", "n"))
-    leanings = {topic: _MIN_LEANING + random_fraction(seed, topic, "term_id") for topic in topics}
-    expected = _expected_counts(cells.withColumns(leanings), topics, iteration=1)
-    if expected.totals["rows"]:
-        with expected.repeatedly(cells, "term_id") as with_terms:
-            for done in range(iterations):
-                affinities = _affinities(with_terms, expected, topics)
-                expected = _expected_counts(affinities, topics, done + 2)
-
+    blocks, types = _in_blocks(counts), dict(counts.dtypes)
+    members = blocks.select(F.col("block").alias("block"), F.explode("nodes").alias("node"))
+    factors = members.withColumn("term_id", F.col("node").try_cast(types["term_id"]))
+    factors = factors.withColumns({topic: _first_factor(topic, seed) for topic in topics})
+    expected = _expected_counts(blocks, factors, topics, iteration=1)
+    for done in range(iterations if expected.totals["rows"] else 0):
+        factors = expected.attach(members, "node", *(_factor(expected, it, k) for it in topics))
+        expected = _expected_counts(blocks, factors, topics, done + 2)
+
+    (total,) = counts.select(F.sum("n")).schema
     weights = F.array(*(F.col(topic) / F.lit(expected.totals[topic]) for topic in topics))
     shares = F.array(*(F.col(topic) / F.col("n") for topic in topics))
     return TopicModel(
@@ -103,7 +151,7 @@ def fit_topics(counts: DataFrame, k: int = 5, iterations: int = 10, seed: int =
         ),
         document_shares=expected.table.where(f"NOT {_IS_TERM}").select(
             (-1 - F.col("node")).alias("doc_id"),
-            F.col("n").alias("n_terms"),
+            F.col("n").cast(total.dataType).alias("n_terms"),
             F.posexplode(shares).alias("topic", "share"),
         ),
     )

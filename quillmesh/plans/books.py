@@ -58,7 +58,9 @@ def run_topic_report(
 ) -> DataFrame:
     """Find the topics of a folder of text files and write the ten heaviest terms of each."""
     filesystem.require_new(spark, output)
-    corpus = BookCorpus(_count_terms(read_whole_files(spark, books), lexicon))
+    counted = _count_terms(read_whole_files(spark, books), lexicon)
+    # A scan takes a task for every few small files. The later steps need not inherit that.
+    corpus = BookCorpus(counted.repartition("file_path"))
     model = corpus.fit_topics(topics, iterations)
     heaviest = model.top_terms().join(corpus.vocabulary.terms, "term_id")
     report = materialize(heaviest.select("topic", "position", "term", "weight"))

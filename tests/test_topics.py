@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quillmesh.operators import topics
 from quillmesh.operators.topics import DOCUMENT_PRIOR, TERM_PRIOR, fit_topics
 from quillmesh.operators.vocabulary import estimate_frequent_terms
 from quillmesh.plans import books
@@ -47,6 +48,21 @@ def test_iterations_match_dense_expectation_maximisation(shuffling_spark):
     assert found == pytest.approx(by_document / counts.sum(1)[:, None])
 
 
+def test_the_model_does_not_depend_on_how_cells_are_packed(spark, monkeypatch):
+    counts = np.random.default_rng(5).poisson(2.0, size=(12, 15))
+    whole = fit_topics(count_table(spark, counts), k=3, iterations=2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    monkeypatch.setattr(topics, "_BATCHES_PER_BLOCK", 1)
+    cells = count_table(session, counts)
+    assert max(len(block.n) for block in topics._in_blocks(cells).collect()) == 20
+    one, other = (
+        matrix(model.term_weights, "term_id", "topic", "weight")
+        for model in (whole, fit_topics(cells, k=3, iterations=2))
+    )
+    assert one == pytest.approx(other, rel=1e-12)
+
+
 def test_planted_themes_are_recovered(spark):
     counts = np.random.default_rng(6).poisson(np.kron(np.eye(2), np.full((15, 10), 20.0)))
     heaviest = defaultdict(set)
