@@ -21,12 +21,21 @@ from quillmesh.sources.tables import spread
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _send_small_batches(spark: SparkSession) -> None:
+    """Have the session pass texts to Python 2 MB at a time rather than 10,000 at a time.
+
+    Both sides hold several copies of a batch outside the heap, and keep that memory for later.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus's languages with a score of at least 0.5.
 
     The languages are learned from the rows with a ``lang``; if there are none, nothing is kept.
     Null texts and texts without letters go. A null ``lang`` alone is no reason to go.
     """
+    _send_small_batches(spark)
     docs = spread(docs.select(*COLUMNS))
     return keep_identified(docs, train_language_model(docs), min_score=0.5)
 
@@ -36,6 +45,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are duplicates too, texts without words are one group, and null ids come last.
     """
+    _send_small_batches(spark)
     return drop_near_duplicates(docs.select(*COLUMNS), shingle_words=4, max_distance=4)
 
 
@@ -56,6 +66,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, and say whether decoding gives its text back. A null text has no ids."""
+    _send_small_batches(spark)
     coded = docs.select(*COLUMNS, piece_tokenizer(spark).round_trip("text").alias("coded"))
     return coded.select(
         "doc_id",

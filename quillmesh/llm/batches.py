@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -32,6 +34,13 @@ def slices(
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a worker outlives its task and then sits idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def sliced_udf(
     spark: SparkSession,
     work: Callable[..., pa.Array],
@@ -47,6 +56,7 @@ def sliced_udf(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(columns[0], max_size, max_rows):
                 yield work(*(column[part] for column in columns))
+        release_memory()
 
     return F.arrow_udf(in_slices, return_type)
 

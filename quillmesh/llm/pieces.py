@@ -29,6 +29,9 @@ _REMEMBERED_PAIRS = 1 << 18
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 _PAIR_BITS = 22
 
+# The working arrays take some thirty times the size of the texts.
+_SLICE_SIZE = 1 << 19
+
 
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -197,5 +200,7 @@ class PieceTokenizer:
 
     def _apply(self, method: Callable[..., pa.Array], returns: str, column: Column | str) -> Column:
         content = self._content
-        udf = sliced_udf(self._spark, lambda values: method(_codec(content), values), returns)
+        udf = sliced_udf(
+            self._spark, lambda values: method(_codec(content), values), returns, _SLICE_SIZE
+        )
         return udf(column)

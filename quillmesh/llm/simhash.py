@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmesh.graph.components import component_labels
-from quillmesh.llm.batches import slices
+from quillmesh.llm.batches import release_memory, slices
 from quillmesh.llm.documents import KEY, ascii_lower, document_key
 from quillmesh.llm.gray_index import GrayIndex
 from quillmesh.operators.joins import Lookup
@@ -46,6 +46,7 @@ def _fold_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for part in slices(batch["hashes"], max_rows=1000)):
             bits = _majority_bits(rows["hashes"])
             yield pa.record_batch({"key": rows["key"], "fingerprint": bits})
+    release_memory()
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:

@@ -1,5 +1,6 @@
 """Every stage's decisions take effect. The credential is made up for the test."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -48,3 +49,13 @@ def test_odd_rows_and_extra_columns(spark, tmp_path, stage, kept):
 
 def test_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).collect() == []
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        yield pa.record_batch({"size": [batch.nbytes for batch in batches]})
+
+    session = spark.newSession()
+    corpus_pipeline.tokenize(session, corpus(session, []), "")
+    texts = session.range(0, 200, 1, 1).selectExpr("concat(id, repeat('x', 100000)) AS text")
+    assert max(row.size for row in texts.mapInArrow(sizes, "size long").collect()) < 3 << 20
