@@ -121,6 +121,31 @@ def test_the_memory_of_a_task_does_not_grow_with_its_links():
     assert peak(160) < 1.2 * peak(40)
 
 
+def test_the_memory_of_a_task_does_not_grow_with_its_arrow_batches():
+    def peak(n_links):
+        a, b = np.random.default_rng(0).integers(1 << 40, size=(2, n_links))
+        batches = iter([pa.record_batch({"a": a, "b": b, "hash_a": -a, "hash_b": -b})])
+        tracemalloc.start()
+        try:
+            merges = components._local_merges(components._BATCHES_IN_MEMORY, batches)
+            assert sum(found["links"].to_numpy().sum() for found in merges) == 2 * n_links
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(1_600_001) < 1.2 * peak(400_001)
+
+
+def test_components_are_whole_when_an_arrow_batch_is_cut(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000000")
+    monkeypatch.setattr(components, "_BATCHES_IN_MEMORY", 1)
+    steps = session.range(25_001, numPartitions=1).where("id != 12500")
+    labels = components.component_labels(steps.selectExpr("id AS a", "id + 1 AS b"))
+    chains = labels.groupBy("label").agg(F.min("vertex"), F.max("vertex"), F.count("*"))
+    assert tuples(chains.drop("label")) == [(0, 12_500, 12_501), (12_501, 25_001, 12_501)]
+
+
 def test_triangles(graph, neighbours, triangles):
     found = {row.id: row for row in triangle_counts(graph).collect()}
     assert {vertex: row.triangles for vertex, row in found.items()} == triangles
